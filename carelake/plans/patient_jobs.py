@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions import hl7 as H
 from carelake.functions import masking as M
 from carelake.functions.dates import date_prefix
 from carelake.functions.patterns import scrub
@@ -19,6 +20,7 @@ from carelake.operators.identity import connected_ids
 from carelake.operators.joins import broadcast_if_small
 from carelake.operators.merge import desc_ts, merge_into, read_current, write_version
 from carelake.plans import defaults as D
+from carelake.plans.fhir_jobs import stage_patient
 from carelake.session import lake_root, resolve_key, resolve_new_key
 from carelake.sources.tables import read_table
 
@@ -352,3 +354,28 @@ def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out.withColumn("passed", F.col("failures") == F.lit(0))
+
+
+def cross_source_patient_link(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every patient id, which sources know it (presence only)."""
+    sources = ["ehr", "fhir", "hl7", "encounters", "claims"]
+    hl7 = read_table(spark, source_dir, "hl7_messages").select(
+        F.explode(H.all_segments(H.segments(F.col("message")), "PID")).alias("seg")) \
+        .select(F.explode(H.repetitions(H.field(H.fields(F.col("seg")), 3))).alias("rep")) \
+        .where(H.component(F.col("rep"), 5) == F.lit("MR")).select(H.component(F.col("rep"), 1).alias("pid"))
+    parts = {
+        "ehr": _patients(spark, source_dir).select(F.col("patient_id").alias("pid")),
+        "fhir": stage_patient(spark, source_dir).select(F.col("patient_id").alias("pid")),
+        "hl7": hl7,
+        "encounters": _encounters(spark, source_dir).select(F.col("patient_id").alias("pid")),
+        "claims": read_table(spark, source_dir, "claim_extracts").select(F.col("patient_id").alias("pid")),
+    }
+    union = None
+    for i, name in enumerate(sources):
+        part = parts[name].select(py_strip(F.col("pid")).alias("patient_id")) \
+            .where(F.col("patient_id") != F.lit("")).distinct() \
+            .select("patient_id", F.lit(1 << i).alias("bit"))
+        union = part if union is None else union.unionByName(part)
+    agg = union.groupBy("patient_id").agg(F.bit_or("bit").alias("bits"))
+    flags = [((F.col("bits").bitwiseAND(F.lit(1 << i))) != 0).alias(f"in_{n}") for i, n in enumerate(sources)]
+    return agg.select("patient_id", *flags, F.bit_count("bits").cast("int").alias("sources"))
