@@ -20,6 +20,7 @@ from carelake.operators.joins import broadcast_if_small
 from carelake.operators.merge import pick_one
 from carelake.plans import defaults as D
 from carelake.session import lake_root
+from carelake.sources.fhir_api import register as register_fhir_search
 from carelake.sources.tables import read_table
 
 ENVELOPE_SCHEMA = T.StructType([
@@ -369,3 +370,25 @@ def observation_code_stats(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"),
         F.max("value").alias("max_value"), F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("stddev_value"))
+
+
+# Server and first-request bound of the saved search pages.
+SAVED_BASE_URL = "https://fhir.example.test/r4"
+SAVED_SINCE = "2024-01-01T00:00:00Z"
+
+
+def fhir_search_scan(spark: SparkSession, source_dir: str, base_url: str = SAVED_BASE_URL,
+                     since: str | None = SAVED_SINCE, run_time: str = D.RUN_TIME) -> DataFrame:
+    """Scan the search API for the five types and wrap resources in raw envelopes.
+
+    Here the API is replayed from the saved pages of ``source_dir``; on a live server use
+    ``transport=http`` with a token. Pages are fetched on executors, one partition per type.
+    """
+    register_fhir_search(spark)
+    reader = (spark.read.format("fhir_search").option("base_url", base_url)
+              .option("transport", f"saved:{source_dir.rstrip('/')}/fhir_pages.parquet"))
+    if since:
+        reader = reader.option("last_updated_since", since)
+    scanned = reader.load().withColumnRenamed("resource_type", "requested_type")
+    env = FH.envelope(scanned, D.iso_seconds(run_time), keep=("page_url", "position"))
+    return env
