@@ -271,3 +271,135 @@ def identity_clusters(source_dir):
     for pid in parent:
         groups.setdefault(find(pid), set()).add(pid)
     return [(pid, min(groups[find(pid)]), len(groups[find(pid)])) for pid in parent]
+
+
+def stage_patient(source_dir):
+    out = []
+    for p, pos, t in resources(source_dir):
+        obj = load(t)
+        if p["requested_type"] != "Patient" or not isinstance(obj, dict) or obj.get("resourceType") != "Patient":
+            continue
+
+        def ident(code):
+            for i in obj.get("identifier") or []:
+                if get(i, "type", "coding", 0, "code") == code:
+                    return text(i.get("value")) if isinstance(i, dict) else None
+            return None
+
+        def tel(system):
+            for x in obj.get("telecom") or []:
+                if isinstance(x, dict) and x.get("system") == system:
+                    return text(x.get("value"))
+            return None
+
+        plan = None
+        for e in obj.get("extension") or []:
+            if isinstance(e, dict) and e.get("url") == "urn:example:plan-type":
+                plan = text(e.get("valueString"))
+                break
+        lines = get(obj, "address", 0, "line")
+        address = ", ".join(lines) if isinstance(lines, list) and lines else None
+        out.append((p["page_id"], pos, text(obj.get("id")), ident("MR"), ident("SS"), ident("MB"),
+                    text(get(obj, "name", 0, "given", 0)), text(get(obj, "name", 0, "family")),
+                    text(obj.get("gender")), text(obj.get("birthDate")), address,
+                    text(get(obj, "address", 0, "postalCode")), tel("phone"), tel("email"), plan,
+                    version(obj), instant(get(obj, "meta", "lastUpdated"))))
+    return out
+
+
+def hl7_patients(source_dir):
+    out = []
+    for mid, r in winners(source_dir).items():
+        segs = [fields(s) for s in segments(r["message"])]
+        msh = next((s for s in segs if s[0] == "MSH"), None)
+        pid = next((s for s in segs if s[0] == "PID"), None)
+        if pid is None:
+            continue
+        dob = fld(pid, 7)
+        iso = None
+        if dob and re.match(r"^\d{8}", dob):
+            try:
+                iso = dt.datetime.strptime(dob[:8], "%Y%m%d").strftime("%Y-%m-%d")
+            except ValueError:
+                iso = None
+        phone = fld(pid, 13)
+        out.append((mid, fld(msh, 9), mr_id(pid), mr_id(pid, ("SS",)),
+                    nz(decode(components(fld(pid, 5), 1))), nz(decode(components(fld(pid, 5), 2))), iso,
+                    nz(fld(pid, 8)), nz(decode(components(fld(pid, 11), 1))),
+                    nz(decode(components(fld(pid, 11), 5))),
+                    nz(decode(phone.split("~")[0])) if phone is not None else None))
+    return out
+
+
+def hl7_visits(source_dir):
+    out = []
+    for mid, r in winners(source_dir).items():
+        segs = [fields(s) for s in segments(r["message"])]
+        msh = next((s for s in segs if s[0] == "MSH"), None)
+        pv1 = next((s for s in segs if s[0] == "PV1"), None)
+        pid = next((s for s in segs if s[0] == "PID"), None)
+        if pv1 is None or components(fld(msh, 9), 1) != "ADT":
+            continue
+        ts = fld(msh, 7)
+        at = dt.datetime.strptime(ts, "%Y%m%d%H%M%S") if ts and re.fullmatch(r"\d{14}", ts) else None
+        out.append((mid, nz(components(fld(msh, 9), 2)), at, mr_id(pid), nz(decode(fld(pv1, 2))),
+                    nz(decode(fld(pv1, 3))), nz(decode(fld(pv1, 19)))))
+    return out
+
+
+def date10(s):
+    if s is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}", s[:10]):
+        return None
+    try:
+        return dt.date.fromisoformat(s[:10])
+    except ValueError:
+        return None
+
+
+def current_encounters(source_dir):
+    cols = ["patient_id", "admission_date", "discharge_date", "encounter_class", "facility", "charge",
+            "source_system"]
+    best = {}
+
+    def key(r):
+        return (-r["record_version"], -r["extracted_at"].timestamp(),
+                *[(0, "") if r[c] is None else (1, r[c]) for c in cols])
+
+    for r in rows(source_dir, "ehr_encounters"):
+        k = r["encounter_id"]
+        if k not in best or key(r) < key(best[k]):
+            best[k] = r
+    return best
+
+
+def readmissions(source_dir, days=30):
+    stays = []
+    for eid, r in current_encounters(source_dir).items():
+        pid = (r["patient_id"] or "").strip() or None
+        a, d = date10(r["admission_date"]), date10(r["discharge_date"])
+        if r["encounter_class"] == "inpatient" and pid and a and d and d >= a:
+            stays.append((eid, pid, a, d))
+    out = []
+    for eid, pid, a, d in stays:
+        cands = sorted((a2, e2) for e2, p2, a2, _ in stays if p2 == pid and e2 != eid and d <= a2)
+        nxt = cands[0] if cands and (cands[0][0] - d).days <= days else None
+        out.append((eid, pid, d, nxt is not None, nxt[1] if nxt else None, (nxt[0] - d).days if nxt else None))
+    return out
+
+
+SCRUB = re.compile(r"([A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,})|((?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]))"
+                   r"|((?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4})"
+                   r"|((?<![0-9])[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}(?![0-9]))")
+PLACE = {1: "[EMAIL]", 2: "[SSN]", 3: "[PHONE]", 4: "[IP]"}
+
+
+def scrubbed(source_dir):
+    out = []
+    for r in rows(source_dir, "ehr_patients"):
+        n = r["notes"]
+        if n is None:
+            out.append((r["patient_id"], r["record_version"], r["source_system"], None, 0))
+            continue
+        s, k = SCRUB.subn(lambda m: PLACE[m.lastindex], n)
+        out.append((r["patient_id"], r["record_version"], r["source_system"], s, k))
+    return out

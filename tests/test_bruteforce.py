@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from carelake.plans import fhir_jobs, hl7_jobs, patient_jobs
+from carelake.plans import encounter_jobs, fhir_jobs, hl7_jobs, patient_jobs
 from tests import bruteforce as B
 from tests.helpers import _norm
 
@@ -48,3 +48,23 @@ def test_page_chain_walk(spark, src):
 
 def test_patient_identity_clusters(spark, src):
     same(patient_jobs.patient_identity_clusters(spark, src), B.identity_clusters(src))
+
+
+def test_stage_patient(spark, src):
+    same(fhir_jobs.stage_patient(spark, src), B.stage_patient(src))
+
+
+def test_hl7_stage_patients(spark, src):
+    same(hl7_jobs.hl7_stage_patients(spark, src), B.hl7_patients(src))
+
+
+def test_hl7_stage_visits(spark, src):
+    same(hl7_jobs.hl7_stage_visits(spark, src), B.hl7_visits(src))
+
+
+def test_readmission_30d(spark, src):
+    same(encounter_jobs.readmission_30d(spark, src), B.readmissions(src))
+
+
+def test_free_text_scrub(spark, src):
+    same(patient_jobs.free_text_scrub(spark, src), B.scrubbed(src))
