@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.session import checkpoint
+
 
 def connected_ids(links: DataFrame, ids: DataFrame) -> DataFrame:
     """Label every id with the least id of its component.
@@ -20,16 +22,16 @@ def connected_ids(links: DataFrame, ids: DataFrame) -> DataFrame:
     Returns (id, cluster_id). Labels only decrease, so the loop always ends; it takes
     about as many rounds as the widest component is long.
     """
-    links = links.select("id", "link_key").distinct().checkpoint()
-    labels = ids.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    links = checkpoint(links.select("id", "link_key").distinct())
+    labels = checkpoint(ids.select("id").distinct().withColumn("label", F.col("id")))
     while True:
         key_label = (links.join(labels, "id").groupBy("link_key")
                      .agg(F.min("label").alias("key_label")))
         id_label = (links.join(key_label, "link_key").groupBy("id")
                     .agg(F.min("key_label").alias("via_key")))
-        nxt = (labels.join(id_label, "id", "left")
-               .select("id", F.least(F.col("label"), F.coalesce(F.col("via_key"), F.col("label")))
-                       .alias("label"))).checkpoint()
+        nxt = checkpoint(labels.join(id_label, "id", "left")
+                         .select("id", F.least(F.col("label"), F.coalesce(F.col("via_key"), F.col("label")))
+                                 .alias("label")))
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "id") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = nxt

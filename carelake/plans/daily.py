@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import fhir as FH
 from carelake.plans import claims_jobs, defaults as D, fhir_jobs, patient_jobs
-from carelake.session import lake_root
+from carelake.session import checkpoint, lake_root
 from carelake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ def _stage(spark: SparkSession, source_dir: str, run_date: str) -> int:
     """Split raw resources into valid and quarantined rows; stage the valid ones."""
     root = lake_root(spark, source_dir)
     res = FH.page_resources(read_table(spark, source_dir, "fhir_pages"), ok_only=True)
-    split = FH.dead_letter_split(res).checkpoint()
+    split = checkpoint(FH.dead_letter_split(res))
     split.where(F.col("reason").isNotNull()).withColumn("run_date", F.to_date(F.lit(run_date))) \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date") \
         .parquet(f"{root}/raw/quarantine/fhir")

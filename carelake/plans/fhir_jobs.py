@@ -19,7 +19,7 @@ from carelake.operators import fhir as FH
 from carelake.operators.joins import broadcast_if_small
 from carelake.operators.merge import pick_one
 from carelake.plans import defaults as D
-from carelake.session import lake_root
+from carelake.session import checkpoint, lake_root
 from carelake.sources.fhir_api import register as register_fhir_search
 from carelake.sources.tables import read_table
 
@@ -313,7 +313,7 @@ def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
                      F.when(F.col("next_url").isNotNull() & F.col("target").isNotNull()
                             & (_origin(F.col("next_url")) == F.col("origin")), F.col("target"))
                      .alias("succ")))
-    edges = edges.checkpoint()
+    edges = checkpoint(edges)
     max_pages = nodes.groupBy("extract_id").count().agg(F.max("count")).first()[0] or 0
     rounds = max(1, int(max_pages).bit_length())
     jump = edges.select(F.col("page_id").alias("node"), F.col("succ").alias("hop"))
@@ -325,7 +325,7 @@ def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
         visited = visited.unionByName(moved).groupBy("extract_id", "node").agg(F.min("t").alias("t"))
         nxt = jump.alias("a").join(jump.alias("b"), F.col("a.hop") == F.col("b.node"), "left") \
             .select(F.col("a.node").alias("node"), F.col("b.hop").alias("hop"))
-        visited, jump = visited.checkpoint(), nxt.checkpoint()
+        visited, jump = checkpoint(visited), checkpoint(nxt)
     walked = visited.join(edges.select(F.col("page_id").alias("node"), "n_res", "stop"), "node")
     summary = walked.groupBy("extract_id").agg(
         F.count(F.lit(1)).alias("pages_walked"), F.sum("n_res").alias("resources"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.merge import pick_one
+from carelake.session import checkpoint
 from carelake.sources.tables import read_table
 from carelake.streaming.observations import parse_observations
 
@@ -34,7 +35,7 @@ def heavy_hitter_patients(spark: SparkSession, source_dir: str, share: float = 0
     the counts are exact, which is within any sketch error bound.
     """
     msgs = read_table(spark, source_dir, "obs_stream").where(F.col("msg_key").isNotNull())
-    counts = msgs.groupBy("msg_key").agg(F.count(F.lit(1)).alias("messages_estimate")).checkpoint()
+    counts = checkpoint(msgs.groupBy("msg_key").agg(F.count(F.lit(1)).alias("messages_estimate")))
     total = counts.agg(F.sum("messages_estimate")).first()[0] or 0
     return counts.where(F.col("messages_estimate") > F.lit(share * total)).select(
         F.col("msg_key").alias("patient_id"), "messages_estimate",

@@ -225,7 +225,7 @@ def quasi_identifier_groups(spark: SparkSession, source_dir: str, k: int = D.K_A
                             as_of: str = D.AS_OF, threshold: int = D.ZIP_THRESHOLD) -> DataFrame:
     """(ZIP prefix, birth year, gender) combinations shared by fewer than k patients."""
     p = _patients(spark, source_dir)
-    win = current_patients(p, extra_ranking=[F.col("zip_code"), F.col("date_of_birth")])
+    win = current_patients(p, tie_break=[F.col("zip_code"), F.col("date_of_birth")])
     z = MO.apply_zip_population_rule(win, _populations(spark, source_dir), "zip_code", threshold, out="_zip3")
     group = M.age_group(M.birth_date(F.col("date_of_birth")), F.to_date(F.lit(as_of)))
     year = F.when(group == F.lit("90+"), F.lit("")).otherwise(M.generalize_date(F.col("date_of_birth")))

@@ -13,7 +13,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 KEY_CONF = "spark.carelake.masking.key"
 KEY_ENV = "CARELAKE_MASKING_KEY"
@@ -98,3 +98,12 @@ def resolve_new_key(spark: SparkSession, key: str | bytes | None = None) -> byte
         raise ValueError(
             f"a non-empty new key is required (argument, {NEW_KEY_CONF} or {NEW_KEY_ENV})")
     return key
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the shared checkpoint folder, cutting the lineage.
+
+    Unlike a local checkpoint the data survives the loss of the executor that wrote it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

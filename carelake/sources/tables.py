@@ -7,9 +7,13 @@ and filter pushdown reach the Parquet scan. ``source_dir`` is the folder holding
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 S, L, I, TS, B = T.StringType(), T.LongType(), T.IntegerType(), T.TimestampType(), T.BooleanType()
 
 
@@ -53,8 +57,16 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Jobs read and write instants in UTC (dates of timestamps, hours, zone-less text)."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        log.warning("setting spark.sql.session.timeZone to UTC for carelake jobs")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one source table with its declared schema."""
+    require_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -64,6 +76,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a source table as a file stream (new files in the folder become micro-batches)."""
+    require_utc(spark)
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", f"{name}.parquet"))
     if max_files_per_trigger:
