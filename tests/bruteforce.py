@@ -403,3 +403,74 @@ def scrubbed(source_dir):
         s, k = SCRUB.subn(lambda m: PLACE[m.lastindex], n)
         out.append((r["patient_id"], r["record_version"], r["source_system"], s, k))
     return out
+
+
+def json_kind(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "array" if isinstance(v, list) else "object"
+
+
+def schema_drift(source_dir):
+    expected = {}
+    for r in rows(source_dir, "fhir_schema"):
+        expected.setdefault(r["resource_type"], {})[r["field_name"]] = (r["json_type"], r["required"])
+    counts = {}
+    for _, _, t in resources(source_dir):
+        obj = load(t)
+        if not isinstance(obj, dict) or obj.get("resourceType") not in expected:
+            continue
+        rt = obj["resourceType"]
+        exp = expected[rt]
+        for f, v in obj.items():
+            if f not in exp:
+                diff = "added"
+            elif json_kind(v) != exp[f][0]:
+                diff = "type_changed"
+            else:
+                continue
+            counts[(rt, f, diff)] = counts.get((rt, f, diff), 0) + 1
+        for f, (_, req) in exp.items():
+            if req and obj.get(f) is None:
+                counts[(rt, f, "missing_required")] = counts.get((rt, f, "missing_required"), 0) + 1
+    return [(rt, f, d, n, d != "added") for (rt, f, d), n in counts.items()]
+
+
+def latest_versions(source_dir):
+    best = {}
+    for _, _, t in resources(source_dir):
+        obj = load(t)
+        if not isinstance(obj, dict) or not isinstance(obj.get("resourceType"), str):
+            continue
+        rid = obj.get("id")
+        if not isinstance(rid, str) or not rid.strip():
+            continue
+        ver = version(obj)
+        lu = instant(get(obj, "meta", "lastUpdated"))
+        rank = (ver is not None, ver or 0, lu is not None, lu or dt.datetime.min, t.encode("utf-8"))
+        k = (obj["resourceType"], rid)
+        if k not in best or rank > best[k][0]:
+            best[k] = (rank, (obj["resourceType"], rid, ver, lu, t))
+    return [v for _, v in best.values()]
+
+
+def hl7_ingest(source_dir):
+    copies = {}
+    for r in rows(source_dir, "hl7_messages"):
+        copies[r["message_id"]] = copies.get(r["message_id"], 0) + 1
+    out = []
+    for mid, r in winners(source_dir).items():
+        segs = [fields(s) for s in segments(r["message"])]
+        first = segs[0] if segs else None
+        has_msh = first is not None and first[0] == "MSH"
+        has_pid = any(s[0] == "PID" for s in segs)
+        outcome = "no_msh" if not has_msh else ("no_pid" if not has_pid else "staged")
+        out.append((mid, fld(first, 9) if has_msh else None, r["sending_app"], r["received_at"], copies[mid],
+                    sum(1 for s in segs if s[0] == "OBX"), outcome))
+    return out

@@ -68,3 +68,15 @@ def test_readmission_30d(spark, src):
 
 def test_free_text_scrub(spark, src):
     same(patient_jobs.free_text_scrub(spark, src), B.scrubbed(src))
+
+
+def test_schema_drift_report(spark, src):
+    same(fhir_jobs.schema_drift_report(spark, src), B.schema_drift(src))
+
+
+def test_resource_latest_versions(spark, src):
+    same(fhir_jobs.resource_latest_versions(spark, src), B.latest_versions(src))
+
+
+def test_hl7_ingest_run(spark, src):
+    same(hl7_jobs.hl7_ingest_run(spark, src), B.hl7_ingest(src))
