@@ -21,6 +21,16 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(col_of(text))
 
 
+def with_variant(df, text: str, name: str = "_v"):
+    """Adds the parsed Variant of column ``text`` as ``name``, computed once per row.
+
+    The parse is produced by a one-row generator: filters on it cannot be pushed below a
+    generator, so the optimizer cannot copy the parse into pushed-down predicates, which
+    would parse every payload twice.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse(F.col(text)).alias(name)))))
+
+
 def is_object(text: Column | str, parsed: Column) -> Column:
     """True when the text parses and its top-level value is an object."""
     return parsed.isNotNull() & col_of(text).rlike(r"^[ \t\n\r]*\{")

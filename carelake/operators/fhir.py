@@ -42,8 +42,7 @@ def page_resources(pages: DataFrame, ok_only: bool = True, extra: tuple[str, ...
 
 def with_parsed(df: DataFrame, text: str = "resource") -> DataFrame:
     """Adds ``_v`` (Variant, null when not JSON) and ``_obj`` (text is a JSON object)."""
-    v = J.parse(F.col(text))
-    return df.withColumn("_v", v).withColumn("_obj", J.is_object(F.col(text), F.col("_v")))
+    return J.with_variant(df, text).withColumn("_obj", J.is_object(F.col(text), F.col("_v")))
 
 
 def string_id(v: Column, obj: Column) -> Column:

@@ -115,3 +115,8 @@ def test_run_time_format(spark, sf001):
     row = fhir_jobs.raw_envelope(spark, sf001, run_time="2024-02-01T02:00:00Z").first()
     assert row["ingested_at"] == "2024-02-01T02:00:00"
     assert dt.datetime.fromisoformat(row["ingested_at"])
+
+
+def test_payload_is_parsed_once(spark, sf001):
+    plan = fhir_jobs.stage_patient(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
