@@ -29,6 +29,15 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def _value(text: str):
+    for cast in (int, float):
+        try:
+            return cast(text)
+        except ValueError:
+            pass
+    return text
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="python -m carelake")
     ap.add_argument("job")
@@ -38,7 +47,7 @@ def main(argv=None) -> None:
     ap.add_argument("--param", action="append", default=[])
     args = ap.parse_args(argv)
     fn = find_job(args.job)
-    params = dict(p.split("=", 1) for p in args.param)
+    params = {k: _value(v) for k, v in (p.split("=", 1) for p in args.param)}
     spark = build_session(args.master) if args.master else build_session()
     df = fn(spark, args.source_dir, **params)
     if args.out:

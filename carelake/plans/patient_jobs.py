@@ -139,9 +139,31 @@ def token_key_rotation(spark: SparkSession, source_dir: str, old_key=None, new_k
     ])).alias("_p")).select("_p.*").where(F.col("value") != F.lit("")).distinct()
     mapping = pairs.select("field", hmac_sha256_hex(F.col("value"), k1).alias("old_token"),
                            hmac_sha256_hex(F.col("value"), k2).alias("new_token"))
-    path = f"{lake_root(spark, source_dir)}/clean/token_rotation"
+    root = lake_root(spark, source_dir)
+    path = f"{root}/clean/token_rotation"
     mapping.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    mapping = spark.read.parquet(path)
+    master = read_current(spark, f"{root}/clean/patient_master")
+    if master is not None:
+        write_version(rekey(master, mapping, TOKEN_FIELDS), f"{root}/clean/patient_master")
+    return mapping
+
+
+def rekey(df: DataFrame, mapping: DataFrame, columns=TOKEN_FIELDS) -> DataFrame:
+    """Replace old tokens by new ones using a (field, old_token, new_token) mapping.
+
+    Each column is joined to its slice of the mapping on the old token; "" (a blank
+    value) has no mapping row and stays "".
+    """
+    out = df
+    for c in columns:
+        if c not in df.columns:
+            continue
+        m = mapping.where(F.col("field") == F.lit(c)).select(
+            F.col("old_token").alias("_old"), F.col("new_token").alias("_new"))
+        out = (out.join(m, out[c] == m["_old"], "left")
+               .withColumn(c, F.coalesce(F.col("_new"), F.col(c))).drop("_old", "_new"))
+    return out.select(*df.columns)
 
 
 def _winner_tokens(patients: DataFrame, key: bytes) -> DataFrame:

@@ -20,6 +20,8 @@ KEY_ENV = "CARELAKE_MASKING_KEY"
 NEW_KEY_CONF = "spark.carelake.masking.newKey"
 NEW_KEY_ENV = "CARELAKE_MASKING_NEW_KEY"
 LAKE_CONF = "spark.carelake.lake.root"
+TAG_CONF = "spark.carelake.lake.tag"
+TAG_ENV = "CARELAKE_LAKE_TAG"
 
 
 def build_session(master: str = "local[*]", app_name: str = "carelake",
@@ -67,13 +69,16 @@ def lake_root(spark: SparkSession, source_dir: str) -> str:
     """Lake root for jobs run over ``source_dir``.
 
     ``spark.carelake.lake.root`` wins when set; otherwise a folder under the shared
-    checkpoint folder, stable per source folder so that reruns replace earlier output.
+    checkpoint folder. Within it, the lake tag (``spark.carelake.lake.tag`` or
+    ``CARELAKE_LAKE_TAG``, default ``default``) names the environment, and a hash of the
+    source folder keeps sources apart; both are stable, so reruns replace earlier output
+    and streams resume from their checkpoints.
     """
     configured = spark.conf.get(LAKE_CONF, None)
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
-    if configured:
-        return f"{configured.rstrip('/')}/{tag}"
-    return f"{shared_dir(spark)}/carelake-lake/{tag}"
+    env = spark.conf.get(TAG_CONF, None) or os.environ.get(TAG_ENV, "default")
+    src = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    base = configured.rstrip("/") if configured else f"{shared_dir(spark)}/carelake-lake"
+    return f"{base}/{env}/{src}"
 
 
 def resolve_key(spark: SparkSession, key: str | bytes | None = None) -> bytes:

@@ -120,3 +120,13 @@ def test_run_time_format(spark, sf001):
 def test_payload_is_parsed_once(spark, sf001):
     plan = fhir_jobs.stage_patient(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_key_rotation_rewrites_the_master(spark, sf001):
+    master = patient_jobs.patient_master_upsert(spark, sf001)
+    before = {r["patient_id"] for r in master.collect()}
+    mapping = patient_jobs.token_key_rotation(spark, sf001)
+    new = {r["new_token"] for r in mapping.where("field = 'patient_id'").collect()}
+    root = patient_jobs.lake_root(spark, sf001)
+    after = {r["patient_id"] for r in read_current(spark, f"{root}/clean/patient_master").collect()}
+    assert after <= new and len(after) == len(before) and not (after & before)
