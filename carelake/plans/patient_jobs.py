@@ -198,10 +198,12 @@ def duplicate_patients_report(spark: SparkSession, source_dir: str) -> DataFrame
               "phone", "email", "insurance_id")
     p = _patients(spark, source_dir)
     d = p.withColumn("_pid", stripped_or_null(F.col("patient_id"))).where(F.col("_pid").isNotNull()).distinct()
+    # Two or more distinct non-null values exactly when the least and greatest differ,
+    # which needs no distinct aggregation per field.
     agg = d.groupBy("_pid").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_system").alias("sources"),
-        *[F.count_distinct(f).alias(f"_n_{f}") for f in fields])
-    names = F.filter(F.array(*[F.when(F.col(f"_n_{f}") >= 2, F.lit(f)) for f in sorted(fields)]),
+        *[F.min(f).alias(f"_lo_{f}") for f in fields], *[F.max(f).alias(f"_hi_{f}") for f in fields])
+    names = F.filter(F.array(*[F.when(F.col(f"_lo_{f}") != F.col(f"_hi_{f}"), F.lit(f)) for f in sorted(fields)]),
                      lambda x: x.isNotNull())
     return agg.where(F.col("rows") >= 2).select(
         F.col("_pid").alias("patient_id"), "rows", "sources", names.alias("conflicting_fields"))

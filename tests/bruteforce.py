@@ -474,3 +474,23 @@ def hl7_ingest(source_dir):
         out.append((mid, fld(first, 9) if has_msh else None, r["sending_app"], r["received_at"], copies[mid],
                     sum(1 for s in segs if s[0] == "OBX"), outcome))
     return out
+
+
+def duplicates(source_dir):
+    fields = ("mrn", "ssn", "first_name", "last_name", "date_of_birth", "zip_code", "address", "phone",
+              "email", "insurance_id")
+    groups = {}
+    for r in rows(source_dir, "ehr_patients"):
+        pid = strip(r["patient_id"])
+        if pid:
+            groups.setdefault(pid, set()).add(tuple(sorted((k, v if not isinstance(v, bytes) else v.hex())
+                                                           for k, v in r.items())))
+    out = []
+    for pid, rs in groups.items():
+        if len(rs) < 2:
+            continue
+        dicts = [dict(x) for x in rs]
+        conflicts = sorted(f for f in fields if len({x[f] for x in dicts if x[f] is not None}) >= 2)
+        out.append((pid, len(rs), len({x["source_system"] for x in dicts if x["source_system"] is not None}),
+                    tuple(conflicts)))
+    return out

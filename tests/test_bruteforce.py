@@ -80,3 +80,7 @@ def test_resource_latest_versions(spark, src):
 
 def test_hl7_ingest_run(spark, src):
     same(hl7_jobs.hl7_ingest_run(spark, src), B.hl7_ingest(src))
+
+
+def test_duplicate_patients_report(spark, src):
+    same(patient_jobs.duplicate_patients_report(spark, src), B.duplicates(src))
