@@ -2,7 +2,7 @@
 
     python -m carelake JOB SOURCE_DIR [--out PATH] [--param NAME=VALUE ...]
 
-The job's result is written as Parquet to ``--out`` (overwritten) or, without it, its
+The job's result is written as Parquet to ``--out`` (which must not exist yet) or, without it, its
 row count and first rows are printed. Parameters are passed as keyword arguments.
 """
 
@@ -51,7 +51,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master) if args.master else build_session()
     df = fn(spark, args.source_dir, **params)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         print(df.count())
         df.show(20, truncate=80)

@@ -52,8 +52,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write committed (have ``_SUCCESS``)."""
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+    """(version number, committed) for every version directory under ``root``."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -62,11 +62,20 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v="):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
+            out.append((int(name[2:]), bool(fs.exists(marker))))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write committed (have ``_SUCCESS``)."""
+    return [n for n, ok in _versions(spark, root) if ok]
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
 def current_version_path(spark: SparkSession, root: str) -> str | None:
     versions = committed_versions(spark, root)
     return f"{root}/v={versions[-1]:08d}" if versions else None
@@ -82,12 +91,16 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
 
 
 def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next complete version of the table at ``root``."""
+    """Write ``df`` as the next complete version of the table at ``root``.
+
+    The number follows every existing version directory, committed or not, so a new
+    version never lands on top of earlier output; nothing is deleted.
+    """
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 1
+    versions = _versions(spark, root)
+    nxt = (versions[-1][0] + 1) if versions else 1
     path = f"{root}/v={nxt:08d}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 

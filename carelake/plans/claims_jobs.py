@@ -26,7 +26,7 @@ def claims_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every claim line typed, rejects tagged; rejects also land in the quarantine."""
     rows = _loaded(spark, source_dir)
     q = f"{lake_root(spark, source_dir)}/quarantine/claims"
-    rows.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(q)
+    write_version(rows.where(F.col("reject_reason").isNotNull()), q)
     return rows
 
 
@@ -39,7 +39,7 @@ def claims_etl_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all claim files, quarantine bad lines and merge the rest into the claims table."""
     rows = _loaded(spark, source_dir)
     root = lake_root(spark, source_dir)
-    rows.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/quarantine/claims")
+    write_version(rows.where(F.col("reject_reason").isNotNull()), f"{root}/quarantine/claims")
     valid = rows.where(F.col("reject_reason").isNull()).select(*CLAIM_COLUMNS, *LINEAGE_COLUMNS)
     merged = merge_into(spark, f"{root}/tables/claims", valid, ["claim_id"], claim_ranking(), "max")
     return merged.select(*CLAIM_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import fhir as FH
 from carelake.plans import claims_jobs, defaults as D, fhir_jobs, patient_jobs
+from carelake.operators.merge import write_version
 from carelake.session import checkpoint, lake_root
 from carelake.sources.tables import read_table
 
@@ -48,9 +49,8 @@ def _models(spark: SparkSession, source_dir: str, key) -> int:
     }
     total = 0
     for name, df in marts.items():
-        path = f"{root}/analytics/{name}"
-        df.write.mode("overwrite").parquet(path)
-        total += spark.read.parquet(path).count()
+        written = write_version(df, f"{root}/analytics/{name}")
+        total += spark.read.parquet(written).count()
     return total
 
 

@@ -141,8 +141,7 @@ def token_key_rotation(spark: SparkSession, source_dir: str, old_key=None, new_k
                            hmac_sha256_hex(F.col("value"), k2).alias("new_token"))
     root = lake_root(spark, source_dir)
     path = f"{root}/clean/token_rotation"
-    mapping.write.mode("overwrite").parquet(path)
-    mapping = spark.read.parquet(path)
+    mapping = spark.read.parquet(write_version(mapping, path))
     master = read_current(spark, f"{root}/clean/patient_master")
     if master is not None:
         write_version(rekey(master, mapping, TOKEN_FIELDS), f"{root}/clean/patient_master")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.tokens import token
-from carelake.operators.merge import merge_into, pick_one, read_current, write_version
+from carelake.operators.merge import is_committed, merge_into, pick_one, read_current, write_version
 from carelake.session import lake_root, resolve_key
 from carelake.sources.tables import stream_table
 from carelake.streaming.observations import (OBS_COLUMNS, alert_level, compared_value,
@@ -51,6 +51,13 @@ def _batch_path(table: str, batch_id: int) -> str:
     return f"{table}/batch_id={batch_id:012d}"
 
 
+def _write_batch(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's output once: a replayed batch whose output already
+    committed is skipped; an uncommitted attempt of the same batch is replaced."""
+    if not is_committed(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+
+
 def _read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All batch folders of a per-batch table (empty when nothing ran yet)."""
     try:
@@ -98,9 +105,10 @@ def stream_mask(spark: SparkSession, source_dir: str, key=None) -> DataFrame:
 
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = parse_observations(df).persist()
-        masked_observations(parsed, k).write.mode("overwrite").parquet(_batch_path(f"{base}/clean", batch_id))
-        parsed.where(F.col("reason").isNotNull()).select("event_seq", "arrived_at", "msg_key", "payload", "reason") \
-            .write.mode("overwrite").parquet(_batch_path(f"{base}/dead_letter", batch_id))
+        _write_batch(masked_observations(parsed, k), _batch_path(f"{base}/clean", batch_id))
+        rejects = parsed.where(F.col("reason").isNotNull()).select(
+            "event_seq", "arrived_at", "msg_key", "payload", "reason")
+        _write_batch(rejects, _batch_path(f"{base}/dead_letter", batch_id))
         parsed.unpersist()
 
     _each_batch(_source(spark, source_dir), batch, ckpt)
@@ -182,8 +190,8 @@ def stream_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
                 .where(F.col("batch_id") < F.lit(batch_id)).select("_k")
             first = first.join(older, "_k", "left_anti")
         first = first.persist()
-        first.select(*RAW_COLUMNS).write.mode("overwrite").parquet(_batch_path(out_t, batch_id))
-        first.select("_k").write.mode("overwrite").parquet(_batch_path(seen_t, batch_id))
+        _write_batch(first.select(*RAW_COLUMNS), _batch_path(out_t, batch_id))
+        _write_batch(first.select("_k"), _batch_path(seen_t, batch_id))
         first.unpersist()
 
     _each_batch(_source(spark, source_dir), batch, ckpt)
@@ -204,8 +212,8 @@ def stream_ingest_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         p = parse_observations(df).select(
             F.date_trunc("hour", "arrived_at").alias("arrival_hour"),
             F.coalesce(F.col("reason"), F.lit("valid")).alias("outcome"), "msg_key")
-        p.groupBy("arrival_hour", "outcome", "msg_key").agg(F.count(F.lit(1)).alias("n")) \
-            .write.mode("overwrite").parquet(_batch_path(parts, batch_id))
+        counts = p.groupBy("arrival_hour", "outcome", "msg_key").agg(F.count(F.lit(1)).alias("n"))
+        _write_batch(counts, _batch_path(parts, batch_id))
 
     _each_batch(_source(spark, source_dir), batch, ckpt)
     allp = _read_batches(spark, parts, "arrival_hour timestamp, outcome string, msg_key string, n bigint, "
@@ -224,9 +232,9 @@ def approx_daily_stream_patients(spark: SparkSession, source_dir: str, lg_k: int
     parts = f"{base}/partials"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
-            F.count(F.lit(1)).alias("messages"), F.hll_sketch_agg("msg_key", lg_k).alias("sketch")) \
-            .write.mode("overwrite").parquet(_batch_path(parts, batch_id))
+        daily = df.groupBy(F.to_date("arrived_at").alias("arrival_date")).agg(
+            F.count(F.lit(1)).alias("messages"), F.hll_sketch_agg("msg_key", lg_k).alias("sketch"))
+        _write_batch(daily, _batch_path(parts, batch_id))
 
     _each_batch(_source(spark, source_dir), batch, ckpt)
     allp = _read_batches(spark, parts, "arrival_date date, messages bigint, sketch binary, batch_id bigint")
@@ -257,7 +265,7 @@ def stream_clinical_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
         before = read_current(spark, root)
         new = alerts if before is None else alerts.join(
             before.select("observation_id", "version"), ["observation_id", "version"], "left_anti")
-        new.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+        _write_batch(new, _batch_path(sink, batch_id))
         merge_into(spark, root, alerts, ["observation_id", "version"],
                    [F.col("first_arrived_at"), F.col("event_seq")], "min")
         alerts.unpersist()
