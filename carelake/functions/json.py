@@ -1,7 +1,7 @@
 """JSON helpers over Spark's Variant type.
 
 A payload is parsed once with ``try_parse_json`` (null when it is not valid JSON) and
-fields are read with ``try_variant_get``. Where a contract distinguishes JSON types
+fields are read with ``try_variant_get``. Where a job distinguishes JSON types
 (an id must be a string, a value must be a number) the type comes from
 ``schema_of_variant`` of the single field, which is cheap for scalars.
 """

@@ -2,9 +2,9 @@
 
 Ids are linked when their rows share an identifier key (SSN digits or MRN). The
 groups are the connected components of the id-key bipartite graph, found by min-label
-propagation: each round every key takes the least label of its ids and every id the
-least label of its keys. Rounds stop when no label changes; lineage is cut with a
-checkpoint each round so long chains stay cheap to recompute.
+propagation: in each iteration every key takes the least label of its ids and every id the
+least label of its keys. Iterations stop when no label changes; lineage is cut with a
+checkpoint each iteration so long chains stay cheap to recompute.
 """
 
 from __future__ import annotations

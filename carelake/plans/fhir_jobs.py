@@ -286,8 +286,8 @@ def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each successful page has at most one successor, so an extract is a functional
     graph. The walk from the extract's first page is computed by pointer doubling:
-    after round k every page knows the page 2^k steps ahead, and the set of visited
-    pages (with their first-visit step) doubles its reach. log2(pages) rounds of joins
+    after iteration k every page knows the page 2^k steps ahead, and the set of visited
+    pages (with their first-visit step) doubles its reach. log2(pages) iterations of joins
     replace a page-by-page loop, and no extract is gathered into one task.
     """
     pages = _pages(spark, source_dir).where(F.col("http_status") == F.lit(200))
@@ -315,10 +315,10 @@ def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
                      .alias("succ")))
     edges = checkpoint(edges)
     max_pages = nodes.groupBy("extract_id").count().agg(F.max("count")).first()[0] or 0
-    rounds = max(1, int(max_pages).bit_length())
+    steps = max(1, int(max_pages).bit_length())
     jump = edges.select(F.col("page_id").alias("node"), F.col("succ").alias("hop"))
     visited = start.select("extract_id", F.col("start_page").alias("node"), F.lit(0).cast("bigint").alias("t"))
-    for k in range(rounds + 1):
+    for k in range(steps + 1):
         step = 1 << k
         moved = (visited.join(jump, "node").where(F.col("hop").isNotNull())
                  .select("extract_id", F.col("hop").alias("node"), (F.col("t") + F.lit(step)).alias("t")))
