@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.session import shared_dir
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 SHIFTS = (np.uint64(30), np.uint64(27), np.uint64(31))
 IS_SPACE = np.zeros(256, bool)

@@ -30,6 +30,7 @@ from carelake.llm.common import LOWER, bounded_batches, chunks, mixed, span_hash
 from carelake.operators.identity import connected_components
 
 FREQUENT_SHARE = 1000
+PART_SHINGLES = 1 << 19
 LANES = 32
 STEPS = mixed(np.arange(77, 141, dtype=np.uint64)) | np.uint64(1)
 
@@ -100,12 +101,56 @@ def sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return stored(texts.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_key long, heads array<long>"))
 
 
+def grouped(shingles: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sort (shingle, key) pairs; also return each pair's number of group and the groups' first pairs."""
+    order = np.lexsort((keys, shingles))
+    shingles, keys = shingles[order], keys[order]
+    new = np.r_[True, (shingles[1:] != shingles[:-1]) | (keys[1:] != keys[:-1])][:len(keys)]
+    shingles, keys = shingles[new], keys[new]
+    first = np.r_[True, shingles[1:] != shingles[:-1]][:len(keys)]
+    return shingles, keys, np.cumsum(first) - 1, np.flatnonzero(first)
+
+
+def shared(shingles: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """Rows (shingle, set_key, root) of the shingles that several keys hold."""
+    shingles, keys, group, first = grouped(shingles, keys)
+    several = np.bincount(group, minlength=len(first))[group] > 1
+    return pa.RecordBatch.from_arrays([pa.array(x[several]) for x in (shingles, keys, keys[first[group]])], ["shingle", "set_key", "root"])
+
+
 def candidate_groups(sketched: DataFrame) -> DataFrame:
-    """(shingle, set_key, root): sets that share a candidate shingle, and the least key among them."""
-    heads = sketched.where("set_key is not null").select("set_key", F.explode("heads").alias("shingle"))
-    shared = (heads.groupBy("shingle").agg(F.min("set_key").alias("root"), F.max("set_key").alias("last"))
-              .where("root < last").select("shingle", "root"))
-    return stored(heads.join(shared, "shingle").distinct())
+    """(shingle, set_key, root): sets that share a candidate shingle, each with a lesser key of its group.
+
+    Groups within a batch are returned at once. Only the least key of each goes on to meet
+    those of other batches, so a shingle that very many sets share stays small. What goes on is
+    packed into binary columns by ranges of shingles.
+    """
+    heads = sketched.where("set_key is not null").select("set_key", "heads")
+    parts = 1 + (heads.agg(F.sum(F.size("heads"))).first()[0] or 0) // PART_SHINGLES
+
+    def pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return batch.column(1).flatten().to_numpy(), np.repeat(batch.column(0).to_numpy(), batch.column(1).value_lengths().to_numpy())
+
+    def within(batches):
+        for batch in batches:
+            yield shared(*pairs(batch))
+
+    def least(batches):
+        for batch in batches:
+            shingles, keys, _, first = grouped(*pairs(batch))
+            shingles, keys = shingles[first], keys[first]
+            part = ((shingles >> 32) * parts) >> 24
+            cut = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True][:len(part) + 1]) if len(part) else np.zeros(0, int)
+            ends = [*cut[1:]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[cut[:-1]]), *(pa.array([x[a:b].tobytes() for a, b in zip(cut, ends)], pa.binary()) for x in (shingles, keys))], ["part", "shingles", "keys"])
+
+    def between(table: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([shared(*(np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("shingles", "keys")))])
+
+    schema = "shingle long, set_key long, root long"
+    met = heads.mapInArrow(least, "part long, shingles binary, keys binary").groupBy("part").applyInArrow(between, schema)
+    return stored(heads.mapInArrow(within, schema).unionByName(met))
 
 
 def full_sets(texts: DataFrame, sketched: DataFrame, groups: DataFrame, width: int) -> DataFrame:
