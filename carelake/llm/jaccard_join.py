@@ -32,6 +32,9 @@ from carelake.operators.identity import connected_components
 FREQUENT_SHARE = 1000
 PART_SHINGLES = 1 << 19
 LANES = 32
+BITMAP = [f"b{k}" for k in range(LANES)]
+#: Ids of texts to compare are sent to every task up to this number (16 MB); more are joined by a shuffle.
+SENT_IDS = 1_000_000
 STEPS = mixed(np.arange(77, 141, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -58,6 +61,12 @@ def shingle_sets(column: pa.Array, width: int):
             yield row + i, keys[cut[i]:cut[i + 1]]
 
 
+def key_of(shingles: np.ndarray) -> int:
+    """The same 64-bit number for equal sets."""
+    total = np.sum(mixed(shingles.astype(np.uint64)), dtype=np.uint64, keepdims=True)
+    return int(mixed(total + np.uint64(len(shingles))).view(np.int64)[0])
+
+
 def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """Shingles that at least one text in ``FREQUENT_SHARE`` holds, counted where a batch repeats them.
 
@@ -78,17 +87,21 @@ def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per text: its id, number of shingles, a key equal for equal sets, and its candidate shingles."""
+    """Per text: its id, number of shingles, a key equal for equal sets, candidate shingles and a bitmap.
+
+    ``hidden`` is how many shingles share a bit of the bitmap with another.
+    """
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts, width))
 
     def sketch(batches):
         often = frequent.value
         for batch in batches:
-            size, key, heads = [], [], []
-            for _, s in shingle_sets(batch.column(1), width):
+            size, key, heads, bits = [], [], [], np.zeros((len(batch), LANES * 64), bool)
+            for i, s in shingle_sets(batch.column(1), width):
                 n = len(s)
                 size.append(n)
-                key.append(int(mixed(np.sum(mixed(s.astype(np.uint64)), dtype=np.uint64, keepdims=True) + np.uint64(n)).astype(np.int64)[0]) if n else None)
+                bits[i, s & (LANES * 64 - 1)] = True
+                key.append(key_of(s) if n else None)
                 keep = n - -(-percent * n // 100) + 1
                 if n and len(often):
                     late = often[np.minimum(np.searchsorted(often, s), len(often) - 1)] == s
@@ -96,9 +109,14 @@ def sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 heads.append(s[:keep] if n else s)
             lengths = np.cumsum([0, *map(len, heads)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate([*heads, np.zeros(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size, pa.int64()), pa.array(key, pa.int64()), lists], ["doc_id", "n_shingles", "set_key", "heads"])
+            lanes = np.packbits(bits, axis=1, bitorder="little").view(np.int64)
+            size = np.array(size, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(size), pa.array(key, pa.int64()), lists, pa.array(size - bits.sum(axis=1)), *(pa.array(np.ascontiguousarray(lanes[:, k])) for k in range(LANES))],
+                ["doc_id", "n_shingles", "set_key", "heads", "hidden", *BITMAP])
 
-    return stored(texts.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_key long, heads array<long>"))
+    schema = "doc_id long, n_shingles long, set_key long, heads array<long>, hidden long, " + ", ".join(f"{b} long" for b in BITMAP)
+    return stored(texts.select("doc_id", "text").mapInArrow(sketch, schema))
 
 
 def grouped(shingles: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -153,42 +171,46 @@ def candidate_groups(sketched: DataFrame) -> DataFrame:
     return stored(heads.mapInArrow(within, schema).unionByName(met))
 
 
-def full_sets(texts: DataFrame, sketched: DataFrame, groups: DataFrame, width: int) -> DataFrame:
-    """One row per candidate set: its shingles and its bitmap, in ``LANES`` columns of 64 bits."""
-    ids = (sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-           .join(groups.select("set_key").distinct(), "set_key"))
+def leaves_of(sketched: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per candidate set: its key, size and bitmap, and the least document that has it."""
+    sets = sketched.where("set_key is not null").select("set_key", "doc_id", F.col("n_shingles").alias("n"), "hidden", *BITMAP)
+    alike = sets.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *(F.min(c).alias(c) for c in ("n", "hidden", *BITMAP)))
+    return stored(alike.join(groups.select("set_key").distinct(), "set_key"))
+
 
+def compared(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of sets that reach the threshold, from their texts."""
     def build(batches):
         for batch in batches:
             sets = [s for _, s in shingle_sets(batch.column(1), width)]
-            bits = np.zeros((len(sets), LANES * 64), np.uint8)
-            for i, s in enumerate(sets):
-                bits[i, s & (LANES * 64 - 1)] = 1
-            lanes = np.packbits(bits, axis=1, bitorder="little").view(np.int64)
-            n = np.array([len(s) for s in sets], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n), pa.array(n - bits.sum(axis=1, dtype=np.int64)), pa.array([s.tobytes() for s in sets], pa.binary()),
-                 *(pa.array(np.ascontiguousarray(lanes[:, k])) for k in range(LANES))],
-                ["set_key", "n", "hidden", "shingles", *(f"b{k}" for k in range(LANES))])
-
-    schema = "set_key long, n long, hidden long, shingles binary, " + ", ".join(f"b{k} long" for k in range(LANES))
-    return stored(texts.select("doc_id", "text").join(ids, "doc_id").select("set_key", "text").mapInArrow(build, schema))
+            # Another text may have the same id.
+            own = pa.array([key == key_of(s) for key, s in zip(batch.column(0).to_pylist(), sets)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "shingles"]).filter(own)
 
-
-def compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets reach the threshold."""
     def similar(batches):
         for batch in batches:
-            left, right = batch.column(2), batch.column(3)
             ok = []
-            for x, y in zip(left, right):
+            for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = (np.frombuffer(v.as_buffer(), np.int64) for v in (x, y))
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 ok.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(ok, pa.bool_()))
 
+    used = pairs.select(F.col("a").alias("set_key")).unionByName(pairs.select(F.col("b").alias("set_key"))).distinct()
+    ids = stored(leaves.select("set_key", "doc_id").join(used, "set_key"))
+    few = ids.count() <= SENT_IDS
+    sets = stored(texts.join(F.broadcast(ids) if few else ids, "doc_id").select("set_key", "text")
+                  .mapInArrow(build, "set_key long, shingles binary").dropDuplicates(["set_key"]))
     side = lambda name: sets.select(F.col("set_key").alias(name), F.col("shingles").alias(f"shingles_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a long, b long")
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a long, b long"))
+
+
+def first_pairs(groups: DataFrame, leaves: DataFrame, percent: int) -> DataFrame:
+    """Each set with the least of each of its groups, as far as their bitmaps allow a link."""
+    pairs = groups.where("set_key <> root").select(F.col("set_key").alias("a"), F.col("root").alias("b")).distinct()
+    node = leaves.withColumns({"least": F.col("n"), "most": F.col("n")})
+    x, y = node.alias("x"), node.alias("y")
+    return stored(pairs.join(x, F.col("a") == F.col("x.set_key")).join(y, F.col("b") == F.col("y.set_key")).where(can_link(percent)).select("a", "b"))
 
 
 def can_link(percent: int):
@@ -203,9 +225,9 @@ def can_link(percent: int):
             & (most * (100 + percent) >= (F.col("x.least") + F.col("y.least")) * percent))
 
 
-def tree_pairs(groups: DataFrame, families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def tree_pairs(groups: DataFrame, families: DataFrame, leaves: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different families that the signature tree cannot rule out."""
-    leaves = (sets.drop("shingles").join(families, "set_key", "left")
+    leaves = (leaves.join(families, "set_key", "left")
               .withColumns({"family": F.coalesce("family", "set_key"), "band": F.floor(F.log2("n") * 4)}))
     levels = [["family"], ["family", "band"], ["family", "band", "set_key"]]
 
@@ -242,11 +264,10 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     texts = documents.select("doc_id", "text")
     sketched = sketches(texts, width, percent)
     groups = candidate_groups(sketched)
-    sets = full_sets(texts, sketched, groups, width)
-    first = groups.where("set_key <> root").select(F.col("set_key").alias("a"), F.col("root").alias("b")).distinct()
-    links = stored(compared(first, sets, percent))
+    leaves = leaves_of(sketched, groups)
+    links = compared(first_pairs(groups, leaves, percent), leaves, texts, width, percent)
     families = connected_components(links).select(F.col("id").alias("set_key"), F.col("component").alias("family"))
-    more = stored(compared(tree_pairs(groups, families, sets, percent), sets, percent))
+    more = compared(tree_pairs(groups, families, leaves, percent), leaves, texts, width, percent)
     final = connected_components(links.unionByName(more)).withColumnsRenamed({"id": "set_key", "component": "family"})
     least = (sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("least"))
              .join(final, "set_key", "left").withColumn("family", F.coalesce("family", "set_key")))

@@ -47,3 +47,9 @@ def test_chains_ties_and_odd_rows(spark):
 
 def test_no_rows(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_that_share_an_id(spark):
+    a, b = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, a), (1, b), (2, b + " end"), (2, b + " end"), (3, a + " end")], "doc_id long, text string")
+    assert {r.component_id for r in jaccard_components(docs).collect()} == {1}
