@@ -31,6 +31,7 @@ from carelake.operators.identity import connected_components
 
 FREQUENT_SHARE = 1000
 PART_SHINGLES = 1 << 19
+PROFILE = 2048
 LANES = 32
 BITMAP = [f"b{k}" for k in range(LANES)]
 #: Ids of texts to compare are sent to every task up to this number (16 MB); more are joined by a shuffle.
@@ -185,7 +186,16 @@ def compared(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int,
             sets = [s for _, s in shingle_sets(batch.column(1), width)]
             # Another text may have the same id.
             own = pa.array([key == key_of(s) for key, s in zip(batch.column(0).to_pylist(), sets)], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "shingles"]).filter(own)
+            profile = [np.bincount(s % PROFILE, minlength=PROFILE).clip(max=65535).astype(np.uint16).tobytes() if LANES * 64 < len(s) < 65535 else None for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(profile, pa.binary())], ["set_key", "shingles", "profile"]).filter(own)
+
+    def possible(batches):
+        for batch in batches:
+            ok = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint16) for v in (x, y))
+                ok.append((100 + percent) * int(np.minimum(x, y).sum()) >= percent * (int(x.sum()) + int(y.sum())))
+            yield batch.select([0, 1]).filter(pa.array(ok, pa.bool_()))
 
     def similar(batches):
         for batch in batches:
@@ -200,9 +210,18 @@ def compared(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int,
     ids = stored(leaves.select("set_key", "doc_id").join(used, "set_key"))
     few = ids.count() <= SENT_IDS
     sets = stored(texts.join(F.broadcast(ids) if few else ids, "doc_id").select("set_key", "text")
-                  .mapInArrow(build, "set_key long, shingles binary").dropDuplicates(["set_key"]))
-    side = lambda name: sets.select(F.col("set_key").alias(name), F.col("shingles").alias(f"shingles_{name}"))
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a long, b long"))
+                  .mapInArrow(build, "set_key long, shingles binary, profile binary"))
+
+    def both(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
+        side = lambda name: sets.select(F.col("set_key").alias(name), F.col(value).alias(f"{value}_{name}"))
+        return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", f"{value}_a", f"{value}_b")
+
+    # The bitmaps of long sets are full. How many shingles fall into each class bounds their overlap instead.
+    long = sets.where("profile is not null").select("set_key", "profile")
+    far = both(pairs, long, "profile")
+    near = far.mapInArrow(possible, "a long, b long")
+    pairs = stored(pairs.join(far.select("a", "b"), ["a", "b"], "left_anti").unionByName(near))
+    return stored(both(pairs, sets, "shingles").mapInArrow(similar, "a long, b long"))
 
 
 def first_pairs(groups: DataFrame, leaves: DataFrame, percent: int) -> DataFrame:
@@ -235,11 +254,14 @@ def tree_pairs(groups: DataFrame, families: DataFrame, leaves: DataFrame, percen
         return leaves.groupBy(by).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("hidden").alias("hidden"),
                                       *(F.bit_or(f"b{k}").alias(f"b{k}") for k in range(LANES)))
 
+    sizes = leaves.groupBy("family").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     member = groups.select("shingle", "set_key").join(leaves.select("set_key", "family"), "set_key").select("shingle", "family").distinct()
-    mixed_groups = member.groupBy("shingle").agg(F.min("family").alias("p"), F.max("family").alias("q")).where("p < q").select("shingle")
-    member = stored(member.join(mixed_groups, "shingle"))
-    pairs = (member.withColumnRenamed("family", "x_family").join(member.withColumnRenamed("family", "y_family"), "shingle")
-             .where("x_family < y_family").select("x_family", "y_family").distinct())
+    several = member.groupBy("shingle").agg(F.min("family").alias("p"), F.max("family").alias("q")).where("p < q").select("shingle")
+    member = stored(member.join(several, "shingle").join(sizes, "family"))
+    x, y = member.alias("x"), member.alias("y")
+    alike = (F.col("x.most") * 100 >= F.col("y.least") * percent) & (F.col("y.most") * 100 >= F.col("x.least") * percent)
+    pairs = (x.join(y, F.col("x.shingle") == F.col("y.shingle")).where((F.col("x.family") < F.col("y.family")) & alike)
+             .select(F.col("x.family").alias("x_family"), F.col("y.family").alias("y_family")).distinct())
     for k, by in enumerate(levels):
         known = levels[max(0, k - 1)]
         level = nodes(by)
