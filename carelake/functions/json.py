@@ -61,8 +61,8 @@ def as_number(v: Column, path: str) -> Column:
 
 
 def integer_text(c: Column) -> Column:
-    """Integer value of text made of an optional sign and digits, else null."""
-    return F.when(c.rlike(r"^[+-]?[0-9]{1,18}$"), c.cast("bigint"))
+    """Integer value of text made of an optional sign and digits, null if it is none or too large."""
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def patient_ref_id(ref: Column) -> Column:

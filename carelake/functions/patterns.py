@@ -18,9 +18,9 @@ IDENTIFIER_PATTERNS = {"email": EMAIL, "ssn": SSN, "phone": PHONE, "ipv4": IPV4}
 PLACEHOLDERS = {"email": "[EMAIL]", "ssn": "[SSN]", "phone": "[PHONE]", "ipv4": "[IP]"}
 
 # Masked shapes a clean-zone value may take besides "".
-TOKEN_SHAPE = r"^[0-9a-f]{64}$"
-ZIP3_SHAPE = r"^[0-9]{3}$"
-YEAR_SHAPE = r"^(19|20)[0-9]{2}$|^\[DATE_REDACTED\]$|^\[YEAR_REDACTED\]$"
+TOKEN_SHAPE = r"^[0-9a-f]{64}\z"
+ZIP3_SHAPE = r"^[0-9]{3}\z"
+YEAR_SHAPE = r"^((19|20)[0-9]{2}|\[DATE_REDACTED\]|\[YEAR_REDACTED\])\z"
 
 _COMBINED = "|".join(f"({p})" for p in IDENTIFIER_PATTERNS.values())
 

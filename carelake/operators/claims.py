@@ -28,7 +28,7 @@ def amount(c: Column) -> Column:
     """Decimal(18,2) of a stripped amount text; null when blank or unreadable."""
     s = _blank_null(c)
     clean = F.regexp_replace(s, r"[$,]", "")
-    return F.when(s.rlike(AMOUNT), F.try_to_number(clean, F.lit("999999999999999990.99")).cast("decimal(18,2)"))
+    return F.when(s.rlike(AMOUNT), F.try_to_number(clean, F.lit("999999999999999990.99")).try_cast("decimal(18,2)"))
 
 
 def load_claims(lines: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def load_claims(lines: DataFrame) -> DataFrame:
     billed, paid = amount(F.col("billed")), amount(F.col("paid"))
     status = F.lower(py_strip(F.col("status")))
     version_txt = py_strip(F.col("version"))
-    version = F.when(version_txt.rlike(r"^[0-9]{1,9}$"), version_txt.cast("int"))
+    version = F.when(version_txt.rlike(r"^[0-9]+\z"), version_txt.try_cast("int"))
     version = F.when(version > 0, version)
     reason = (F.when(cid.isNull(), F.lit("missing_key"))
               .when(svc.isNull() | rcv.isNull(), F.lit("bad_date"))

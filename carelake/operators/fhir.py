@@ -100,7 +100,7 @@ def _typed(resources: DataFrame, rtype: str) -> DataFrame:
 
 
 def _common(v: Column) -> list[Column]:
-    return [version_of(v).cast("int").alias("version"), last_updated_of(v).alias("last_updated")]
+    return [version_of(v).try_cast("int").alias("version"), last_updated_of(v).alias("last_updated")]
 
 
 def _patient_ref(v: Column) -> Column:

@@ -1,23 +1,10 @@
-"""Join helpers: token joins and size-checked broadcasts."""
+"""Joins on masked tokens."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may hold and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking its size; above the bound, leave the join
-    strategy to the planner (sort-merge or shuffled hash, with AQE skew handling).
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap for large inputs.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def token_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner",
                right_on: str | None = None) -> DataFrame:

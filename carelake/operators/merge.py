@@ -13,10 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Distinct keys an update may touch and still be broadcast to every task of a merge.
-TOUCHED_BROADCAST_LIMIT = 1_000_000
-
-
 def pick_one(df: DataFrame, keys: list[str], ranking: list[Column], prefer: str = "max") -> DataFrame:
     """One row per key: the row whose ranking tuple is greatest (``max``) or least (``min``).
 
@@ -90,7 +86,7 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
     return reader.parquet(path)
 
 
-def write_version(df: DataFrame, root: str) -> str:
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as the next complete version of the table at ``root``.
 
     The number follows every existing version directory, committed or not, so a new
@@ -100,7 +96,7 @@ def write_version(df: DataFrame, root: str) -> str:
     versions = _versions(spark, root)
     nxt = (versions[-1][0] + 1) if versions else 1
     path = f"{root}/v={nxt:08d}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
     return path
 
 
@@ -108,19 +104,6 @@ def merge_into(spark: SparkSession, root: str, updates: DataFrame, keys: list[st
                ranking: list[Column], prefer: str = "max") -> DataFrame:
     """Upsert ``updates`` into the versioned table at ``root`` and return the new version."""
     current = read_current(spark, root, updates.schema)
-    if current is None:
-        merged = pick_one(updates, keys, ranking, prefer)
-    else:
-        touched = updates.select(*keys).distinct()
-        n = touched.limit(TOUCHED_BROADCAST_LIMIT + 1).count()
-        if n <= TOUCHED_BROADCAST_LIMIT:
-            # Few keys change (a micro-batch): rows of other keys are carried over map-side
-            # and only the touched keys are re-ranked, so the table itself is not shuffled.
-            small = F.broadcast(touched)
-            kept = current.join(small, keys, "left_anti")
-            redo = current.join(small, keys, "left_semi").unionByName(updates)
-            merged = kept.unionByName(pick_one(redo, keys, ranking, prefer))
-        else:
-            merged = pick_one(current.unionByName(updates), keys, ranking, prefer)
+    merged = pick_one(updates if current is None else current.unionByName(updates), keys, ranking, prefer)
     path = write_version(merged, root)
     return spark.read.schema(updates.schema).parquet(path)

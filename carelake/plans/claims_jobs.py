@@ -62,10 +62,8 @@ def incremental_lookback(spark: SparkSession, source_dir: str, last_run: str = D
     """
     valid = _valid(spark, source_dir).select(*CLAIM_COLUMNS, *LINEAGE_COLUMNS)
     target, inc = _incremental(valid, last_run, days)
-    root = f"{lake_root(spark, source_dir)}/tables/claims_incremental"
-    write_version(merge_claims(target), root)
-    merged = merge_into(spark, root, inc, ["claim_id"], claim_ranking(), "max")
-    return merged.select(*CLAIM_COLUMNS)
+    path = write_version(merge_claims(target.unionByName(inc)), f"{lake_root(spark, source_dir)}/tables/claims")
+    return spark.read.schema(valid.schema).parquet(path).select(*CLAIM_COLUMNS)
 
 
 def claims_full_refresh(spark: SparkSession, source_dir: str, last_run: str = D.CLAIMS_LAST_RUN,

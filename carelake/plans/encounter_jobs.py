@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.ehr import current_encounters
-from carelake.operators.merge import merge_into, pick_one, write_version
+from carelake.operators.merge import pick_one, upsert, write_version
 from carelake.plans import defaults as D
 from carelake.plans.claims_jobs import claims_table
 from carelake.session import lake_root
@@ -29,8 +29,8 @@ def merge_by_key(spark: SparkSession, source_dir: str, split: str = D.ENCOUNTER_
     target, updates = enc.where(F.col("extracted_at") < cut), enc.where(F.col("extracted_at") >= cut)
     root = f"{lake_root(spark, source_dir)}/tables/encounters"
     ranking = [F.col(c) for c in MERGE_RANKING_COLS]
-    write_version(pick_one(target, ["encounter_id"], ranking, "max"), root)
-    return merge_into(spark, root, updates, ["encounter_id"], ranking, "max")
+    path = write_version(upsert(target, updates, ["encounter_id"], ranking, "max"), root)
+    return spark.read.schema(enc.schema).parquet(path)
 
 
 def encounter_stay_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,8 +16,7 @@ from carelake.functions import json as J
 from carelake.functions.dates import iso_date, parse_instant
 from carelake.functions.text import is_blank
 from carelake.operators import fhir as FH
-from carelake.operators.joins import broadcast_if_small
-from carelake.operators.merge import pick_one
+from carelake.operators.merge import pick_one, write_version
 from carelake.plans import defaults as D
 from carelake.session import checkpoint, lake_root
 from carelake.sources.fhir_api import register as register_fhir_search
@@ -80,22 +79,14 @@ def _ingest_rows(pages: DataFrame, run_time: str, run_date: str, cutoff: str | N
         F.to_date(F.lit(run_date)).alias("run_date"))
 
 
-def write_raw_zone(rows: DataFrame, raw_root: str) -> None:
-    """Write envelope rows partitioned by resource and run_date, replacing only the
-    partitions present in ``rows``. Empty input writes nothing."""
-    (rows.repartition("resource", "run_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("resource", "run_date").parquet(raw_root))
+def write_raw_zone(rows: DataFrame, raw_root: str, run_date: str) -> DataFrame:
+    """Write one run's envelope rows, in a folder per resource type, and read them back.
 
-
-def read_raw_zone(spark: SparkSession, raw_root: str, run_date: str) -> DataFrame:
-    try:
-        df = spark.read.schema(ENVELOPE_SCHEMA).parquet(raw_root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        df = spark.createDataFrame([], ENVELOPE_SCHEMA)
-    return df.where(F.col("run_date") == F.to_date(F.lit(run_date)))
+    A rerun of the date adds a complete new version that replaces the earlier one, also when
+    it holds no rows. Each task writes its own files, however large a type is.
+    """
+    path = write_version(rows, f"{raw_root}/{run_date}", partition_by=("resource",))
+    return rows.sparkSession.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
 def _record_run(spark: SparkSession, root: str, rows: DataFrame, run_time: str, run_date: str,
@@ -114,8 +105,7 @@ def _ingest(spark: SparkSession, source_dir: str, run_time: str, run_date: str,
     root = lake_root(spark, source_dir)
     raw_root = f"{root}/raw/fhir"
     rows = _ingest_rows(_pages(spark, source_dir), run_time, run_date, cutoff)
-    write_raw_zone(rows, raw_root)
-    stored = read_raw_zone(spark, raw_root, run_date)
+    stored = write_raw_zone(rows, raw_root, run_date)
     _record_run(spark, root, stored, run_time, run_date, cutoff)
     return stored.select("resource_type", "resource_id", "payload", "ingested_at", "run_date")
 
@@ -139,8 +129,7 @@ def raw_zone_write(spark: SparkSession, source_dir: str, run_time: str = D.RUN_T
     """Write the raw zone for one run date and report what each partition holds."""
     root = lake_root(spark, source_dir)
     raw_root = f"{root}/raw/fhir"
-    write_raw_zone(_ingest_rows(_pages(spark, source_dir), run_time, run_date, None), raw_root)
-    stored = read_raw_zone(spark, raw_root, run_date)
+    stored = write_raw_zone(_ingest_rows(_pages(spark, source_dir), run_time, run_date, None), raw_root, run_date)
     return stored.groupBy("resource", "run_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -245,8 +234,8 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     expected = read_table(spark, source_dir, "fhir_schema").select(
         "resource_type", "field_name", "json_type", "required")
-    exp_b = broadcast_if_small(expected)
-    types = broadcast_if_small(expected.select("resource_type").distinct())
+    exp_b = expected
+    types = expected.select("resource_type").distinct()
     r = FH.with_parsed(FH.page_resources(_pages(spark, source_dir), ok_only=True))
     r = r.where(F.col("_obj")).select(J.as_text(F.col("_v"), "$.resourceType").alias("resource_type"),
                                       "_v")
@@ -383,10 +372,13 @@ def fhir_search_scan(spark: SparkSession, source_dir: str, base_url: str = SAVED
 
     Here the API is replayed from the saved pages of ``source_dir``; on a live server use
     ``transport=http`` with a token. Pages are fetched on executors, one partition per type.
+    Saved chains may break off, so this replay keeps what comes before; a scan of a live
+    server fails instead.
     """
     register_fhir_search(spark)
     reader = (spark.read.format("fhir_search").option("base_url", base_url)
-              .option("transport", f"saved:{source_dir.rstrip('/')}/fhir_pages.parquet"))
+              .option("transport", f"saved:{source_dir.rstrip('/')}/fhir_pages.parquet")
+              .option("broken_chain", "stop"))
     if since:
         reader = reader.option("last_updated_since", since)
     scanned = reader.load().withColumnRenamed("resource_type", "requested_type")

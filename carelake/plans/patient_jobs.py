@@ -17,7 +17,6 @@ from carelake.operators.checks import phi_leak_check as leak_report
 from carelake.operators.checks import shape_violation, total_violations
 from carelake.operators.ehr import current_encounters, current_patients
 from carelake.operators.identity import connected_ids
-from carelake.operators.joins import broadcast_if_small
 from carelake.operators.merge import desc_ts, merge_into, read_current, write_version
 from carelake.plans import defaults as D
 from carelake.plans.fhir_jobs import stage_patient
@@ -331,7 +330,6 @@ def mart_population_health(spark: SparkSession, source_dir: str, key=None) -> Da
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patient ids referenced by encounters or claims that no patient extract holds."""
     known = _patients(spark, source_dir).select(py_strip(F.col("patient_id")).alias("pid")).distinct()
-    known = broadcast_if_small(known)
 
     def refs(df, name):
         return df.select(F.lit(name).alias("source"), py_strip(F.col("patient_id")).alias("pid")) \
@@ -358,7 +356,7 @@ def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
         .alias("discharge_after_admission"))
     dup = enc.groupBy("encounter_id", "record_version").count() \
         .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("encounters_unique"))
-    known = broadcast_if_small(pats.select(py_strip(F.col("patient_id")).alias("pid")).distinct())
+    known = pats.select(py_strip(F.col("patient_id")).alias("pid")).distinct()
     missing = enc.select(py_strip(F.col("patient_id")).alias("pid")).where(F.col("pid") != F.lit("")) \
         .join(known, "pid", "left_anti").agg(F.count(F.lit(1)).alias("encounters_patient_exists"))
     status = F.lower(py_strip(F.col("status")))

@@ -76,7 +76,7 @@ def lake_root(spark: SparkSession, source_dir: str) -> str:
     """
     configured = spark.conf.get(LAKE_CONF, None)
     env = spark.conf.get(TAG_CONF, None) or os.environ.get(TAG_ENV, "default")
-    src = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    src = hashlib.sha1((source_dir if "://" in source_dir else os.path.abspath(source_dir)).encode("utf-8")).hexdigest()[:12]
     base = configured.rstrip("/") if configured else f"{shared_dir(spark)}/carelake-lake"
     return f"{base}/{env}/{src}"
 

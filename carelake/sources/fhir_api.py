@@ -52,7 +52,8 @@ class HttpTransport:
     def get(self, url: str) -> dict:
         req = urllib.request.Request(url, headers={"Accept": "application/fhir+json"})
         if self.token:
-            req.add_header("Authorization", f"Bearer {self.token}")
+            # Not sent again when the server redirects, which may lead to another host.
+            req.add_unredirected_header("Authorization", f"Bearer {self.token}")
         with urllib.request.urlopen(req, timeout=self.timeout) as resp:
             return json.loads(resp.read().decode("utf-8"))
 
@@ -114,6 +115,11 @@ class FhirSearchReader(DataSourceReader):
             return SavedPagesTransport(spec[len("saved:"):])
         return HttpTransport(self.options.get("token"), float(self.options.get("timeout", "30")))
 
+    def _broken(self, why: str) -> None:
+        """A chain of pages that does not end properly fails the scan, unless told to stop there."""
+        if self.options.get("broken_chain", "fail") != "stop":
+            raise ValueError(f"the search result is incomplete: its next page is {why}")
+
     def read(self, partition: SlicePartition):
         transport = self._transport()
         params = [("_count", self.options.get("page_size", "200"))]
@@ -123,7 +129,10 @@ class FhirSearchReader(DataSourceReader):
             params.append(("_lastUpdated", f"le{partition.upper}"))
         url = f"{self.base}/{partition.resource_type}?" + urllib.parse.urlencode(params, safe=":")
         home, seen = _origin(url), set()
-        while url and url not in seen and _origin(url) == home:
+        while url:
+            if url in seen or _origin(url) != home:
+                self._broken(f"{'a loop' if url in seen else 'another host'}: {url}")
+                return
             seen.add(url)
             bundle = transport.get(url)
             for pos, entry in enumerate(bundle.get("entry") or []):
@@ -135,7 +144,8 @@ class FhirSearchReader(DataSourceReader):
             try:
                 url = _next_link(bundle)
             except AttributeError:
-                url = None
+                self._broken(f"an unreadable link on {url}")
+                return
 
 
 class FhirSearchDataSource(DataSource):

@@ -75,10 +75,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a source table as a file stream (new files in the folder become micro-batches)."""
+    """Read a source table, one file or a folder to which files are added, as a file stream."""
     require_utc(spark)
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # As a pattern, the path may name a single file as well as a folder of files.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parque[t]")
