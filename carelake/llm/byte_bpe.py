@@ -1,7 +1,7 @@
 """Byte-pair encoding of whole text columns with numpy, and decoding.
 
 Texts are cut into units at white space where no token can cross; each different unit of a
-batch is encoded once. Its pieces go, by length, into padded matrices of symbol ids. In each
+batch is encoded once, and common ones are remembered. Its pieces go, by length, into padded matrices of symbol ids. In each
 round every row merges its leftmost pair of least rank, found through a hash table of pairs,
 and the matrix closes up by one column; finished rows leave it. The ids equal those of the
 tokenizer libraries that read the same vocabulary files.
@@ -29,6 +29,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 LAST_LATIN = "\u024f"
 NEVER = np.int32(2**31 - 1)
 LONGEST_ROW = 256
+REMEMBERED = 1_000_000
 BUCKETS = np.array([*range(2, 17), 20, 24, 32, 48, 64, 128, LONGEST_ROW])
 GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,6 +84,8 @@ class Vocabulary:
     def __init__(self, pattern, first, last, pairs, whole, texts):
         self.pattern, self.first, self.last, self.whole, self.texts = regex.compile(pattern), first, last, whole, texts
         self.pairs = PairTable(*pairs)
+        self.known: dict[bytes, bytes] = {}
+        self.merged: dict[bytes, bytes] = {}
 
     def pieces(self, unit: bytes) -> list[bytes]:
         return [p.encode() for p in self.pattern.findall(unit.decode("utf-8", "replace"))]
@@ -174,6 +177,20 @@ class Vocabulary:
                         heapq.heappush(heap, (known[pair][0], left, *pair, known[pair][1]))
         return np.array([x for x in ids if x >= 0], np.int32)
 
+    def unit_ids(self, units: list[bytes]) -> list[bytes]:
+        """Ids of each unit as bytes. Units and pieces seen before are remembered, up to ``REMEMBERED``."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+            self.merged.clear()
+        out = list(map(self.known.get, units))
+        new = [i for i, ids in enumerate(out) if ids is None]
+        split = [self.pieces(units[i]) for i in new]
+        pieces = list({p for s in split for p in s if p not in self.merged})
+        self.merged.update(zip(pieces, (ids.tobytes() for ids in self.merge(pieces))))
+        for i, s in zip(new, split):
+            out[i] = self.known[units[i]] = b"".join([self.merged[p] for p in s])
+        return out
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a string column one after another, and the offset of each text."""
         data, at = text_bytes(column)
@@ -187,11 +204,8 @@ class Vocabulary:
         cut[at] = True
         edge = np.flatnonzero(cut)
         units = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edge) - 1, [None, pa.py_buffer(edge.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
-        split = [self.pieces(u) for u in units.dictionary.to_pylist()]
-        number: dict[bytes, int] = {}
-        order = np.array([number.setdefault(p, len(number)) for u in split for p in u], np.int64)
-        ids, n = flat(self.merge(list(number)))
-        ids, n = spread(ids, n, order), sums(n[order], np.fromiter(map(len, split), np.int64, len(split)))
+        own = self.unit_ids(units.dictionary.to_pylist())
+        ids, n = np.frombuffer(b"".join(own), np.int32), np.fromiter(map(len, own), np.int64, len(own)) // 4
         index = units.indices.to_numpy()
         return spread(ids, n, index), np.r_[0, np.cumsum(n[index])][np.searchsorted(edge, at)]
 
@@ -217,16 +231,6 @@ class LowerCaseVocabulary(Vocabulary):
         return [bytes(map(self.byte_of.__getitem__, p)) for p, _ in found]
 
 
-def flat(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate([*parts, np.zeros(0, np.int32)]).astype(np.int32), np.fromiter(map(len, parts), np.int64, len(parts))
-
-
-def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sum of each run of ``sizes`` values."""
-    total, end = np.r_[0, np.cumsum(values)], np.cumsum(sizes)
-    return total[end] - total[end - sizes]
-
-
 def spread(values: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> np.ndarray:
     """The runs of ``values`` that ``index`` names, one after another."""
     n = sizes[index]
