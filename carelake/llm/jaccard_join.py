@@ -78,7 +78,7 @@ def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             sets = [s for _, s in shingle_sets(batch.column(0), width)]
             found, n = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_counts=True)
-            often = n >= max(3, len(sets) // FREQUENT_SHARE)
+            often = n >= 2
             yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, found[often]]), pa.array(np.r_[len(sets), n[often]])], ["shingle", "n"])
 
     table = stored(texts.select("text").mapInArrow(counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")))
