@@ -3,11 +3,12 @@
 The join is exact and never pairs all texts. It has three steps:
 
 1. *Candidates.* Two sets can only reach the threshold when they share one of each set's
-   first few shingles in any common order. Shingles are ordered with the frequent ones last,
+   first few shingles in any common order. Shingles are ordered from rare to frequent,
    so a passage that many texts quote brings nothing together. Texts that share no such
    shingle with another text drop out here.
 2. *First links.* In each group that shares a shingle, every set is compared with the group's
    first set. Linked sets form families, whatever their number, without comparing all pairs.
+   Families that still share a shingle are then compared by a few of their sets.
 3. *Signature tree.* Families, their size bands and their sets are the levels of a tree. A
    node holds the OR of its sets' bitmaps and the range of their sizes, which bound the
    overlap that any two sets below two nodes can have. Pairs of families that still share a
@@ -29,7 +30,10 @@ from pyspark.sql import functions as F
 from carelake.llm.common import LOWER, bounded_batches, chunks, mixed, span_hashes, stored, words
 from carelake.operators.identity import connected_components
 
-FREQUENT_SHARE = 1000
+#: Counters of how many texts hold a shingle (4 MB), sent in parts.
+COUNTERS, COUNTER_PARTS = 1 << 20, 64
+#: How many different members of a large family another family of the same shingles is compared with.
+TRIES = 8
 PART_SHINGLES = 1 << 19
 PROFILE = 2048
 LANES = 32
@@ -68,23 +72,35 @@ def key_of(shingles: np.ndarray) -> int:
     return int(mixed(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
-    """Shingles that at least one text in ``FREQUENT_SHARE`` holds, counted where a batch repeats them.
+def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
+    """How many texts hold a shingle of each of ``COUNTERS`` classes.
 
-    At most ``FREQUENT_SHARE`` times the mean set size can be frequent, which bounds the
-    result. It only decides the order of shingles, never whether two texts are compared.
+    It only decides the order of shingles, never whether two texts are compared, so shingles
+    may share a counter. Every task sends its counters once.
     """
-    def counts(batches):
+    def count(batches):
+        total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            sets = [s for _, s in shingle_sets(batch.column(0), width)]
-            found, n = np.unique(np.concatenate([*sets, np.zeros(0, np.int64)]), return_counts=True)
-            often = n >= 2
-            yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, found[often]]), pa.array(np.r_[len(sets), n[often]])], ["shingle", "n"])
+            for k in range(0, len(batch), 4096):
+                sets = [s & (COUNTERS - 1) for _, s in shingle_sets(batch.column(0).slice(k, 4096), width)]
+                total += np.bincount(np.concatenate(sets), minlength=COUNTERS)
+        parts = total.clip(max=65535).astype(np.uint16).reshape(COUNTER_PARTS, -1)
+        some = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([parts[k].tobytes() for k in some], pa.binary())], ["part", "counts"])
+
+    def add(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint16).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(total), pa.int64()), pa.array([n.clip(max=2**32 - 1).astype(np.uint32).tobytes() for n in total.values()], pa.binary())], ["part", "counts"])
 
-    table = stored(texts.select("text").mapInArrow(counts, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")))
-    total = table.where("shingle = -1").agg(F.max("n")).first()[0] or 0
-    rows = table.where((F.col("shingle") >= 0) & (F.col("n") * FREQUENT_SHARE >= total)).select("shingle").toArrow()
-    return np.sort(rows.column(0).to_numpy())
+    schema = "part long, counts binary"
+    found = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.uint32)
+    for row in texts.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
+        found[row.part] = np.frombuffer(row.counts, np.uint32)
+    return found.ravel()
 
 
 def sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -92,10 +108,9 @@ def sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     ``hidden`` is how many shingles share a bit of the bitmap with another.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(frequent_shingles(texts, width))
+    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts, width))
 
     def sketch(batches):
-        often = frequent.value
         for batch in batches:
             size, key, heads, bits = [], [], [], np.zeros((len(batch), LANES * 64), bool)
             for i, s in shingle_sets(batch.column(1), width):
@@ -104,10 +119,8 @@ def sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 bits[i, s & (LANES * 64 - 1)] = True
                 key.append(key_of(s) if n else None)
                 keep = n - -(-percent * n // 100) + 1
-                if n and len(often):
-                    late = often[np.minimum(np.searchsorted(often, s), len(often) - 1)] == s
-                    s = np.r_[s[~late], s[late]] if late.any() else s
-                heads.append(s[:keep] if n else s)
+                rare = np.argsort(counts.value[s & (COUNTERS - 1)], kind="stable")
+                heads.append(s[rare[:keep]] if n else s)
             lengths = np.cumsum([0, *map(len, heads)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate([*heads, np.zeros(0, np.int64)])))
             lanes = np.packbits(bits, axis=1, bitorder="little").view(np.int64)
@@ -224,9 +237,13 @@ def compared(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int,
     return stored(both(pairs, sets, "shingles").mapInArrow(similar, "a long, b long"))
 
 
-def first_pairs(groups: DataFrame, leaves: DataFrame, percent: int) -> DataFrame:
-    """Each set with the least of each of its groups, as far as their bitmaps allow a link."""
-    pairs = groups.where("set_key <> root").select(F.col("set_key").alias("a"), F.col("root").alias("b")).distinct()
+def first_pairs(groups: DataFrame) -> DataFrame:
+    """Each set with the least of each of its groups."""
+    return groups.where("set_key <> root").select(F.col("set_key").alias("a"), F.col("root").alias("b")).distinct()
+
+
+def possible_pairs(pairs: DataFrame, leaves: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of sets whose bitmaps allow a link."""
     node = leaves.withColumns({"least": F.col("n"), "most": F.col("n")})
     x, y = node.alias("x"), node.alias("y")
     return stored(pairs.join(x, F.col("a") == F.col("x.set_key")).join(y, F.col("b") == F.col("y.set_key")).where(can_link(percent)).select("a", "b"))
@@ -244,6 +261,25 @@ def can_link(percent: int):
             & (most * (100 + percent) >= (F.col("x.least") + F.col("y.least")) * percent))
 
 
+def between_families(groups: DataFrame, families: DataFrame) -> DataFrame:
+    """(shingle, set_key, family) of the candidate shingles that several families hold."""
+    member = groups.select("shingle", "set_key").join(families, "set_key", "left").withColumn("family", F.coalesce("family", "set_key"))
+    several = member.groupBy("shingle").agg(F.min("family").alias("p"), F.max("family").alias("q")).where("p < q").select("shingle")
+    return stored(member.join(several, "shingle").select("shingle", "set_key", "family"))
+
+
+def next_pairs(member: DataFrame) -> DataFrame:
+    """For each shingle, a set of every family with one of the shingle's largest family.
+
+    The sets differ between shingles, so a family that missed the first set of a large group
+    meets several others of it, without meeting all.
+    """
+    pick = F.struct(F.xxhash64("set_key", F.pmod("shingle", F.lit(TRIES))), "set_key")
+    one = member.groupBy("shingle", "family").agg(F.count("*").alias("n"), F.min(pick)["set_key"].alias("a"))
+    largest = one.groupBy("shingle").agg(F.max(F.struct("n", "family", "a"))["a"].alias("b"))
+    return one.join(largest, "shingle").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def tree_pairs(groups: DataFrame, families: DataFrame, leaves: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different families that the signature tree cannot rule out."""
     leaves = (leaves.join(families, "set_key", "left")
@@ -287,10 +323,15 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     sketched = sketches(texts, width, percent)
     groups = candidate_groups(sketched)
     leaves = leaves_of(sketched, groups)
-    links = compared(first_pairs(groups, leaves, percent), leaves, texts, width, percent)
-    families = connected_components(links).select(F.col("id").alias("set_key"), F.col("component").alias("family"))
-    more = compared(tree_pairs(groups, families, leaves, percent), leaves, texts, width, percent)
-    final = connected_components(links.unionByName(more)).withColumnsRenamed({"id": "set_key", "component": "family"})
+
+    def families(links: DataFrame) -> DataFrame:
+        return connected_components(links).select(F.col("id").alias("set_key"), F.col("component").alias("family"))
+
+    links = compared(possible_pairs(first_pairs(groups), leaves, percent), leaves, texts, width, percent)
+    member = between_families(groups, families(links))
+    links = links.unionByName(compared(possible_pairs(next_pairs(member), leaves, percent), leaves, texts, width, percent))
+    more = compared(tree_pairs(member, families(links), leaves, percent), leaves, texts, width, percent)
+    final = families(links.unionByName(more))
     least = (sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("least"))
              .join(final, "set_key", "left").withColumn("family", F.coalesce("family", "set_key")))
     named = (least.join(least.groupBy("family").agg(F.min("least").alias("component_id")), "family")
