@@ -87,8 +87,8 @@ def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return start, end, np.searchsorted(at, start, "right") - 1
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, from one running sum over all bytes."""
+def span_sums(data: np.ndarray, seed: int = 0):
+    """A function from starts and ends of spans of bytes to their 64-bit hashes, random in the upper bits only."""
     global _powers
     if len(_powers[0]) <= len(data):
         base = 0x9E3779B97F4A7C15
@@ -98,4 +98,18 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int
     letters = mixed(np.arange(1, 257, dtype=np.uint64) + np.uint64(1000 * seed))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(letters[data] * _powers[0][:len(data)], out=total[1:])
-    return mixed((total[end] - total[start]) * _powers[1][start])
+    return lambda start, end: (total[end] - total[start]) * _powers[1][start]
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, from one running sum over all bytes."""
+    return mixed(span_sums(data, seed)(start, end))
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different key first occurs, and the number of each key among the different ones."""
+    found = pa.array(keys).dictionary_encode()
+    index = found.indices.to_numpy()
+    first = np.zeros(len(found.dictionary), np.int64)
+    first[index[::-1]] = np.arange(len(index))[::-1]
+    return first, index
