@@ -60,9 +60,14 @@ def as_number(v: Column, path: str) -> Column:
     return F.when(json_type(v, path).rlike(_NUMBER_TYPES), F.try_variant_get(v, path, "double"))
 
 
+def is_integer(c: Column) -> Column:
+    """Whether the text is an optional sign and digits, of any length."""
+    return c.rlike(r"^[+-]?[0-9]+\z")
+
+
 def integer_text(c: Column) -> Column:
     """Integer value of text made of an optional sign and digits, null if it is none or too large."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
+    return F.when(is_integer(c), c.try_cast("bigint"))
 
 
 def patient_ref_id(ref: Column) -> Column:

@@ -73,7 +73,7 @@ def reject_reason(text: Column, v: Column, obj: Column, requested_type: Column)
     id_ok = (J.json_type(v, "$.id") == F.lit("STRING")) & ~is_blank(J.as_text(v, "$.id"))
     ver_txt = J.as_text(v, "$.meta.versionId")
     upd_txt = J.as_text(v, "$.meta.lastUpdated")
-    bad_cast = ((ver_txt.isNotNull() & J.integer_text(ver_txt).isNull())
+    bad_cast = ((ver_txt.isNotNull() & ~J.is_integer(ver_txt))
                 | (upd_txt.isNotNull() & parse_instant(upd_txt).isNull()))
     return (F.when(~obj, F.lit("bad_json"))
             .when(~id_ok, F.lit("missing_id"))
@@ -100,7 +100,7 @@ def _typed(resources: DataFrame, rtype: str) -> DataFrame:
 
 
 def _common(v: Column) -> list[Column]:
-    return [version_of(v).try_cast("int").alias("version"), last_updated_of(v).alias("last_updated")]
+    return [version_of(v).alias("version"), last_updated_of(v).alias("last_updated")]
 
 
 def _patient_ref(v: Column) -> Column:

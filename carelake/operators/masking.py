@@ -188,8 +188,8 @@ def age_cap(df: DataFrame, as_of: str, birth_column: str = "date_of_birth") -> D
 
 
 def strict_policy(df: DataFrame, key: bytes, populations: DataFrame, as_of: str,
-                  threshold: int = 20000) -> DataFrame:
-    """Mask under the eighteen-identifier policy and drop everything not allowed.
+                  threshold: int = 20000, keep: tuple[str, ...] = STRICT_KEEP) -> DataFrame:
+    """Mask under the eighteen-identifier policy and drop everything but the columns in ``keep``.
 
     Names match case-insensitively. ZIPs become small-area-safe prefixes, birth dates
     become years (blank for ages 90 and over) and ``age_group`` is appended.
@@ -219,7 +219,7 @@ def strict_policy(df: DataFrame, key: bytes, populations: DataFrame, as_of: str,
         elif low == "date_of_birth":
             year = mask_column(c, f.dataType, Strategy.GENERALIZE, "date_of_birth", key)
             cols.append(F.when(group == F.lit("90+"), F.lit("")).otherwise(year).alias(f.name))
-        elif low in STRICT_KEEP:
+        elif low in keep:
             cols.append(c)
     return base.select(*cols, group.alias("age_group"))
 

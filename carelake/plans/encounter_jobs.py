@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelake.functions.tokens import token
 from carelake.operators.ehr import current_encounters
 from carelake.operators.merge import pick_one, upsert, write_version
 from carelake.plans import defaults as D
 from carelake.plans.claims_jobs import claims_table
-from carelake.session import lake_root
+from carelake.session import lake_root, resolve_key
 from carelake.sources.tables import read_table
 
 
@@ -93,3 +94,39 @@ def patient_event_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.select("patient_id", F.row_number().over(w).cast("int").alias("seq"), "event_date", "source",
                      "event_id",
                      F.datediff(F.col("event_date"), F.lag("event_date").over(w)).cast("int").alias("gap_days"))
+
+
+def encounter_claim_reconciliation(spark: SparkSession, source_dir: str, key=None) -> DataFrame:
+    """Encounters without a claim, and claims without an encounter, per masked patient and month."""
+    k = resolve_key(spark, key)
+
+    def monthly(df: DataFrame, date: str, name: str, other: str) -> DataFrame:
+        return df.select(token(F.col("patient_id"), k).alias("patient_token"), F.trunc(date, "month").alias("month"),
+                         F.lit(1).alias(name), F.lit(0).alias(other))
+
+    both = monthly(current_encounters(_encounters(spark, source_dir)), "admit_date", "encounters", "claims").unionByName(
+        monthly(claims_table(spark, source_dir), "service_date", "claims", "encounters"))
+    counts = both.groupBy("patient_token", "month").agg(F.sum("encounters").alias("encounters_without_claim"),
+                                                        F.sum("claims").alias("claims_without_encounter"))
+    known = (F.col("patient_token") != "") & F.col("month").isNotNull()
+    return counts.where(~known | (F.col("encounters_without_claim") == 0) | (F.col("claims_without_encounter") == 0))
+
+
+def patient_year_utilisation(spark: SparkSession, source_dir: str, key=None) -> DataFrame:
+    """Encounters, inpatient days, claims and their cost per masked patient and year."""
+    k = resolve_key(spark, key)
+    money = "decimal(18,2)"
+
+    def yearly(df: DataFrame, date: str, **measures) -> DataFrame:
+        own = {"encounters": F.lit(0), "emergency_visits": F.lit(0), "inpatient_days": F.lit(0), "claims": F.lit(0),
+               "denied_claims": F.lit(0), "billed": F.lit(0).cast(money), "paid": F.lit(0).cast(money)} | measures
+        return df.select(token(F.col("patient_id"), k).alias("patient_token"), F.year(date).alias("year"), *(c.alias(n) for n, c in own.items()))
+
+    kind, stay = F.col("encounter_class"), F.datediff("discharge_day", "admit_date")
+    encounters = yearly(current_encounters(_encounters(spark, source_dir)), "admit_date", encounters=F.lit(1),
+                        emergency_visits=(kind == "emergency").cast("int"), inpatient_days=F.when((kind == "inpatient") & (stay >= 0), stay))
+    claims = yearly(claims_table(spark, source_dir), "service_date", claims=F.lit(1),
+                    denied_claims=(F.col("status") == "denied").cast("int"), billed=F.col("billed"), paid=F.col("paid"))
+    both = encounters.unionByName(claims).where("patient_token <> '' and year is not null")
+    return both.groupBy("patient_token", "year").agg(
+        *(F.coalesce(F.sum(n), F.lit(0)).cast("decimal(28,2)" if n in ("billed", "paid") else "bigint").alias(n) for n in both.columns[2:]))

@@ -157,10 +157,13 @@ def dead_letter_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.withColumn("position", F.col("position").cast("int"))
 
 
+def staged(spark: SparkSession, source_dir: str, rtype: str) -> DataFrame:
+    """Flattened resources of one type from all successful pages, with versions as 64-bit integers."""
+    return FH.STAGERS[rtype](FH.page_resources(_pages(spark, source_dir), ok_only=True))
+
+
 def _stage(spark: SparkSession, source_dir: str, rtype: str) -> DataFrame:
-    res = FH.page_resources(_pages(spark, source_dir), ok_only=True)
-    out = FH.STAGERS[rtype](res)
-    return out.withColumn("position", F.col("position").cast("int"))
+    return staged(spark, source_dir, rtype).withColumn("version", F.col("version").try_cast("int"))
 
 
 def stage_patient(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,7 +219,8 @@ def run_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
                       (z("raw_records") == z("staged") + z("rejected")).alias("balanced"))
 
 
-def _json_kind(type_name):
+def json_kind(type_name):
+    """JSON type name of a Variant schema."""
     return (F.when(type_name == F.lit("STRING"), F.lit("string"))
             .when(type_name == F.lit("BOOLEAN"), F.lit("boolean"))
             .when(type_name == F.lit("VOID"), F.lit("null"))
@@ -243,7 +247,7 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     fields = r.select("resource_type", F.explode(
         F.try_variant_get(F.col("_v"), "$", "map<string,variant>")).alias("field_name", "_val"))
     fields = fields.select("resource_type", "field_name",
-                           _json_kind(F.schema_of_variant(F.col("_val"))).alias("kind"))
+                           json_kind(F.schema_of_variant(F.col("_val"))).alias("kind"))
     per_field = fields.groupBy("resource_type", "field_name", "kind").agg(F.count(F.lit(1)).alias("n"))
     per_field = per_field.join(exp_b, ["resource_type", "field_name"], "left")
     added = per_field.where(F.col("json_type").isNull()).groupBy("resource_type", "field_name") \
@@ -329,7 +333,7 @@ def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, source_dir: str, rtype: str) -> DataFrame:
-    return FH.current_staged(_stage(spark, source_dir, rtype), FH.STAGED_ID[rtype])
+    return FH.current_staged(staged(spark, source_dir, rtype), FH.STAGED_ID[rtype])
 
 
 def condition_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -256,7 +255,7 @@ def quasi_identifier_groups(spark: SparkSession, source_dir: str, k: int = D.K_A
     return out.withColumn("small", F.col("patients") < F.lit(k))
 
 
-def _strict_check_policy() -> dict:
+def strict_check_policy() -> dict:
     pol = {c: MO.Strategy.TOKEN for c in MO.STRICT_TOKEN}
     pol.update({c: MO.Strategy.REDACT for c in MO.STRICT_REDACT})
     pol.update({"zip_code": MO.Strategy.GENERALIZE, "date_of_birth": MO.Strategy.GENERALIZE})
@@ -267,28 +266,25 @@ class PublicationBlocked(RuntimeError):
     """Raised when masked rows fail the leak check; nothing was written."""
 
 
-def publish_checked(masked: DataFrame, path: str, policy: dict, patterns: bool = True) -> DataFrame:
+def publish_checked(masked: DataFrame, path: str, policy: dict, patterns: bool = True, rules: dict | None = None) -> DataFrame:
     """Write ``masked`` as a new version at ``path`` only if the leak check finds nothing.
 
-    The rows are persisted so the check and the write share one computation.
+    Masking is a cheap projection, so the write computes it again rather than caching the whole
+    table. ``rules`` names the generalisation of columns whose name does not tell it.
     """
     spark = masked.sparkSession
-    masked = masked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if patterns:
-            report = leak_report(masked, policy, case_insensitive=True)
-        else:
-            cols = [f.name for f in masked.schema.fields if f.name in policy]
-            report = masked.agg(*[F.count_if(shape_violation(F.col(c), c, policy[c])).alias(c) for c in cols]) \
-                .select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                                     F.col(c).alias("violations")) for c in cols])).alias("r")) \
-                .select("r.*")
-        bad = total_violations(report)
-        if bad:
-            raise PublicationBlocked(f"{bad} masked values break their shape or show identifiers")
-        written = write_version(masked, path)
-    finally:
-        masked.unpersist()
+    if patterns:
+        report = leak_report(masked, policy, case_insensitive=True)
+    else:
+        cols = [f.name for f in masked.schema.fields if f.name in policy]
+        report = masked.agg(*[F.count_if(shape_violation(F.col(c), (rules or {}).get(c, c), policy[c])).alias(c) for c in cols]) \
+            .select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                 F.col(c).alias("violations")) for c in cols])).alias("r")) \
+            .select("r.*")
+    bad = total_violations(report)
+    if bad:
+        raise PublicationBlocked(f"{bad} masked values break their shape or show identifiers")
+    written = write_version(masked, path)
     return spark.read.schema(masked.schema).parquet(written)
 
 
@@ -297,7 +293,7 @@ def clean_zone_publish(spark: SparkSession, source_dir: str, key=None, as_of: st
     """Strict-policy patients, leak-checked, then written to the clean zone."""
     masked = strict_policy(spark, source_dir, key, as_of)
     path = clean_path or f"{lake_root(spark, source_dir)}/clean/patients"
-    return publish_checked(masked, path, _strict_check_policy())
+    return publish_checked(masked, path, strict_check_policy())
 
 
 def clean_encounters_publish(spark: SparkSession, source_dir: str, key=None,

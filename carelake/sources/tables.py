@@ -52,6 +52,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("required", B)),
 }
 
+#: Files of the observation topic in the order in which they land.
+TOPIC_FILES = ("obs_stream", "obs_landing_2", "obs_landing_3")
+SCHEMAS |= {name: SCHEMAS["obs_stream"] for name in TOPIC_FILES}
+
 
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
@@ -75,10 +79,13 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a source table, one file or a folder to which files are added, as a file stream."""
+    """Read a source table, one file or a folder to which files are added, as a file stream.
+
+    ``name`` may be a comma-separated list of tables of the same shape.
+    """
     require_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name.split(",")[0]])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # As a pattern, the path may name a single file as well as a folder of files.
-    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parque[t]")
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{name}}}.parque[t]")

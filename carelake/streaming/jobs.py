@@ -1,7 +1,6 @@
 """Observation stream jobs.
 
-Each job reads the observation topic as a file stream (Kafka where its connector is
-installed), runs with ``trigger(availableNow=True)`` and a checkpoint under the lake
+Each job reads the observation topic as a file stream, runs with ``trigger(availableNow=True)`` and a checkpoint under the lake
 root, and returns the table it maintains. Stateless jobs use the exactly-once file
 sink. Stateful jobs use ``foreachBatch``: every micro-batch writes into a folder
 named by its batch id with overwrite, so a replayed batch replaces its own output,
@@ -11,13 +10,15 @@ without loss or duplicates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.tokens import token
 from carelake.operators.merge import is_committed, merge_into, pick_one, read_current, write_version
 from carelake.session import lake_root, resolve_key
-from carelake.sources.tables import stream_table
+from carelake.sources.tables import TOPIC_FILES, read_table, stream_table
 from carelake.streaming.observations import (OBS_COLUMNS, alert_level, compared_value,
                                              current_ranking, parse_observations)
 
@@ -115,6 +116,35 @@ def stream_mask(spark: SparkSession, source_dir: str, key=None) -> DataFrame:
     return _read_batches(spark, f"{base}/clean", MASKED_SCHEMA)
 
 
+def stream_mask_restart(spark: SparkSession, source_dir: str, key=None) -> DataFrame:
+    """Mask the topic in one run per landed file, each resuming from the checkpoint of the last.
+
+    ``run_no`` is the run that first saw a message's file. The job fails when the rows differ
+    from those of one batch run over all files.
+    """
+    k = resolve_key(spark, key)
+    base, ckpt = _paths(spark, source_dir, "mask_restart")
+    table = f"{base}/clean"
+    for run in range(1, len(TOPIC_FILES) + 1):
+        def batch(df: DataFrame, batch_id: int, run: int = run) -> None:
+            rows = masked_observations(parse_observations(df, "bigint"), k).withColumn("run_no", F.lit(run))
+            _write_batch(rows, _batch_path(table, batch_id))
+
+        _each_batch(stream_table(spark, source_dir, ",".join(TOPIC_FILES[:run]), max_files_per_trigger=1), batch, ckpt)
+    masked = _read_batches(spark, table, MASKED_SCHEMA.replace("version int", "version bigint") + ", run_no int")
+    masked = masked.select("run_no", *masked.columns[:-1])
+
+    def digest(df: DataFrame) -> tuple:
+        key_ = F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in masked.columns)).cast("decimal(38,0)")
+        return tuple(df.agg(F.count("*"), F.sum(key_)).first())
+
+    whole = [masked_observations(parse_observations(read_table(spark, source_dir, name), "bigint"), k).withColumn("run_no", F.lit(n))
+             for n, name in enumerate(TOPIC_FILES, 1)]
+    if digest(masked) != digest(reduce(DataFrame.unionByName, whole)):
+        raise RuntimeError("the masked stream differs from a batch run over the same files")
+    return masked
+
+
 def _current_table(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     valid = parse_observations(batch).where(F.col("valid")).select(*OBS_COLUMNS, "event_seq")
     return merge_into(spark, root, valid, ["observation_id"], current_ranking(), "max")
