@@ -25,8 +25,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into sequences of 2048."""
-    return packing.packed(table(spark, source_dir, "documents"))
+    """Where the tokens of all documents lie in sequences of 2048, with checksums instead of the ids."""
+    return packing.packed(table(spark, source_dir, "documents")).drop("ids")
 
 
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from carelake.llm.byte_bpe import word_ends
 from carelake.llm.common import bounded_batches, stored, tokenizer_file
 
-LEAF_PIECES = 1 << 16
+#: A leaf is packed when it has so many pieces or token ids.
+LEAF_PIECES, LEAF_IDS = 1 << 16, 1 << 24
+BATCH_PIECES = 1000
 GROUP_BINS = 50_000
 SLACK = 128
 
@@ -53,21 +55,21 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
 
 def packed_leaves(documents: DataFrame, path: str, capacity: int, separator: int) -> DataFrame:
     """Pieces of all documents, packed within each task. ``bin`` is unique in the table."""
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "bin", "offset", "fill"]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "bin", "offset", "fill"]
 
-    def leaf(rows: list[pa.RecordBatch], number: int) -> pa.RecordBatch:
+    def leaf(rows: list[pa.RecordBatch], number: int) -> list[pa.RecordBatch]:
         table = pa.Table.from_batches(rows).combine_chunks()
         bins, offsets, fill = best_fit(table.column("length").to_numpy(), capacity)
         unique = (((TaskContext.get().partitionId() << 20) + number) << 20) + bins
         for name, values in (("bin", unique), ("offset", offsets), ("fill", fill[bins])):
             table = table.append_column(name, pa.array(values))
-        return table.to_batches()[0]
+        return table.to_batches(BATCH_PIECES)
 
     def pack(batches):
-        vocabulary, held, number = word_ends(path), [], 0
+        vocabulary, held, pieces, size, number = word_ends(path), [], 0, 0, 0
         for batch in batches:
             ids, at = vocabulary.encode(batch.column(1))
-            doc, piece, start, length, crc = [], [], [], [], []
+            doc, piece, start, length, crc, parts = [], [], [], [], [], []
             for row, (a, b) in enumerate(zip(at.tolist(), at[1:].tolist())):
                 own = np.append(ids[a:b], separator).astype("<u4")
                 for k in range(0, len(own), capacity):
@@ -77,17 +79,20 @@ def packed_leaves(documents: DataFrame, path: str, capacity: int, separator: int
                     start.append(k)
                     length.append(len(part))
                     crc.append(zlib.crc32(part.tobytes()))
+                    parts.append(part)
             if doc:
+                tokens = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(length)], pa.int32()), pa.array(np.concatenate(parts).view(np.int32)))
                 held.append(pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))], names[:5]))
-            if sum(map(len, held)) >= LEAF_PIECES:
-                yield from (leaf(held, number).slice(k, 10_000) for k in range(0, sum(map(len, held)), 10_000))
-                held, number = [], number + 1
+                    [batch.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc)), tokens], names[:6]))
+                pieces, size = pieces + len(doc), size + sum(length)
+            if pieces >= LEAF_PIECES or size >= LEAF_IDS:
+                yield from leaf(held, number)
+                held, pieces, size, number = [], 0, 0, number + 1
         if held:
-            yield leaf(held, number)
+            yield from leaf(held, number)
 
     return stored(documents.select("doc_id", "text").mapInArrow(
-        pack, "doc_id long, piece int, start long, length long, ids_crc32 long, bin long, offset long, fill long"))
+        pack, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, bin long, offset long, fill long"))
 
 
 def packed(documents: DataFrame, capacity: int = 2048, separator: int = 0, vocabulary_file: str | None = None) -> DataFrame:
@@ -95,8 +100,8 @@ def packed(documents: DataFrame, capacity: int = 2048, separator: int = 0, vocab
 
     A document is its token ids and then ``separator``; only documents longer than
     ``capacity`` are cut. Returns ``doc_id``, ``piece``, ``start`` (ids of the document before
-    it), ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``. A null or empty text is
-    the separator alone. Repeated rows are packed as often as they occur; other columns than
+    it), ``length``, ``ids_crc32``, ``ids``, ``sequence_id`` and ``offset``. The ``ids`` of a
+    sequence's pieces, by ``offset``, are the sequence. A null or empty text is the separator alone. Repeated rows are packed as often as they occur; other columns than
     ``doc_id`` and ``text`` are ignored.
     """
     bounded_batches(documents.sparkSession)
@@ -126,4 +131,4 @@ def packed(documents: DataFrame, capacity: int = 2048, separator: int = 0, vocab
     if places is not None:
         pieces = pieces.join(places, "bin", "left")
         pieces = pieces.withColumns({"bin": F.coalesce("root", "bin"), "offset": F.col("offset") + F.coalesce("shift", F.lit(0))})
-    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", F.col("bin").alias("sequence_id"), "offset")
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "ids", F.col("bin").alias("sequence_id"), "offset")

@@ -20,6 +20,7 @@ def check(docs, spare):
     for r in rows.itertuples():
         part = ids[r.doc_id][r.piece * 2048:(r.piece + 1) * 2048]
         assert (r.start, r.length, r.ids_crc32) == (r.piece * 2048, len(part), zlib.crc32(part.tobytes()))
+        assert list(r.ids) == part.tolist()
     for _, s in rows.sort_values("offset").groupby("sequence_id"):
         assert s.offset.tolist() == [0, *s.length.cumsum()[:-1]] and s.length.sum() <= 2048
     least = -(-int(rows.length.sum()) // 2048)
@@ -35,6 +36,11 @@ def test_many_small_leaves_and_groups(spark, data_dir, monkeypatch):
     check(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").repartition(20), 0.05)
 
 
+def test_leaves_end_at_many_ids(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(packing, "LEAF_IDS", 1 << 14)
+    check(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"), 0.05)
+
+
 def test_odd_rows(spark):
     texts = [None, "", "   ", "word " * 5000, "a", "a", "!"]
     check(spark.createDataFrame([(i, t, 3) for i, t in enumerate(texts)], "doc_id long, text string, bin int"), 0)
