@@ -58,7 +58,7 @@ def random_strings(text: Column, base: Column) -> Column:
     """Candidate strings that reach the entropy bar, are not allowed, and overlap no span of ``base``."""
     def kept(s: Column) -> Column:
         string = F.substring(text, s["start"] + 1, s["end"] - s["start"])
-        bar = F.when(string.rlike("^[0-9a-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
+        bar = F.when(string.rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
         free = ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
         return free & ~string.rlike(ALLOWED) & F.when(free, highest_entropy(string) >= bar).otherwise(False)
 
