@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from carelake.llm.common import LOWER, bounded_batches, chunks, mixed, span_hashes, words
 
+GNU = "is free software: you can redistribute it and/or modify it under the terms of the GNU"
+PUBLISHED, LATER = "as published by the Free Software Foundation, either", "of the License, or (at your option) any later version"
 #: Notices by which works name their licence.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -26,6 +28,37 @@ NOTICES = {
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    # The part of the standard file headers that names the licence.
+    "GPL-1.0-header": f"This program {GNU} General Public License {PUBLISHED} version 1, or (at your option) any later version",
+    "GPL-2.0-header": f"This program {GNU} General Public License {PUBLISHED} version 2 {LATER}",
+    "GPL-2.0-only-header": f"This program {GNU} General Public License version 2 as published by the Free Software Foundation",
+    "GPL-3.0-header": f"This program {GNU} General Public License {PUBLISHED} version 3 {LATER}",
+    "LGPL-2.0-header": f"This library {GNU} Library General Public License {PUBLISHED} version 2 {LATER}",
+    "LGPL-2.1-header": f"This library {GNU} Lesser General Public License {PUBLISHED} version 2.1 {LATER}",
+    "LGPL-3.0-header": f"This library {GNU} Lesser General Public License {PUBLISHED} version 3 {LATER}",
+    "AGPL-3.0-header": f"This program {GNU} Affero General Public License {PUBLISHED} version 3 {LATER}",
+    "EPL-2.0-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    # Short licences; the first of those that begin alike is the longest.
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "0BSD": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "CC0-1.0-waiver": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    # Long licences begin with their title.
+    "Apache-2.0-text": "Apache License Version 2.0, January 2004",
+    "GPL-2.0-text": "GNU General Public License Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation",
+    "LGPL-2.0-text": "GNU Library General Public License Version 2, June 1991 Copyright (C) 1991 Free Software Foundation",
+    "GPL-3.0-text": "GNU General Public License Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation",
+    "LGPL-2.1-text": "GNU Lesser General Public License Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation",
+    "LGPL-3.0-text": "GNU Lesser General Public License Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation",
+    "AGPL-3.0-text": "GNU Affero General Public License Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation",
+    "MPL-2.0-text": "Mozilla Public License Version 2.0 1. Definitions",
+} | {
+    f"CC-{code}-{version}-sentence": f"This work is licensed under a Creative Commons {name} {version} {kind} License"
+    for version, kind in (("4.0", "International"), ("3.0", "Unported"))
+    for code, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+                       ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
 }
 THRESHOLD = 0.85
 PLAIN = LOWER.copy()

@@ -38,6 +38,29 @@ def test_notices(spark):
     assert {r[0] for r in found} == {3, 4, 5, 7, 8}
 
 
+def test_standard_headers_and_texts(spark):
+    notices = {
+        "GPL-3.0-header": """# This program is free software: you can redistribute it and/or modify
+            # it under the terms of the GNU General Public License as published by
+            # the Free Software Foundation, either version 3 of the License, or
+            # (at your option) any later version.
+            #
+            # This program is distributed in the hope that it will be useful,
+            # but WITHOUT ANY WARRANTY; without even the implied warranty of
+            # MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+        "LGPL-2.1-header": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General
+            Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.""",
+        "CC-BY-4.0-sentence": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-NC-SA-3.0-sentence": "This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.",
+        "ISC": """Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted,
+            provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS".""",
+        "GPL-3.0-text": """GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+            Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.""",
+    }
+    docs = spark.createDataFrame([(i, f"Some words before. {t} And some after.") for i, t in enumerate(notices.values())], "doc_id long, text string")
+    assert {(r.doc_id, r.license) for r in license_notices(docs).collect()} == set(enumerate(notices))
+
+
 def test_given_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     naming = {r.doc_id for r in docs.where(r"text rlike '(?i)licensed under|mit license'").collect()}
