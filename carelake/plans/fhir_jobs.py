@@ -19,7 +19,7 @@ from carelake.operators import fhir as FH
 from carelake.operators.merge import pick_one, write_version
 from carelake.plans import defaults as D
 from carelake.session import checkpoint, lake_root
-from carelake.sources.fhir_api import register as register_fhir_search
+from carelake.sources.fhir_api import DEFAULT_TYPES
 from carelake.sources.tables import read_table
 
 ENVELOPE_SCHEMA = T.StructType([
@@ -274,6 +274,23 @@ def _origin(url):
     return F.lower(F.regexp_extract(url, r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)", 1))
 
 
+def _walked(start: DataFrame, jump: DataFrame, pages: int) -> DataFrame:
+    """(chain, node, t): every node reached from each chain's first node, and after how many hops.
+
+    ``jump`` has the next ``hop`` of each ``node``. It doubles in each of log2(pages) rounds,
+    and so does the part of the chains that is known.
+    """
+    visited = start.select("chain", "node", F.lit(0).cast("bigint").alias("t"))
+    for k in range(max(1, int(pages).bit_length()) + 1):
+        moved = (visited.join(jump, "node").where(F.col("hop").isNotNull())
+                 .select("chain", F.col("hop").alias("node"), (F.col("t") + F.lit(1 << k)).alias("t")))
+        visited = visited.unionByName(moved).groupBy("chain", "node").agg(F.min("t").alias("t"))
+        nxt = jump.alias("a").join(jump.alias("b"), F.col("a.hop") == F.col("b.node"), "left") \
+            .select(F.col("a.node").alias("node"), F.col("b.hop").alias("hop"))
+        visited, jump = checkpoint(visited), checkpoint(nxt)
+    return visited
+
+
 def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow next links through each extract and report how far the chain reaches.
 
@@ -308,17 +325,9 @@ def page_chain_walk(spark: SparkSession, source_dir: str) -> DataFrame:
                      .alias("succ")))
     edges = checkpoint(edges)
     max_pages = nodes.groupBy("extract_id").count().agg(F.max("count")).first()[0] or 0
-    steps = max(1, int(max_pages).bit_length())
     jump = edges.select(F.col("page_id").alias("node"), F.col("succ").alias("hop"))
-    visited = start.select("extract_id", F.col("start_page").alias("node"), F.lit(0).cast("bigint").alias("t"))
-    for k in range(steps + 1):
-        step = 1 << k
-        moved = (visited.join(jump, "node").where(F.col("hop").isNotNull())
-                 .select("extract_id", F.col("hop").alias("node"), (F.col("t") + F.lit(step)).alias("t")))
-        visited = visited.unionByName(moved).groupBy("extract_id", "node").agg(F.min("t").alias("t"))
-        nxt = jump.alias("a").join(jump.alias("b"), F.col("a.hop") == F.col("b.node"), "left") \
-            .select(F.col("a.node").alias("node"), F.col("b.hop").alias("hop"))
-        visited, jump = checkpoint(visited), checkpoint(nxt)
+    visited = _walked(start.select(F.col("extract_id").alias("chain"), F.col("start_page").alias("node")), jump, max_pages) \
+        .withColumnRenamed("chain", "extract_id")
     walked = visited.join(edges.select(F.col("page_id").alias("node"), "n_res", "stop"), "node")
     summary = walked.groupBy("extract_id").agg(
         F.count(F.lit(1)).alias("pages_walked"), F.sum("n_res").alias("resources"),
@@ -372,19 +381,24 @@ SAVED_SINCE = "2024-01-01T00:00:00Z"
 
 def fhir_search_scan(spark: SparkSession, source_dir: str, base_url: str = SAVED_BASE_URL,
                      since: str | None = SAVED_SINCE, run_time: str = D.RUN_TIME) -> DataFrame:
-    """Scan the search API for the five types and wrap resources in raw envelopes.
+    """Replay a search for the five types from the saved pages and wrap resources in raw envelopes.
 
-    Here the API is replayed from the saved pages of ``source_dir``; on a live server use
-    ``transport=http`` with a token. Pages are fetched on executors, one partition per type.
-    Saved chains may break off, so this replay keeps what comes before; a scan of a live
-    server fails instead.
+    Of each URL the latest successful page counts. Next links are followed from the first
+    request of each type while they stay on its server; what comes before a broken link is
+    kept, but a page that was never saved is an error. A live server is read with
+    ``format("fhir_search")`` instead, one partition per type and time slice.
     """
-    register_fhir_search(spark)
-    reader = (spark.read.format("fhir_search").option("base_url", base_url)
-              .option("transport", f"saved:{source_dir.rstrip('/')}/fhir_pages.parquet")
-              .option("broken_chain", "stop"))
-    if since:
-        reader = reader.option("last_updated_since", since)
-    scanned = reader.load().withColumnRenamed("resource_type", "requested_type")
-    env = FH.envelope(scanned, D.iso_seconds(run_time), keep=("page_url", "position"))
-    return env
+    bounds = f"_count=200&_lastUpdated=gt{since}" if since else "_count=200"
+    start = spark.createDataFrame([(t, f"{base_url.rstrip('/')}/{t}?{bounds}") for t in DEFAULT_TYPES.split(",")], "chain string, node string")
+    pages = _pages(spark, source_dir).where(F.col("http_status") == F.lit(200))
+    latest = checkpoint(pick_one(pages.select("request_url", "fetched_at", "page_id", FH.next_url(F.col("link")).alias("next_url")),
+                                 ["request_url"], [F.col("fetched_at"), -F.col("page_id")]))
+    home = _origin(F.lit(base_url))
+    jump = latest.select(F.col("request_url").alias("node"), F.when(_origin(F.col("next_url")) == home, F.col("next_url")).alias("hop"))
+    reached = _walked(start, jump, latest.count()).select(F.col("chain").alias("requested_type"), F.col("node").alias("request_url"))
+    missing = reached.join(latest, "request_url", "left_anti").first()
+    if missing:
+        raise FileNotFoundError(f"no saved page for {missing.request_url}")
+    found = reached.join(latest.select("request_url", "page_id"), "request_url")
+    resources = FH.page_resources(pages.drop("requested_type").join(found, ["request_url", "page_id"]), extra=("request_url",))
+    return FH.envelope(resources.withColumnRenamed("request_url", "page_url"), D.iso_seconds(run_time), keep=("page_url", "position"))

@@ -16,7 +16,6 @@ Options:
   slices              number of equal time slices between the bounds (default 1)
   token               bearer token sent only to the server's own origin
   timeout             seconds per request (default 30)
-  transport           "http" (default) or "saved:<path of a saved-pages Parquet file>"
 """
 
 from __future__ import annotations
@@ -58,29 +57,6 @@ class HttpTransport:
             return json.loads(resp.read().decode("utf-8"))
 
 
-class SavedPagesTransport:
-    """Serves responses from a saved-pages table: the latest successful page per URL."""
-
-    def __init__(self, path: str):
-        import pyarrow.parquet as pq
-        table = pq.read_table(path, columns=["request_url", "fetched_at", "http_status", "entry", "link"])
-        self.pages: dict[str, tuple] = {}
-        for row in table.to_pylist():
-            if row["http_status"] != 200:
-                continue
-            prev = self.pages.get(row["request_url"])
-            if prev is None or row["fetched_at"] > prev[0]:
-                self.pages[row["request_url"]] = (row["fetched_at"], row)
-
-    def get(self, url: str) -> dict:
-        hit = self.pages.get(url)
-        if hit is None:
-            raise FileNotFoundError(f"no saved page for {url}")
-        row = hit[1]
-        return {"entry": [{"resource": e["resource"]} for e in (row["entry"] or []) if e is not None],
-                "link": row["link"] or [], "_raw": True}
-
-
 class SlicePartition(InputPartition):
     def __init__(self, resource_type: str, lower: str | None, upper: str | None):
         super().__init__((resource_type, lower, upper))
@@ -110,15 +86,11 @@ class FhirSearchReader(DataSourceReader):
         return [SlicePartition(t, lo, hi) for t in types for lo, hi in slices]
 
     def _transport(self):
-        spec = self.options.get("transport", "http")
-        if spec.startswith("saved:"):
-            return SavedPagesTransport(spec[len("saved:"):])
         return HttpTransport(self.options.get("token"), float(self.options.get("timeout", "30")))
 
     def _broken(self, why: str) -> None:
-        """A chain of pages that does not end properly fails the scan, unless told to stop there."""
-        if self.options.get("broken_chain", "fail") != "stop":
-            raise ValueError(f"the search result is incomplete: its next page is {why}")
+        """A chain of pages that does not end properly fails the scan."""
+        raise ValueError(f"the search result is incomplete: its next page is {why}")
 
     def read(self, partition: SlicePartition):
         transport = self._transport()
