@@ -17,6 +17,8 @@ MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 SHIFTS = (np.uint64(30), np.uint64(27), np.uint64(31))
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: All ASCII characters but letters and digits.
+NOT_ALNUM = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -73,9 +75,9 @@ def chunks(column: pa.Array, rows: int = 256, size: int = 1 << 20) -> Iterator[t
         row = end
 
 
-def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and text number of every word: a run of bytes other than ASCII white space."""
-    inside = ~IS_SPACE[data]
+def words(data: np.ndarray, at: np.ndarray, gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text number of every word: a run of bytes other than ``gaps``, by default ASCII white space."""
+    inside = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[at] = True
     before = np.zeros(len(data), bool)
@@ -87,20 +89,24 @@ def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return start, end, np.searchsorted(at, start, "right") - 1
 
 
-def span_sums(data: np.ndarray, seed: int = 0):
-    """A function from starts and ends of spans of bytes to their 64-bit hashes, random in the upper bits only."""
+def prefix_polynomials(values: np.ndarray):
+    """A function from starts and ends of runs of ``values`` to their polynomial hashes, from one running sum."""
     global _powers
-    if len(_powers[0]) <= len(data):
+    if len(_powers[0]) <= len(values):
         base = 0x9E3779B97F4A7C15
-        n = max(1 << 20, len(data) + 1)
+        n = max(1 << 20, len(values) + 1)
         _powers = tuple(np.cumprod(np.r_[np.uint64(1), np.full(n, b, np.uint64)], dtype=np.uint64)
                         for b in (base, pow(base, -1, 1 << 64)))
-    letters = mixed(np.arange(1, 257, dtype=np.uint64) + np.uint64(1000 * seed))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(letters[data] * _powers[0][:len(data)], out=total[1:])
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers[0][:len(values)], out=total[1:])
     return lambda start, end: (total[end] - total[start]) * _powers[1][start]
 
 
+def span_sums(data: np.ndarray, seed: int = 0):
+    """A function from starts and ends of spans of bytes to their 64-bit hashes, random in the upper bits only."""
+    return prefix_polynomials(mixed(np.arange(1, 257, dtype=np.uint64) + np.uint64(1000 * seed))[data])
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each span of bytes, from one running sum over all bytes."""
     return mixed(span_sums(data, seed)(start, end))
