@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.llm import byte_bpe, chat, jaccard_join, licenses, packing, perplexity, secrets, token_files, top_k, toxicity
+from carelake.llm import (byte_bpe, chat, collocations, decontamination, jaccard_join, licenses, packing, perplexity, resampling, secrets, token_files,
+                          top_k, toxicity)
 from carelake.session import shared_dir
 
 
@@ -64,3 +66,20 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all vectors."""
     vectors = table(spark, source_dir, "embeddings")
     return top_k.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most, counted over all documents."""
+    return collocations.collocations(table(spark, source_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats passages of benchmark items, with a digest of the items."""
+    found = decontamination.contamination(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents, preferring those that resemble the benchmark."""
+    return resampling.resample(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
