@@ -1,6 +1,6 @@
 """Find passages of test items in training texts with an FM-index per shard of texts.
 
-Each task indexes its texts, about a million words at a time, and the indexes are kept as a
+Each task indexes its texts, a few hundred thousand words at a time, and the indexes are kept as a
 table. Test items are cut into windows of a few words; blocks of them are searched in every
 shard, all windows of a block at once. The words that windows cover merge into spans to remove.
 """
@@ -15,18 +15,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.common import BATCH_BYTES, LOWER, NOT_ALNUM, bounded_batches, chunks, span_hashes, stored, words
+from carelake.llm.common import LOWER, NOT_ALNUM, bounded_batches, chunks, span_hashes, stored, words
 from carelake.llm.fm_index import FmIndex
 
 #: A shard ends with the text that takes it over so many words.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
 #: Characters of test items in a block, which bounds what is sent to every shard at once.
 BLOCK_CHARS = 1 << 22
 
 
 def word_hashes(column: pa.Array):
     """Yield the hashes of the words of a run of texts, and how many each text has."""
-    for _, data, at in chunks(column, rows=1 << 16, size=BATCH_BYTES):
+    for _, data, at in chunks(column, rows=1 << 16):
         data = LOWER[data]
         start, end, text = words(data, at, NOT_ALNUM)
         yield span_hashes(data, start, end), np.bincount(text, minlength=len(at) - 1)
