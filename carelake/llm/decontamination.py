@@ -1,6 +1,6 @@
 """Find passages of test items in training texts with an FM-index per shard of texts.
 
-Each task indexes its texts, a few hundred thousand words at a time, and the indexes are kept as a
+Each task indexes its texts, some ten thousand words at a time, and the indexes are kept as a
 table. Test items are cut into windows of a few words; blocks of them are searched in every
 shard, all windows of a block at once. The words that windows cover merge into spans to remove.
 """
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from carelake.llm.common import LOWER, NOT_ALNUM, bounded_batches, chunks, span_hashes, stored, words
 from carelake.llm.fm_index import FmIndex
 
-#: A shard ends with the text that takes it over so many words.
-SHARD_WORDS = 1 << 18
+#: A shard ends with the text that takes it over so many words. Its index then has about 400 kB, which
+#: the Java heap still holds like any small object.
+SHARD_WORDS = 1 << 16
 #: Characters of test items in a block, which bounds what is sent to every shard at once.
 BLOCK_CHARS = 1 << 22
 
