@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from carelake.llm.common import BATCH_BYTES, LOWER, bounded_batches, chunks, mixed, numbered, prefix_polynomials, span_hashes, stored, text_bytes, words
+from carelake.llm.common import LOWER, bounded_batches, chunks, mixed, numbered, prefix_polynomials, span_hashes, stored, text_bytes, words
 
 LONGEST = 4
 BREAKS = np.zeros(256, bool)
@@ -54,7 +54,7 @@ def runs(column: pa.Array, languages: np.ndarray, filters: dict[int, Filter], bi
     ``languages`` has a number per text, so that equal runs of two languages differ. ``filters``
     holds the frequent runs of the sizes that are known already, fingerprints have ``bits`` bits.
     """
-    for row, data, at in chunks(column, rows=1 << 16, size=BATCH_BYTES):
+    for row, data, at in chunks(column, rows=1 << 16):
         data = LOWER[data]
         start, end, text = words(data, at, GAPS)
         piece = np.cumsum(BREAKS[data])[start] + text
@@ -90,14 +90,17 @@ def counted(texts: DataFrame, sizes: tuple[int, ...], filters: dict[int, Filter]
 
     def count(batches):
         for batch in batches:
-            languages = language_numbers(batch.column(1))
+            languages, found = language_numbers(batch.column(1)), {size: [] for size in sizes}
             for size, text, _, prints, _ in runs(batch.column(0), languages, shared.value, bits, max(sizes)):
                 if size in sizes:
-                    first, index = numbered(mixed(prints) + languages[text] if size == 1 else prints)
-                    lang = batch.column(1).take(pa.array(text[first])) if size == 1 else pa.nulls(len(first), pa.string())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(first), size, np.int32)), lang, pa.array(prints[first].view(np.int64)), pa.array(np.bincount(index, minlength=len(first)))],
-                        ["size", "lang", "print", "n"])
+                    found[size].append((prints, text))
+            for size, parts in found.items():
+                prints, text = map(np.concatenate, zip(*parts))
+                first, index = numbered(mixed(prints) + languages[text] if size == 1 else prints)
+                lang = batch.column(1).take(pa.array(text[first])) if size == 1 else pa.nulls(len(first), pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), size, np.int32)), lang, pa.array(prints[first].view(np.int64)), pa.array(np.bincount(index, minlength=len(first)))],
+                    ["size", "lang", "print", "n"])
 
     return stored(texts.select("text", "lang").mapInArrow(count, "size int, lang string, print long, n long")
                   .groupBy("size", "lang", "print").agg(F.sum("n").alias("n")))
@@ -139,7 +142,7 @@ def phrases(texts: DataFrame, least: int, bits: int) -> DataFrame:
             sizes, starts, prints, checks = (wanted.flatten().field(k).to_numpy() for k in range(4))
             asked = np.repeat(np.arange(len(batch)), np.asarray(wanted.value_lengths()))
             number = language_numbers(languages)
-            for row, data, at in chunks(column, rows=1 << 16, size=BATCH_BYTES):
+            for row, data, at in chunks(column, rows=1 << 16):
                 own = np.flatnonzero((asked >= row) & (asked < row + len(at) - 1))
                 data = LOWER[data]
                 start, end, _ = words(data, at, GAPS)
