@@ -113,16 +113,19 @@ def pointed(texts: DataFrame, filters: dict[int, Filter], bits: int, least: int)
 
     def point(batches):
         for batch in batches:
-            keys = batch.column(2).to_numpy()
-            for size, text, start, prints, checks in runs(batch.column(0), language_numbers(batch.column(1)), shared.value, bits):
+            keys, found = batch.column(2).to_numpy(), {}
+            for size, *run in runs(batch.column(0), language_numbers(batch.column(1)), shared.value, bits):
+                found.setdefault(size, []).append(run)
+            for size, parts in found.items():
+                text, start, prints, checks = map(np.concatenate, zip(*parts))
                 first, index = numbered(mixed(prints) + checks)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(first), size, np.int32)), *(pa.array(x[first].view(np.int64)) for x in (prints, checks)),
                      pa.array(np.bincount(index, minlength=len(first))), pa.array(keys[text[first]]), pa.array(start[first])], names)
 
     return stored(texts.select("text", "lang", "key").mapInArrow(point, "size int, print long, check long, n long, key long, start long")
-                  .groupBy("size", "print", "check").agg(F.sum("n").alias("n"), F.min(F.struct("key", "start")).alias("at"))
-                  .where(F.col("n") >= least).select("size", "print", "check", "n", "at.*"))
+                  .groupBy("size", "print", "check").agg(F.sum("n").alias("n"), F.min_by("start", "key").alias("start"), F.min("key").alias("key"))
+                  .where(F.col("n") >= least))
 
 
 def phrases(texts: DataFrame, least: int, bits: int) -> DataFrame:
