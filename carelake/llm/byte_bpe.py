@@ -29,7 +29,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 LAST_LATIN = "\u024f"
 NEVER = np.int32(2**31 - 1)
 LONGEST_ROW = 256
-REMEMBERED = 1_000_000
+#: Units and pieces remembered at a time; those used since the last change of generation stay.
+REMEMBERED = 100_000
 BUCKETS = np.array([*range(2, 17), 20, 24, 32, 48, 64, 128, LONGEST_ROW])
 GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,6 +75,28 @@ class PairTable:
         return np.where(hit, self.rank[slot], NEVER), self.merged[slot]
 
 
+class Remembered:
+    """Ids of texts seen lately, in two generations, so that common texts stay when the rest is dropped."""
+
+    def __init__(self):
+        self.young: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+
+    def find(self, texts: list[bytes]) -> list[bytes | None]:
+        out = list(map(self.young.get, texts))
+        for i, ids in enumerate(out):
+            if ids is None:
+                ids = self.old.get(texts[i])
+                if ids is not None:
+                    out[i] = self.young[texts[i]] = ids
+        return out
+
+    def add(self, found: dict[bytes, bytes]) -> None:
+        self.young |= found
+        if len(self.young) > REMEMBERED:
+            self.young, self.old = {}, self.young
+
+
 class Vocabulary:
     """Symbols of single bytes, mergeable pairs, and how a text is cut before merging.
 
@@ -84,8 +107,7 @@ class Vocabulary:
     def __init__(self, pattern, first, last, pairs, whole, texts):
         self.pattern, self.first, self.last, self.whole, self.texts = regex.compile(pattern), first, last, whole, texts
         self.pairs = PairTable(*pairs)
-        self.known: dict[bytes, bytes] = {}
-        self.merged: dict[bytes, bytes] = {}
+        self.known, self.merged = Remembered(), Remembered()
 
     def pieces(self, unit: bytes) -> list[bytes]:
         return [p.encode() for p in self.pattern.findall(unit.decode("utf-8", "replace"))]
@@ -178,17 +200,20 @@ class Vocabulary:
         return np.array([x for x in ids if x >= 0], np.int32)
 
     def unit_ids(self, units: list[bytes]) -> list[bytes]:
-        """Ids of each unit as bytes. Units and pieces seen before are remembered, up to ``REMEMBERED``."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            self.merged.clear()
-        out = list(map(self.known.get, units))
+        """Ids of each unit as bytes. Common units and pieces are remembered from batch to batch."""
+        out = self.known.find(units)
         new = [i for i, ids in enumerate(out) if ids is None]
         split = [self.pieces(units[i]) for i in new]
-        pieces = list({p for s in split for p in s if p not in self.merged})
-        self.merged.update(zip(pieces, (ids.tobytes() for ids in self.merge(pieces))))
-        for i, s in zip(new, split):
-            out[i] = self.known[units[i]] = b"".join([self.merged[p] for p in s])
+        pieces = list({p for s in split for p in s})
+        ids = dict(zip(pieces, self.merged.find(pieces)))
+        missing = [p for p in pieces if ids[p] is None]
+        found = dict(zip(missing, (x.tobytes() for x in self.merge(missing))))
+        ids |= found
+        self.merged.add(found)
+        found = {units[i]: b"".join([ids[p] for p in s]) for i, s in zip(new, split)}
+        self.known.add(found)
+        for i in new:
+            out[i] = found[units[i]]
         return out
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

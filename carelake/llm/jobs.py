@@ -44,7 +44,7 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_file_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents to flat token files and count each one's tokens from the files alone."""
     listed = token_files.write_token_files(table(spark, source_dir, "documents"), f"{shared_dir(spark)}/tokens/{uuid.uuid4().hex}")
-    return listed.join(token_files.document_lengths(listed), ["path", "document"]).select("doc_id", "n_tokens", "path", "document", "start")
+    return listed.join(token_files.document_lengths(listed).hint("merge"), ["path", "document"]).select("doc_id", "n_tokens", "path", "document", "start")
 
 
 def rendered_conversations(spark: SparkSession, source_dir: str) -> DataFrame:

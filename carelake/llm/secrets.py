@@ -38,20 +38,25 @@ def located(text: Column, pattern: str, group: int, least: int, kind: str, rank:
     return F.when(text.rlike(pattern), F.aggregate(found, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])).otherwise(none)
 
 
-def highest_entropy(string: Column) -> Column:
-    """Greatest Shannon entropy, in bits per character, of any window of ``string``."""
-    letters = F.split(string, "")
-    alphabet = F.array_distinct(letters)
+def reaches_entropy(string: Column, bar: Column) -> Column:
+    """Whether the Shannon entropy of some window of ``string`` is at least ``bar`` bits per character."""
+    def of(v: Column) -> Column:
+        letters, alphabet = v["letters"], v["alphabet"]
 
-    def slide(state: Column, i: Column) -> Column:
-        enters, leaves = F.get(letters, i), F.get(letters, i - WINDOW)
-        counts = F.zip_with(state["counts"], alphabet, lambda n, c: n + (c == enters).cast("int") - F.coalesce(c == leaves, F.lit(False)).cast("int"))
-        total = F.aggregate(counts, F.lit(0.0), lambda s, n: s + F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0))
-        bits = F.when(i >= WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
-        return F.struct(counts.alias("counts"), F.greatest(state["most"], bits).alias("most"))
+        def slide(state: Column, i: Column) -> Column:
+            enters, leaves = F.get(letters, i), F.get(letters, i - WINDOW)
+            counts = F.zip_with(state["counts"], alphabet, lambda n, c: n + (c == enters).cast("int") - F.coalesce(c == leaves, F.lit(False)).cast("int"))
+            total = F.aggregate(counts, F.lit(0.0), lambda s, n: s + F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0))
+            bits = F.when(i >= WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
+            moved = F.struct(counts.alias("counts"), F.greatest(state["most"], bits).alias("most"))
+            return F.when(state["most"] >= bar, state).otherwise(moved)
 
-    start = F.struct(F.transform(alphabet, lambda c: F.lit(0)).alias("counts"), F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(string) - 1), start, slide, lambda s: s["most"])
+        start = F.struct(F.transform(alphabet, lambda c: F.lit(0)).alias("counts"), F.lit(0.0).alias("most"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(letters) - 1), start, slide, lambda s: s["most"] >= bar)
+
+    # As variables of a lambda, the letters are split once and not again for every place of the window.
+    split = F.transform(F.array(F.split(string, "")), lambda s: F.struct(s.alias("letters"), F.array_distinct(s).alias("alphabet")))
+    return F.transform(split, of)[0]
 
 
 def random_strings(text: Column, base: Column) -> Column:
@@ -60,7 +65,7 @@ def random_strings(text: Column, base: Column) -> Column:
         string = F.substring(text, s["start"] + 1, s["end"] - s["start"])
         bar = F.when(string.rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)
         free = ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        return free & ~string.rlike(ALLOWED) & F.when(free, highest_entropy(string) >= bar).otherwise(False)
+        return free & ~string.rlike(ALLOWED) & F.when(free, reaches_entropy(string, bar)).otherwise(False)
 
     return F.filter(located(text, CANDIDATE, 0, WINDOW, "entropy", len(BASE)), kept)
 

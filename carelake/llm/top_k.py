@@ -47,6 +47,8 @@ def scanned(pairs: DataFrame, k: int, final: bool) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 d = row["v_dims"]
+                if d != row["q_dims"]:
+                    continue
                 ids, queries, cutoffs = (np.frombuffer(row[c], np.int64) for c in ("v_ids", "q_ids", "q_cutoffs"))
                 v, q = (np.frombuffer(row[c], np.float64).reshape(-1, d) for c in ("v_vectors", "q_vectors"))
                 cuts = np.linspace(0, d, SLICES + 1).astype(int)
@@ -93,7 +95,8 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5, scale: int =
 
     def against(cutoffs: DataFrame, final: bool) -> DataFrame:
         own = blocks(cutoffs.select("vec_id", "vector", F.coalesce("cutoff", F.lit(LOWEST)).alias("cutoff")), BLOCK_QUERIES, "q")
-        return scanned(rows.crossJoin(own).where("v_dims = q_dims"), k, final)
+        # Lengths are compared in the tasks: as a join key, the length that all vectors have would be one task.
+        return scanned(rows.crossJoin(own), k, final)
 
     first = against(asked.withColumn("cutoff", F.lit(None).cast("long")), False).groupBy("query_id").agg(F.max("score").alias("cutoff"))
     found = against(asked.join(stored(first), F.col("vec_id") == F.col("query_id"), "left"), True)

@@ -49,13 +49,13 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         inner = np.arange(n.sum()) + np.repeat(1 + 2 * np.arange(len(n)), n)
         line[inner] = data[np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)]
         word = np.repeat(np.arange(len(n)), n + 2)
-        grams.append(span_hashes(line, edge[:-1], edge[1:], 1) >> np.uint64(64 - BUCKET_BITS))
-        holders.append(np.arange(len(n)) + known)
+        grams.append((span_hashes(line, edge[:-1], edge[1:], 1) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
+        holders.append((np.arange(len(n)) + known).astype(np.int32))
         for g in GRAMS:
             a = np.flatnonzero(word[:len(line) - g + 1] == word[g - 1:]) if len(line) >= g else np.zeros(0, np.int64)
             a = a[n[word[a]] + 2 > g]
-            grams.append(span_hashes(line, a, a + g, 1) >> np.uint64(64 - BUCKET_BITS))
-            holders.append(word[a] + known)
+            grams.append((span_hashes(line, a, a + g, 1) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
+            holders.append((word[a] + known).astype(np.int32))
         order.append(index + known)
         owner.append(text + row)
         known += len(n)
@@ -64,7 +64,7 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     place = np.arange(len(owner)) - np.searchsorted(owner, owner)
     left = np.searchsorted(owner, owner, "right") - np.arange(len(owner))
     begin = np.flatnonzero((place % (PASSAGE // 2) == 0) & ((place == 0) | (left > PASSAGE // 2)))
-    return np.concatenate([none.astype(np.uint64), *grams]).astype(np.int64), np.concatenate([none, *holders]), order, begin, owner
+    return np.concatenate([none.astype(np.int32), *grams]), np.concatenate([none.astype(np.int32), *holders]), order, begin, owner
 
 
 def passage_means(values: np.ndarray, order: np.ndarray, begin: np.ndarray, owner: np.ndarray) -> np.ndarray:
