@@ -41,7 +41,7 @@ def located(text: Column, pattern: str, group: int, least: int, kind: str, rank:
 def reaches_entropy(string: Column, bar: Column) -> Column:
     """Whether the Shannon entropy of some window of ``string`` is at least ``bar`` bits per character."""
     def of(v: Column) -> Column:
-        letters, alphabet = v["letters"], v["alphabet"]
+        letters, alphabet, least = v["letters"], v["alphabet"], v["least"]
 
         def slide(state: Column, i: Column) -> Column:
             enters, leaves = F.get(letters, i), F.get(letters, i - WINDOW)
@@ -49,13 +49,13 @@ def reaches_entropy(string: Column, bar: Column) -> Column:
             total = F.aggregate(counts, F.lit(0.0), lambda s, n: s + F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0))
             bits = F.when(i >= WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
             moved = F.struct(counts.alias("counts"), F.greatest(state["most"], bits).alias("most"))
-            return F.when(state["most"] >= bar, state).otherwise(moved)
+            return F.when(state["most"] >= least, state).otherwise(moved)
 
         start = F.struct(F.transform(alphabet, lambda c: F.lit(0)).alias("counts"), F.lit(0.0).alias("most"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(letters) - 1), start, slide, lambda s: s["most"] >= bar)
+        return F.aggregate(F.sequence(F.lit(0), F.size(letters) - 1), start, slide, lambda s: s["most"] >= least)
 
     # As variables of a lambda, the letters are split once and not again for every place of the window.
-    split = F.transform(F.array(F.split(string, "")), lambda s: F.struct(s.alias("letters"), F.array_distinct(s).alias("alphabet")))
+    split = F.transform(F.array(F.split(string, "")), lambda s: F.struct(s.alias("letters"), F.array_distinct(s).alias("alphabet"), bar.alias("least")))
     return F.transform(split, of)[0]
 
 
