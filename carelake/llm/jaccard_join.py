@@ -298,13 +298,19 @@ def tree_pairs(groups: DataFrame, families: DataFrame, leaves: DataFrame, percen
     alike = (F.col("x.most") * 100 >= F.col("y.least") * percent) & (F.col("y.most") * 100 >= F.col("x.least") * percent)
     pairs = (x.join(y, F.col("x.shingle") == F.col("y.shingle")).where((F.col("x.family") < F.col("y.family")) & alike)
              .select(F.col("x.family").alias("x_family"), F.col("y.family").alias("y_family")).distinct())
-    for k, by in enumerate(levels):
-        known = levels[max(0, k - 1)]
-        level = nodes(by)
-        x, y = level.alias("x"), level.alias("y")
-        opened = (pairs.join(x, reduce(lambda p, q: p & q, (F.col(f"x_{c}") == F.col(f"x.{c}") for c in known)))
-                  .join(y, reduce(lambda p, q: p & q, (F.col(f"y_{c}") == F.col(f"y.{c}") for c in known))).where(can_link(percent)))
-        pairs = stored(opened.select(*(F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "xy" for c in by)))
+
+    def opened(pairs: DataFrame, side: str, by: dict[str, list[str]], to: list[str]) -> DataFrame:
+        """Replace the nodes of one ``side`` by those of their children that may link with the other side's node."""
+        other = "y" if side == "x" else "x"
+        same = lambda s: reduce(lambda p, q: p & q, (F.col(f"{s}_{c}") == F.col(f"{s}.{c}") for c in by[s]))
+        found = pairs.join(nodes(by[other]).alias(other), same(other)).join(nodes(to).alias(side), same(side)).where(can_link(percent))
+        return found.select(*(F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in to), *(f"{other}_{c}" for c in by[other]))
+
+    by = {"x": levels[0], "y": levels[0]}
+    for to in levels:
+        for side in "xy":
+            pairs = stored(opened(pairs, side, by, to))
+            by[side] = to
     return pairs.select(F.col("x_set_key").alias("a"), F.col("y_set_key").alias("b"))
 
 
