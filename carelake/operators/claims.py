@@ -31,8 +31,8 @@ def amount(c: Column) -> Column:
     return F.when(s.rlike(AMOUNT), F.try_to_number(clean, F.lit("999999999999999990.99")).try_cast("decimal(18,2)"))
 
 
-def load_claims(lines: DataFrame) -> DataFrame:
-    """Typed claim rows with the first failing reason (null when the line is valid)."""
+def load_claims(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed claim rows with the first failing reason (null when the line is valid), and the columns in ``keep``."""
     cid = _blank_null(F.col("claim_id"))
     svc, rcv = us_or_iso_date(py_strip(F.col("service_date"))), us_or_iso_date(py_strip(F.col("received_date")))
     billed_txt, paid_txt = _blank_null(F.col("billed")), _blank_null(F.col("paid"))
@@ -52,7 +52,7 @@ def load_claims(lines: DataFrame) -> DataFrame:
         svc.alias("service_date"), rcv.alias("received_date"),
         F.when(status.isin(*STATUSES), status).alias("status"),
         billed.alias("billed"), paid.alias("paid"), F.col("plan_type"), version.alias("version"),
-        "file_name", "line_no", "loaded_at", reason.alias("reject_reason"))
+        "file_name", "line_no", "loaded_at", reason.alias("reject_reason"), *keep)
 
 
 def claim_ranking() -> list[Column]:

@@ -82,6 +82,12 @@ def reject_reason(text: Column, v: Column, obj: Column, requested_type: Column)
             .when(bad_cast, F.lit("bad_cast")))
 
 
+def with_reject_reason(resources: DataFrame) -> DataFrame:
+    """``resources`` with the first failing ``reason`` (null when valid)."""
+    reason = reject_reason(F.col("resource"), F.col("_v"), F.col("_obj"), F.col("requested_type"))
+    return with_parsed(resources).select(*resources.columns, reason.alias("reason"))
+
+
 def dead_letter_split(resources: DataFrame) -> DataFrame:
     """Every resource with its first failing reason (null when valid); valid plus
     rejected is the input."""

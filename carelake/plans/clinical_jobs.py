@@ -6,25 +6,31 @@ observations for the batch and the real-time layer.
 
 from __future__ import annotations
 
+import json
+import uuid
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import json as J
 from carelake.functions import masking as M
-from carelake.functions.dates import parse_datetime
+from carelake.functions.dates import parse_instant
 from carelake.functions.text import is_blank, stripped_or_null
 from carelake.functions.tokens import token
 from carelake.operators import fhir as FH
 from carelake.operators import masking as MO
-from carelake.operators.merge import merge_into, write_version
+from carelake.operators.buckets import read_buckets
+from carelake.operators.merge import read_current, write_version
+from carelake.operators.zone import holds_key, move_zone, rekeyed, token_mapping, zone_folder
 from carelake.plans import defaults as D
 from carelake.plans.claims_jobs import claims_load
 from carelake.plans.fhir_jobs import dead_letter_split, json_kind, staged
-from carelake.plans.patient_jobs import publish_checked, strict_check_policy
-from carelake.session import lake_root, resolve_key
+from carelake.plans.patient_jobs import clean_encounters_publish, clean_zone, clean_zone_publish, publish_checked, strict_check_policy
+from carelake.session import checkpoint, lake_root, resolve_key, resolve_new_key
 from carelake.sources.tables import TOPIC_FILES, read_table
+from carelake.streaming.jobs import SHARED_SCHEMA, late_observations, merge_shared, shared_rows, stream_shared_observations
 from carelake.streaming.observations import MMOL_TO_MGDL, parse_observations
 
 #: The code and date columns of the staged resources that describe a clinical event.
@@ -36,10 +42,11 @@ def fhir_patients_publish(spark: SparkSession, source_dir: str, key=None, as_of:
                           clean_path: str | None = None) -> DataFrame:
     """Mask the current row of every ingested patient and publish it once the leak check passes."""
     patients = staged(spark, source_dir, "Patient").withColumn("patient_id", stripped_or_null(F.col("patient_id")))
-    masked = MO.strict_policy(FH.current_staged(patients, "patient_id"), resolve_key(spark, key),
+    k = resolve_key(spark, key)
+    masked = MO.strict_policy(FH.current_staged(patients, "patient_id"), k,
                               read_table(spark, source_dir, "zip_populations"), as_of, D.ZIP_THRESHOLD,
                               keep=("gender", "plan_type", "version"))
-    return publish_checked(masked, clean_path or f"{lake_root(spark, source_dir)}/clean/fhir_patients", strict_check_policy())
+    return publish_checked(masked, clean_path or f"{zone_folder(spark, clean_zone(spark, source_dir), k)}/fhir_patients", strict_check_policy())
 
 
 def fhir_clinical_publish(spark: SparkSession, source_dir: str, key=None, clean_path: str | None = None) -> DataFrame:
@@ -54,7 +61,7 @@ def fhir_clinical_publish(spark: SparkSession, source_dir: str, key=None, clean_
         return rows.select(F.lit(rtype).alias("resource_type"), F.col(id_col).alias("resource_id"), token(F.col("patient_id"), k).alias("patient_token"),
                            F.col(code).alias("code"), M.generalize_date(F.col(date)).alias("event_year"), *optional, "version")
 
-    path = clean_path or f"{lake_root(spark, source_dir)}/clean/clinical_facts"
+    path = clean_path or f"{zone_folder(spark, clean_zone(spark, source_dir), k)}/fhir_clinical"
     policy = {"patient_token": MO.Strategy.TOKEN, "event_year": MO.Strategy.GENERALIZE}
     return publish_checked(reduce(DataFrame.unionByName, map(facts, CLINICAL)), path, policy, patterns=False, rules={"event_year": "date"})
 
@@ -117,24 +124,116 @@ def schema_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return held.select("source", "record_key", "position", "resource_type", F.inline("differences"))
 
 
-def shared_observations_merge(spark: SparkSession, source_dir: str, key=None) -> DataFrame:
+def shared_observations_merge(spark: SparkSession, source_dir: str, key=None, root: str | None = None) -> DataFrame:
     """Merge observations of saved pages and of the topic into the one masked table both layers keep.
 
-    Each layer merges into the table by itself, so either can run again, in any order. Late
-    messages need no way of their own, as the newest version of an observation wins.
+    The real-time layer merges messages as they arrive and diverts late ones. The batch layer merges
+    those with the ingested observations. Either can run again, in any order, as the newest
+    version of an observation wins.
     """
     k = resolve_key(spark, key)
-    root = f"{lake_root(spark, source_dir)}/tables/observations"
-
-    def merged(rows: DataFrame, layer: str) -> DataFrame:
-        rows = rows.where(~is_blank(F.col("observation_id"))).select(
-            "observation_id", token(F.col("patient_id"), k).alias("patient_token"), "code", "value", "unit", "effective_at",
-            F.col("version").cast("bigint").alias("version"), F.lit(layer).alias("layer"), "last_updated", "part", "place")
-        ranking = [F.col("version"), F.col("layer") == "batch", *map(F.col, ("last_updated", "part", "place"))]
-        return merge_into(spark, root, rows, ["observation_id"], ranking)
-
-    merged(staged(spark, source_dir, "Observation").withColumns({
-        "effective_at": parse_datetime(F.col("effective_date")), "part": F.col("page_id"), "place": F.col("position").cast("bigint")}), "batch")
-    topic = reduce(DataFrame.unionByName, (read_table(spark, source_dir, name).withColumn("part", F.lit(n).cast("bigint")) for n, name in enumerate(TOPIC_FILES)))
-    table = merged(parse_observations(topic, "bigint").where("valid").withColumn("place", F.col("event_seq")), "stream")
+    root = root or f"{zone_folder(spark, clean_zone(spark, source_dir), k)}/observations"
+    stream_shared_observations(spark, source_dir, root, k)
+    pages = staged(spark, source_dir, "Observation").withColumns({
+        "effective_at": parse_instant(F.col("effective_date")), "part": F.col("page_id"), "place": F.col("position")})
+    table = merge_shared(spark, root, shared_rows(pages, k, "batch").unionByName(late_observations(spark, root)))
     return table.drop("last_updated", "part", "place")
+
+
+#: Columns of clean tables that hold tokens.
+TOKENS = (*MO.STRICT_TOKEN, "patient_token")
+
+
+def _raw_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw value that a token of the clean zone stands for, as one column."""
+    def values(rows: DataFrame) -> DataFrame:
+        columns = [F.col(c).cast("string") for c in MO.STRICT_TOKEN if c in rows.columns]
+        return rows.select(F.explode(F.array(*columns)).alias("value"))
+
+    tables = [read_table(spark, source_dir, name) for name in ("ehr_patients", "ehr_encounters")]
+    tables += [staged(spark, source_dir, rtype) for rtype in FH.STAGERS]
+    tables += [parse_observations(read_table(spark, source_dir, name)) for name in TOPIC_FILES]
+    return reduce(DataFrame.unionByName, map(values, tables))
+
+
+def clean_zone_rekey(spark: SparkSession, source_dir: str, old_key=None, new_key=None, zone: str = "rekeyed") -> DataFrame:
+    """Replace every token of a clean zone by the one under the new key, and count the tokens after.
+
+    ``zone`` names the zone in the lake; ``clean`` is the one that the publishing jobs write, which
+    must then run under the new key. A zone that does not exist yet is published under the old
+    key first. All tables are written anew before the zone moves to them at once. A zone that is
+    under the new key already stays as it is.
+    """
+    k1, k2 = resolve_key(spark, old_key), resolve_new_key(spark, new_key)
+    if k1 == k2:
+        raise ValueError("the new key must differ from the old key")
+    place = f"{lake_root(spark, source_dir)}/{zone}"
+    names = {"patients": clean_zone_publish, "encounters": clean_encounters_publish, "fhir_patients": fhir_patients_publish, "fhir_clinical": fhir_clinical_publish}
+    if not holds_key(spark, place, k2):
+        old = zone_folder(spark, place, k1)
+        for name, publish in names.items():
+            if read_current(spark, f"{old}/{name}") is None:
+                publish(spark, source_dir, k1, clean_path=f"{old}/{name}")
+        shared_observations_merge(spark, source_dir, k1, f"{old}/observations")
+        mapping = checkpoint(token_mapping(_raw_identifiers(spark, source_dir), k1, k2))
+        folder = uuid.uuid4().hex
+        for name in names:
+            table = read_current(spark, f"{old}/{name}")
+            write_version(rekeyed(table, mapping, [c for c in TOKENS if c in table.columns]), f"{place}/{folder}/{name}")
+        merge_shared(spark, f"{place}/{folder}/observations", rekeyed(read_buckets(spark, f"{old}/observations", SHARED_SCHEMA), mapping, ["patient_token"]))
+        move_zone(spark, place, k2, folder)
+    now = zone_folder(spark, place, k2)
+    tables = {name: read_current(spark, f"{now}/{name}") for name in names} | {"observations": read_buckets(spark, f"{now}/observations", SHARED_SCHEMA)}
+
+    def counts(name: str, table: DataFrame) -> DataFrame:
+        tokens = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("token")) for c in TOKENS if c in table.columns))
+        return table.select(F.lit(name).alias("clean_table"), F.inline(tokens)).groupBy("clean_table", "column_name", "token").agg(F.count("*").alias("rows"))
+
+    return reduce(DataFrame.unionByName, (counts(*t) for t in tables.items()))
+
+
+INVENTORY = "resource_type string, path string, json_type string, resources long, first long"
+
+
+def nested_fields(batches):
+    """Count, per batch, the resources that hold each field at any depth with each JSON type."""
+    kinds = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+    for batch in batches:
+        found: dict[tuple, list] = {}
+        for kind, text, updated in zip(*(c.to_pylist() for c in batch.columns)):
+            todo, seen = [("", json.loads(text))], set()
+            while todo:
+                path, value = todo.pop()
+                if path:
+                    seen.add((path, kinds[type(value)]))
+                if isinstance(value, dict):
+                    todo.extend((f"{path}.{name}" if path else name, v) for name, v in value.items())
+                elif isinstance(value, list):
+                    todo.extend((f"{path}[]", v) for v in value)
+            for field in seen:
+                own = found.setdefault((kind, *field), [0, None])
+                own[0] += 1
+                if updated is not None:
+                    own[1] = updated if own[1] is None else min(own[1], updated)
+        # A name may hold half of a surrogate pair, which no column can.
+        rows = [(kind, path.encode("utf-8", "replace").decode(), type_, *own) for (kind, path, type_), own in found.items()]
+        columns = list(zip(*rows)) if rows else [[]] * 5
+        types = (pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["resource_type", "path", "json_type", "resources", "first"])
+
+
+def nested_schema_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field of saved and streamed resources at any depth, with its JSON types and first appearance.
+
+    One scan counts fields within each batch, so only counts are shuffled. Elements of an array share
+    the path of the array and ``[]``. No field value is reported.
+    """
+    pages = FH.page_resources(read_table(spark, source_dir, "fhir_pages"), ok_only=True).select("resource")
+    stream = read_table(spark, source_dir, "obs_stream").where("payload is not null").select(F.col("payload").alias("resource"))
+    parsed = FH.with_parsed(pages.unionByName(stream)).where("_obj")
+    typed = parsed.select(J.as_string(F.col("_v"), "$.resourceType").alias("resource_type"), "resource", F.unix_micros(FH.last_updated_of(F.col("_v"))).alias("updated"))
+    found = (typed.where("resource_type is not null").mapInArrow(nested_fields, INVENTORY)
+             .groupBy("resource_type", "path", "json_type").agg(F.sum("resources").alias("resources"), F.min("first").alias("first")))
+    types = found.where("json_type <> 'null'").groupBy("resource_type", "path").agg((F.count("*") > 1).alias("varies"))
+    return (found.join(types, ["resource_type", "path"], "left")
+            .select("resource_type", "path", "json_type", "resources", F.timestamp_micros("first").alias("first_updated"), F.coalesce("varies", F.lit(False)).alias("type_varies")))

@@ -17,12 +17,14 @@ from carelake.operators.checks import shape_violation, total_violations
 from carelake.operators.ehr import current_encounters, current_patients
 from carelake.operators.identity import connected_ids
 from carelake.operators.merge import desc_ts, merge_into, read_current, write_version
+from carelake.operators.zone import holds_key, rekeyed, zone_folder
 from carelake.plans import defaults as D
 from carelake.plans.fhir_jobs import stage_patient
 from carelake.session import lake_root, resolve_key, resolve_new_key
 from carelake.sources.tables import read_table
 
 TOKEN_FIELDS = ("patient_id", "mrn", "ssn", "insurance_id")
+ENCOUNTER_CLASSES = ("inpatient", "outpatient", "emergency", "virtual")
 
 
 def _patients(spark, source_dir):
@@ -124,8 +126,8 @@ def free_text_scrub(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_key_rotation(spark: SparkSession, source_dir: str, old_key=None, new_key=None) -> DataFrame:
     """Old token to new token for every distinct identifier value; no raw value is kept.
 
-    The mapping is written to the lake so the clean zone can be rewritten by a join on
-    the old token.
+    The mapping is written to the lake, and the patient master is copied under the new key.
+    ``clean_zone_rekey`` rotates a whole zone.
     """
     k1 = resolve_key(spark, old_key)
     k2 = resolve_new_key(spark, new_key)
@@ -137,30 +139,20 @@ def token_key_rotation(spark: SparkSession, source_dir: str, old_key=None, new_k
     ])).alias("_p")).select("_p.*").where(F.col("value") != F.lit("")).distinct()
     mapping = pairs.select("field", hmac_sha256_hex(F.col("value"), k1).alias("old_token"),
                            hmac_sha256_hex(F.col("value"), k2).alias("new_token"))
-    root = lake_root(spark, source_dir)
-    path = f"{root}/clean/token_rotation"
-    mapping = spark.read.parquet(write_version(mapping, path))
-    master = read_current(spark, f"{root}/clean/patient_master")
-    if master is not None:
-        write_version(rekey(master, mapping, TOKEN_FIELDS), f"{root}/clean/patient_master")
+    mapping = spark.read.parquet(write_version(mapping, f"{lake_root(spark, source_dir)}/token_rotation"))
+    clean = clean_zone(spark, source_dir)
+    if holds_key(spark, clean, k1):
+        master = read_current(spark, f"{zone_folder(spark, clean, k1)}/patient_master")
+        if master is not None:
+            # The copy waits in a zone of its own until all jobs run under the new key.
+            rotated = f"{lake_root(spark, source_dir)}/rotated"
+            write_version(rekeyed(master, mapping.select("old_token", "new_token").distinct(), list(TOKEN_FIELDS)), f"{zone_folder(spark, rotated, k2)}/patient_master")
     return mapping
 
 
-def rekey(df: DataFrame, mapping: DataFrame, columns=TOKEN_FIELDS) -> DataFrame:
-    """Replace old tokens by new ones using a (field, old_token, new_token) mapping.
-
-    Each column is joined to its slice of the mapping on the old token; "" (a blank
-    value) has no mapping row and stays "".
-    """
-    out = df
-    for c in columns:
-        if c not in df.columns:
-            continue
-        m = mapping.where(F.col("field") == F.lit(c)).select(
-            F.col("old_token").alias("_old"), F.col("new_token").alias("_new"))
-        out = (out.join(m, out[c] == m["_old"], "left")
-               .withColumn(c, F.coalesce(F.col("_new"), F.col(c))).drop("_old", "_new"))
-    return out.select(*df.columns)
+def clean_zone(spark: SparkSession, source_dir: str) -> str:
+    """The zone that the publishing jobs write, all under one key."""
+    return f"{lake_root(spark, source_dir)}/clean"
 
 
 def _winner_tokens(patients: DataFrame, key: bytes) -> DataFrame:
@@ -184,7 +176,7 @@ def patient_master_upsert(spark: SparkSession, source_dir: str, key=None) -> Dat
     p = _patients(spark, source_dir)
     win = current_patients(p).drop("patient_id").withColumnRenamed("raw_patient_id", "patient_id")
     masked = MO.mask_table(win.select(*p.columns), k)
-    root = f"{lake_root(spark, source_dir)}/clean/patient_master"
+    root = f"{zone_folder(spark, clean_zone(spark, source_dir), k)}/patient_master"
     ranking = [-F.col("record_version"), desc_ts(F.col("extracted_at")), F.col("source_system")]
     return merge_into(spark, root, masked, ["patient_id"], ranking, prefer="min")
 
@@ -291,8 +283,9 @@ def publish_checked(masked: DataFrame, path: str, policy: dict, patterns: bool =
 def clean_zone_publish(spark: SparkSession, source_dir: str, key=None, as_of: str = D.AS_OF,
                        clean_path: str | None = None) -> DataFrame:
     """Strict-policy patients, leak-checked, then written to the clean zone."""
-    masked = strict_policy(spark, source_dir, key, as_of)
-    path = clean_path or f"{lake_root(spark, source_dir)}/clean/patients"
+    k = resolve_key(spark, key)
+    masked = strict_policy(spark, source_dir, k, as_of)
+    path = clean_path or f"{zone_folder(spark, clean_zone(spark, source_dir), k)}/patients"
     return publish_checked(masked, path, strict_check_policy())
 
 
@@ -301,7 +294,7 @@ def clean_encounters_publish(spark: SparkSession, source_dir: str, key=None,
     """Encounters masked with the default policy and linked to patients by token only."""
     k = resolve_key(spark, key)
     masked = MO.mask_table(_encounters(spark, source_dir), k)
-    path = clean_path or f"{lake_root(spark, source_dir)}/clean/encounters"
+    path = clean_path or f"{zone_folder(spark, clean_zone(spark, source_dir), k)}/encounters"
     pol = {c: s for c, s in MO.DEFAULT_POLICY.items() if c in masked.columns}
     return publish_checked(masked, path, pol, patterns=False)
 
@@ -342,11 +335,10 @@ def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     pats = _patients(spark, source_dir)
     enc = _encounters(spark, source_dir)
     claims = read_table(spark, source_dir, "claim_extracts")
-    classes = ("inpatient", "outpatient", "emergency", "virtual")
     p_rules = pats.agg(F.count_if(is_blank(F.col("patient_id"))).alias("patients_id_not_blank"))
     e_rules = enc.agg(
         F.count_if(is_blank(F.col("patient_id"))).alias("encounters_id_not_blank"),
-        F.count_if(F.col("encounter_class").isNull() | ~F.col("encounter_class").isin(*classes))
+        F.count_if(F.col("encounter_class").isNull() | ~F.col("encounter_class").isin(*ENCOUNTER_CLASSES))
         .alias("encounter_class_accepted"),
         F.count_if(date_prefix(F.col("discharge_date")) < date_prefix(F.col("admission_date")))
         .alias("discharge_after_admission"))

@@ -15,7 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.dates import parse_instant
+from carelake.functions.text import is_blank
 from carelake.functions.tokens import token
+from carelake.operators.buckets import merge_buckets, read_buckets
 from carelake.operators.merge import is_committed, merge_into, pick_one, read_current, write_version
 from carelake.session import lake_root, resolve_key
 from carelake.sources.tables import TOPIC_FILES, read_table, stream_table
@@ -32,8 +35,12 @@ def _paths(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     return base, f"{base}/_checkpoint"
 
 
+#: Most files of the topic in one micro-batch, which bounds what a batch merges at once.
+FILES_PER_BATCH = 1000
+
+
 def _source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_table(spark, source_dir, "obs_stream", max_files_per_trigger=1)
+    return stream_table(spark, source_dir, "obs_stream", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -147,7 +154,7 @@ def stream_mask_restart(spark: SparkSession, source_dir: str, key=None) -> DataF
 
 def _current_table(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     valid = parse_observations(batch).where(F.col("valid")).select(*OBS_COLUMNS, "event_seq")
-    return merge_into(spark, root, valid, ["observation_id"], current_ranking(), "max")
+    return merge_buckets(spark, root, valid, ["observation_id"], current_ranking())
 
 
 def stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,10 +166,44 @@ def stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
         _current_table(spark, root, df)
 
     _each_batch(_source(spark, source_dir), batch, ckpt)
-    cur = read_current(spark, root)
-    if cur is None:
-        cur = spark.createDataFrame([], OBS_SCHEMA)
-    return cur.select(*OBS_COLUMNS)
+    return read_buckets(spark, root, OBS_SCHEMA + ", event_seq bigint").select(*OBS_COLUMNS)
+
+
+SHARED_SCHEMA = ("observation_id string, patient_token string, code string, value double, unit string, effective_at timestamp, "
+                 "version bigint, layer string, last_updated timestamp, part bigint, place bigint")
+
+
+def shared_rows(rows: DataFrame, key: bytes, layer: str) -> DataFrame:
+    """Rows for the table that the batch and the real-time layer share; ``part`` and ``place`` order a layer's input."""
+    return rows.where(~is_blank(F.col("observation_id"))).select(
+        "observation_id", token(F.col("patient_id"), key).alias("patient_token"), "code", "value", "unit", "effective_at",
+        F.col("version").cast("bigint").alias("version"), F.lit(layer).alias("layer"), "last_updated", F.col("part").cast("bigint"), F.col("place").cast("bigint"))
+
+
+def merge_shared(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Per observation: highest version, batch before stream, latest update, then the latest input."""
+    return merge_buckets(spark, root, rows, ["observation_id"], [F.col("version"), F.col("layer") == "batch", *map(F.col, ("last_updated", "part", "place"))])
+
+
+def stream_shared_observations(spark: SparkSession, source_dir: str, root: str, key: bytes, lateness_seconds: int = 3600) -> None:
+    """Merge new messages of the topic into the shared table at ``root``, and divert late ones.
+
+    Messages that arrive later than ``lateness_seconds`` after their effective time wait in a table
+    beside it, which the batch layer merges (``late_observations``).
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        part = F.coalesce(*(F.when(F.col("file").contains(f"/{name}.parquet"), n) for n, name in enumerate(TOPIC_FILES)))
+        parsed = parse_observations(df, "bigint", parse_instant).where("valid").withColumns({"part": part, "place": F.col("event_seq")})
+        late = F.coalesce(F.unix_micros("arrived_at") - F.unix_micros("effective_at") > lateness_seconds * 1_000_000, F.lit(False))
+        _write_batch(shared_rows(parsed.where(late), key, "stream"), _batch_path(f"{root}_late", batch_id))
+        merge_shared(spark, root, shared_rows(parsed.where(~late), key, "stream"))
+
+    topic = stream_table(spark, source_dir, ",".join(TOPIC_FILES), max_files_per_trigger=FILES_PER_BATCH).select("*", F.col("_metadata.file_path").alias("file"))
+    _each_batch(topic, batch, f"{root}_checkpoint")
+
+
+def late_observations(spark: SparkSession, root: str) -> DataFrame:
+    return _read_batches(spark, f"{root}_late", SHARED_SCHEMA + ", batch_id bigint")
 
 
 def _derived_from_current(spark: SparkSession, source_dir: str, name: str, derive) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import masking as MO
 from carelake.operators.merge import merge_into, pick_one, read_current
+from carelake.operators.zone import zone_folder
 from carelake.plans import claims_jobs, fhir_jobs, patient_jobs
 from carelake.plans.patient_jobs import PublicationBlocked, publish_checked
 from carelake.sources.tables import read_table
@@ -122,11 +123,12 @@ def test_payload_is_parsed_once(spark, sf001):
     assert plan.count("parseJson") == 1
 
 
-def test_key_rotation_rewrites_the_master(spark, sf001):
+def test_key_rotation_copies_the_master(spark, sf001):
     master = patient_jobs.patient_master_upsert(spark, sf001)
     before = {r["patient_id"] for r in master.collect()}
     mapping = patient_jobs.token_key_rotation(spark, sf001)
     new = {r["new_token"] for r in mapping.where("field = 'patient_id'").collect()}
     root = patient_jobs.lake_root(spark, sf001)
-    after = {r["patient_id"] for r in read_current(spark, f"{root}/clean/patient_master").collect()}
+    rotated = zone_folder(spark, f"{root}/rotated", b"fixture-key-new")
+    after = {r["patient_id"] for r in read_current(spark, f"{rotated}/patient_master").collect()}
     assert after <= new and len(after) == len(before) and not (after & before)

@@ -60,11 +60,7 @@ def test_merges_publish_once(spark, sf001, job, table):
 def test_broken_page_chains_fail(monkeypatch, following):
     pages = {"get": lambda self, url: {"entry": [], "link": [{"rel": "next", "url": following}]}}
     options = {"base_url": "https://a.test"}
-    for mode, fails in (("fail", True), ("stop", False)):
-        reader = FhirSearchReader(options | {"broken_chain": mode})
-        monkeypatch.setattr(reader, "_transport", type("Pages", (), pages))
-        if fails:
-            with pytest.raises(ValueError, match="incomplete"):
-                list(reader.read(SlicePartition("Patient", None, None)))
-        else:
-            assert list(reader.read(SlicePartition("Patient", None, None))) == []
+    reader = FhirSearchReader(options)
+    monkeypatch.setattr(reader, "_transport", type("Pages", (), pages))
+    with pytest.raises(ValueError, match="incomplete"):
+        list(reader.read(SlicePartition("Patient", None, None)))
