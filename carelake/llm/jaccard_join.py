@@ -307,10 +307,9 @@ def tree_pairs(groups: DataFrame, families: DataFrame, leaves: DataFrame, percen
         return found.select(*(F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in to), *(f"{other}_{c}" for c in by[other]))
 
     by = {"x": levels[0], "y": levels[0]}
-    for to in levels:
-        for side in "xy":
-            pairs = stored(opened(pairs, side, by, to))
-            by[side] = to
+    for side, to in (("x", levels[0]), *((side, to) for to in levels[1:] for side in "xy")):
+        pairs = stored(opened(pairs, side, by, to))
+        by[side] = to
     return pairs.select(F.col("x_set_key").alias("a"), F.col("y_set_key").alias("b"))
 
 
