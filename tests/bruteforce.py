@@ -219,12 +219,12 @@ def chain_walk(source_dir):
                 break
             url = links[0]["url"]
             cands = [p for p in ps if p["request_url"] == url]
-            if not cands:
-                reason = "missing"
-                break
             if origin(url) != home:
                 reason = "foreign_origin"
                 break
+            if not cands:
+                reason = "missing"
+                break
             nxt = max(cands, key=lambda p: (p["fetched_at"], -p["page_id"]))
             if nxt["page_id"] in seen:
                 reason = "loop"
