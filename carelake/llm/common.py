@@ -22,6 +22,7 @@ NOT_ALNUM = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+KEPT_POWERS = 1 << 20
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -89,17 +90,23 @@ def words(data: np.ndarray, at: np.ndarray, gaps: np.ndarray = IS_SPACE) -> tupl
     return start, end, np.searchsorted(at, start, "right") - 1
 
 
+def _powers_of(n: int) -> tuple[np.ndarray, np.ndarray]:
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n, b, np.uint64)], dtype=np.uint64) for b in (base, pow(base, -1, 1 << 64)))
+
+
 def prefix_polynomials(values: np.ndarray):
-    """A function from starts and ends of runs of ``values`` to their polynomial hashes, from one running sum."""
+    """A function from starts and ends of runs of ``values`` to their polynomial hashes, from one running sum.
+
+    Powers for runs of up to ``KEPT_POWERS`` values are kept in the process, more are dropped after use.
+    """
     global _powers
-    if len(_powers[0]) <= len(values):
-        base = 0x9E3779B97F4A7C15
-        n = max(1 << 20, len(values) + 1)
-        _powers = tuple(np.cumprod(np.r_[np.uint64(1), np.full(n, b, np.uint64)], dtype=np.uint64)
-                        for b in (base, pow(base, -1, 1 << 64)))
+    if len(values) <= KEPT_POWERS and len(_powers[0]) <= KEPT_POWERS:
+        _powers = _powers_of(KEPT_POWERS)
+    up, down = _powers if len(values) <= KEPT_POWERS else _powers_of(len(values))
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers[0][:len(values)], out=total[1:])
-    return lambda start, end: (total[end] - total[start]) * _powers[1][start]
+    np.cumsum(values * up[:len(values)], out=total[1:])
+    return lambda start, end: (total[end] - total[start]) * down[start]
 
 
 def span_sums(data: np.ndarray, seed: int = 0):
