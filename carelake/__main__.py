@@ -11,12 +11,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from carelake.plans import (claims_jobs, daily, encounter_jobs, fhir_jobs, hl7_jobs, observation_jobs,
-                            patient_jobs)
+from carelake.plans import (care_jobs, claims_jobs, clinical_jobs, daily, encounter_jobs, fhir_jobs, hl7_jobs,
+                            observation_jobs, patient_jobs)
 from carelake.session import build_session
 from carelake.streaming import jobs as stream_jobs
 
-MODULES = (fhir_jobs, patient_jobs, claims_jobs, encounter_jobs, hl7_jobs, observation_jobs, stream_jobs, daily)
+MODULES = (fhir_jobs, patient_jobs, claims_jobs, encounter_jobs, hl7_jobs, observation_jobs, stream_jobs,
+           clinical_jobs, care_jobs, daily)
 
 
 def find_job(name: str):

@@ -22,6 +22,9 @@ LOOKBACK_DAYS = 3
 ENCOUNTER_SPLIT = "2024-01-01T00:00:00Z"
 ZIP_THRESHOLD = 20000
 K_ANONYMITY = 5
+# The bed census covers these days; the extracts end with the last one.
+CENSUS_FIRST_DAY, CENSUS_LAST_DAY = "2023-01-01", "2024-03-31"
+DATA_END = "2024-03-31"
 
 
 def iso_seconds(ts: str) -> str:
