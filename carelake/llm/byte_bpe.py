@@ -109,6 +109,10 @@ class Vocabulary:
         self.pairs = PairTable(*pairs)
         self.known, self.merged = Remembered(), Remembered()
 
+    def forget(self) -> None:
+        """Drop what was remembered but not seen lately."""
+        self.known.old, self.merged.old = {}, {}
+
     def pieces(self, unit: bytes) -> list[bytes]:
         return [p.encode() for p in self.pattern.findall(unit.decode("utf-8", "replace"))]
 

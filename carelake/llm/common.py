@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,25 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def tidied(work: Callable) -> Callable:
+    """``work`` on Arrow batches, which returns free memory to the system before and after, as Python workers live on."""
+
+    def run(batches):
+        release_memory()
+        yield from work(batches)
+        release_memory()
+
+    return run
+
+
+def release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

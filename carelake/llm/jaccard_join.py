@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.common import LOWER, bounded_batches, chunks, mixed, span_hashes, stored, words
+from carelake.llm.common import LOWER, bounded_batches, chunks, mixed, span_hashes, stored, tidied, words
 from carelake.operators.identity import connected_components
 
 #: Counters of how many texts hold a shingle (4 MB), sent in parts.
@@ -98,7 +98,7 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
 
     schema = "part long, counts binary"
     found = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.uint32)
-    for row in texts.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
+    for row in texts.select("text").mapInArrow(tidied(count), schema).repartition("part").mapInArrow(tidied(add), schema).collect():
         found[row.part] = np.frombuffer(row.counts, np.uint32)
     return found.ravel()
 
@@ -130,7 +130,7 @@ def sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 ["doc_id", "n_shingles", "set_key", "heads", "hidden", *BITMAP])
 
     schema = "doc_id long, n_shingles long, set_key long, heads array<long>, hidden long, " + ", ".join(f"{b} long" for b in BITMAP)
-    return stored(texts.select("doc_id", "text").mapInArrow(sketch, schema))
+    return stored(texts.select("doc_id", "text").mapInArrow(tidied(sketch), schema))
 
 
 def grouped(shingles: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -181,8 +181,8 @@ def candidate_groups(sketched: DataFrame) -> DataFrame:
         return pa.Table.from_batches([shared(*(np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("shingles", "keys")))])
 
     schema = "shingle long, set_key long, root long"
-    met = heads.mapInArrow(least, "part long, shingles binary, keys binary").groupBy("part").applyInArrow(between, schema)
-    return stored(heads.mapInArrow(within, schema).unionByName(met))
+    met = heads.mapInArrow(tidied(least), "part long, shingles binary, keys binary").groupBy("part").applyInArrow(between, schema)
+    return stored(heads.mapInArrow(tidied(within), schema).unionByName(met))
 
 
 def leaves_of(sketched: DataFrame, groups: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def compared(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int,
     ids = stored(leaves.select("set_key", "doc_id").join(used, "set_key"))
     few = ids.count() <= SENT_IDS
     sets = stored(texts.join(F.broadcast(ids) if few else ids, "doc_id").select("set_key", "text")
-                  .mapInArrow(build, "set_key long, shingles binary, profile binary"))
+                  .mapInArrow(tidied(build), "set_key long, shingles binary, profile binary"))
 
     def both(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
         side = lambda name: sets.select(F.col("set_key").alias(name), F.col(value).alias(f"{value}_{name}"))
@@ -232,9 +232,9 @@ def compared(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int,
     # The bitmaps of long sets are full. How many shingles fall into each class bounds their overlap instead.
     long = sets.where("profile is not null").select("set_key", "profile")
     far = both(pairs, long, "profile")
-    near = far.mapInArrow(possible, "a long, b long")
+    near = far.mapInArrow(tidied(possible), "a long, b long")
     pairs = stored(pairs.join(far.select("a", "b"), ["a", "b"], "left_anti").unionByName(near))
-    return stored(both(pairs, sets, "shingles").mapInArrow(similar, "a long, b long"))
+    return stored(both(pairs, sets, "shingles").mapInArrow(tidied(similar), "a long, b long"))
 
 
 def first_pairs(groups: DataFrame) -> DataFrame:

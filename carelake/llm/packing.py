@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.byte_bpe import word_ends
-from carelake.llm.common import bounded_batches, stored, tokenizer_file
+from carelake.llm.common import bounded_batches, stored, tidied, tokenizer_file
 
 #: A leaf is packed when it has so many pieces or token ids.
 LEAF_PIECES, LEAF_IDS = 1 << 16, 1 << 24
@@ -90,9 +90,10 @@ def packed_leaves(documents: DataFrame, path: str, capacity: int, separator: int
                 held, pieces, size, number = [], 0, 0, number + 1
         if held:
             yield from leaf(held, number)
+        vocabulary.forget()
 
     return stored(documents.select("doc_id", "text").mapInArrow(
-        pack, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, bin long, offset long, fill long"))
+        tidied(pack), "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, bin long, offset long, fill long"))
 
 
 def packed(documents: DataFrame, capacity: int = 2048, separator: int = 0, vocabulary_file: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.common import LOWER, bounded_batches, chunks, span_hashes, stored, words
+from carelake.llm.common import LOWER, bounded_batches, chunks, span_hashes, stored, tidied, words
 
 #: Most labelled texts of each class that the model is fitted on.
 SAMPLE = {1: 1500, 0: 3000}
@@ -188,7 +188,7 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
             weights, bias = calibrated(held.column(0).combine_chunks(), held.column(1).to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([bias])], ["weights", "bias"])
 
-    model = sample.orderBy("doc_id", "text").select("text", "toxic").coalesce(1).mapInArrow(train, "weights binary, bias double").first()
+    model = sample.orderBy("doc_id", "text").select("text", "toxic").coalesce(1).mapInArrow(tidied(train), "weights binary, bias double").first()
     weights = np.frombuffer(model.weights, np.float32) if model else np.zeros(1 << BUCKET_BITS, np.float32)
     shared = documents.sparkSession.sparkContext.broadcast((weights, model.bias if model else -4.0))
 
@@ -196,5 +196,5 @@ def toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores(batch.column(1), *shared.value))], ["doc_id", "score"])
 
-    return (documents.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return (documents.select("doc_id", "text").mapInArrow(tidied(score), "doc_id long, score double")
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")))
