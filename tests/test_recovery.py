@@ -1,6 +1,7 @@
 """Topics of many files, extreme values, reruns and broken page chains."""
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from carelake.plans import claims_jobs, encounter_jobs, fhir_jobs
 from carelake.operators.merge import committed_versions
 from carelake.session import lake_root
 from carelake.sources.fhir_api import FhirSearchReader, SlicePartition
-from carelake.sources.tables import read_table
+from carelake.sources.tables import TOPIC_FILES, read_table
 from carelake.streaming import jobs as stream_jobs
 from carelake.streaming.observations import parse_observations
 
@@ -28,6 +29,16 @@ def test_topic_of_many_files(spark, sf001, tmp_path):
     assert seen(stream_jobs.stream_mask(spark, str(tmp_path))) == seen(parse_observations(rows).where("valid"))
 
 
+def test_restarts_take_in_all_new_files_at_once(spark, sf001, tmp_path):
+    rows = read_table(spark, sf001, "obs_stream").where("event_seq % 40 = 0")
+    for name in TOPIC_FILES:
+        rows.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    masked = stream_jobs.stream_mask_restart(spark, str(tmp_path))
+    assert Counter(r.run_no for r in masked.collect()) == dict.fromkeys((1, 2, 3), parse_observations(rows).where("valid").count())
+    batches = spark.read.parquet(f"{lake_root(spark, str(tmp_path))}/stream/mask_restart/clean").select("batch_id").distinct()
+    assert batches.count() == 3
+
+
 def test_large_numbers_stop_no_job(spark, sf001):
     payload = json.dumps({"resourceType": "Observation", "id": "o", "meta": {"versionId": "1706752800000"}})
     row = parse_observations(spark.createDataFrame([(payload,)], "payload string")).first()
