@@ -2,9 +2,10 @@
 
 Two interpolated modified Kneser-Ney models per language judge a text. One predicts the characters
 of its words. The other predicts each common word, or that a rare one follows, from the two words
-before it. Spark counts the n-grams of all texts; discounts follow from the counts of counts. Counts
-are kept as sorted arrays of 64-bit n-gram hashes, one per order. Each language has its own lower and
-upper bound of perplexity, set around the middle of its texts.
+before it. Spark counts the n-grams of all texts, told apart by 64-bit hashes, and computes the
+probability of each. Tasks hold the frequent ones as sorted arrays; the others found in a text are
+joined with the table of all. Each language has its own lower and upper bound of perplexity, set
+around the middle of its texts.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ LETTER_ORDER, WORD_ORDER = 4, 3
 COMMON_SHARE = 1e-3
 #: Each batch reports words of this share of it, so a word's total is short by at most this share.
 REPORTED_SHARE = COMMON_SHARE / 20
-#: n-grams of a smaller share of their order and language count as unseen, so an order has at most 4,194,304.
-LEAST_SHARE = 2.0**-22
+#: Tasks hold the n-grams that are at least this share of all, so at most 4,194,304 of an order. Others are joined.
+HELD_SHARE = 2.0**-22
 #: Below the unigrams every character, or common word, is as likely.
 ANY = 2.0**-12
 #: Bounds lie this many spreads (distance from the median to the quartiles) from the median.
@@ -34,6 +35,7 @@ LEAST_SPREAD = 0.1
 #: As above, for what word order costs beyond the same words in any order, scaled by the root of the text's length.
 ORDER_SPREADS, LEAST_ORDER_SPREAD = 8.0, 0.5
 REMEMBERED = 1_000_000
+NO_GRAMS = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
 JUNK = np.zeros(256, bool)
 JUNK[np.frombuffer(b"#*$%&|<>", np.uint8)] = True
 
@@ -125,13 +127,13 @@ def letter_symbols(language: str, data: np.ndarray, at: np.ndarray) -> tuple[np.
 
 
 def counts(texts: DataFrame, symbols_of: Callable, highest: int) -> DataFrame:
-    """(lang, order, key, context, n): Kneser-Ney counts of each n-gram in all texts of a language.
+    """(lang, order, key, context, ending, times, n): how often each n-gram occurs in all texts of a language, and its Kneser-Ney count.
 
-    n-grams of the highest order, and those at a beginning, count how often they occur. All
-    others count the different n-grams that they end. ``symbols_of`` gives the symbols of some
-    texts, their places and how often each counts.
+    That is the same for n-grams of the highest order and those at a beginning. All others count
+    the different n-grams that they end. ``ending`` is the n-gram without its first symbol.
+    ``symbols_of`` gives the symbols of some texts, their places and how often each counts.
     """
-    names = ["lang", "order", "key", "context", "ending", "short", "n"]
+    names = ["lang", "order", "key", "context", "ending", "short", "times"]
 
     def count(batches):
         for batch in batches:
@@ -153,84 +155,125 @@ def counts(texts: DataFrame, symbols_of: Callable, highest: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([language] * len(first), pa.string()), pa.array(np.full(len(first), order)), *(pa.array(rows[k, first]) for k in range(4)), pa.array(n)], names)
 
-    seen = stored(texts.select("text", "lang").mapInArrow(tidied(count), "lang string, order long, key long, context long, ending long, short long, n long")
-                  .groupBy("lang", "order", "key").agg(*(F.max(c).alias(c) for c in ("context", "ending", "short")), F.sum("n").alias("n")))
+    seen = stored(texts.select("text", "lang").mapInArrow(tidied(count), "lang string, order long, key long, context long, ending long, short long, times long")
+                  .groupBy("lang", "order", "key").agg(*(F.max(c).alias(c) for c in ("context", "ending", "short")), F.sum("times").alias("times")))
     endings = seen.where("order > 1").groupBy("lang", (F.col("order") - 1).alias("order"), F.col("ending").alias("key")).agg(F.count("*").alias("endings"))
-    total = seen.groupBy("lang", "order").agg(F.sum("n").alias("total"))
-    often = seen.join(F.broadcast(total), ["lang", "order"]).where(F.col("n") >= LEAST_SHARE * F.col("total"))
-    n = F.when((F.col("order") == highest) | (F.col("short") == 1), F.col("n")).otherwise(F.coalesce("endings", F.lit(1)))
-    return often.join(endings, ["lang", "order", "key"], "left").select("lang", "order", "key", "context", n.alias("n"))
+    n = F.when((F.col("order") == highest) | (F.col("short") == 1), F.col("times")).otherwise(F.coalesce("endings", F.lit(1)))
+    return seen.join(endings, ["lang", "order", "key"], "left").select("lang", "order", "key", "context", "ending", "times", n.alias("n"))
 
 
-class Model:
-    """One language's n-grams as sorted arrays of hashes.
+def probabilities(texts: DataFrame, symbols_of: Callable = letter_symbols, highest: int = LETTER_ORDER) -> list[DataFrame]:
+    """Per order, (lang, key, context, times, p, rest, alone) of every n-gram.
 
-    Each order has the discounted share of every n-gram in its context, and what the discounts
-    of a context leave to the next lower order. Discounts differ for counts of one, two and more.
+    ``p`` is the probability of its last symbol after the others, and ``alone`` after none. It is
+    the discounted share of the n-gram in its context, and of what the discounts leave (``rest``)
+    the probability by the next lower order. Discounts differ for counts of one, two and more.
     """
+    table = stored(counts(texts, symbols_of, highest))
+    of = [F.greatest(F.lit(1), F.count_if(F.col("n") == k)) for k in (1, 2, 3, 4)]
+    y = of[0] / (of[0] + 2 * of[1])
+    discounts = [F.least(F.greatest(k - (k + 1) * y * of[k] / of[k - 1], F.lit(0.1)), F.lit(most)).alias(f"d{k}") for k, most in ((1, 0.9), (2, 1.8), (3, 2.7))]
+    found: list[DataFrame] = []
+    for order in range(1, highest + 1):
+        own = table.where(F.col("order") == order)
+        own = own.join(F.broadcast(own.groupBy("lang").agg(*discounts)), "lang").withColumn("discount", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")))
+        contexts = own.groupBy("lang", "context").agg(F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("rest"))
+        own = own.join(contexts, ["lang", "context"])
+        if found:
+            own = own.join(found[-1].select("lang", F.col("key").alias("ending"), F.col("p").alias("lower"), "alone"), ["lang", "ending"])
+        p = (F.col("n") - F.col("discount")) / F.col("total") + F.col("rest") * (F.col("lower") if found else F.lit(ANY))
+        found.append(stored(own.select("lang", "key", "context", "times", p.alias("p"), "rest", (F.col("alone") if found else p).alias("alone"))))
+    return found
+
+
+def places(keys: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``key`` are among the sorted ``keys``, and where those are."""
+    at = np.searchsorted(keys, key)
+    held = np.flatnonzero(at < len(keys))
+    held = held[keys[at[held]] == key[held]]
+    return held, at[held]
+
 
-    def __init__(self, orders: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]):
+class Model:
+    """One language's frequent n-grams as sorted arrays of hashes, with their probabilities and what each context leaves to others."""
+
+    def __init__(self, orders: dict[int, tuple[np.ndarray, ...]]):
         self.levels = {}
         self.known = np.zeros(0, np.uint64), np.zeros(0)
-        for order, (keys, contexts, n) in orders.items():
+        for order, (keys, contexts, p, rest) in orders.items():
             sort = np.argsort(keys)
-            keys, contexts, n = keys[sort], contexts[sort], n[sort].astype(np.float64)
-            of = [max(1, np.count_nonzero(n == k)) for k in (1, 2, 3, 4)]
-            y = of[0] / (of[0] + 2 * of[1])
-            discounts = np.clip([k - (k + 1) * y * of[k] / of[k - 1] for k in (1, 2, 3)], 0.1, [0.9, 1.8, 2.7])
-            discount = discounts[np.minimum(n, 3).astype(int) - 1]
-            contexts, at = np.unique(contexts, return_inverse=True)
-            total = np.bincount(at, n)
-            rest = np.bincount(at, discount) / total
-            self.levels[order] = keys, (n - discount) / total[at], rest[at], contexts, rest
-
-    def costs(self, symbols: np.ndarray, place: np.ndarray, highest: int) -> np.ndarray:
-        """Negative log2 probability of each symbol after those before it, from n-grams up to ``highest``."""
-        p = np.full(len(symbols), ANY)
-        for order, key, context, _ in grams(symbols, place, min(highest, len(self.levels))):
-            keys, shares, rests, contexts, rest = self.levels[order]
-            at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            share, left = shares[at], rests[at]
-            new = np.flatnonzero(keys[at] != key)
-            of = np.minimum(np.searchsorted(contexts, context[new]), len(contexts) - 1)
-            share[new], left[new] = 0, np.where(contexts[of] == context[new], rest[of], 1)
-            p = share + left * p
-        return -np.log2(p)
+            contexts, first = np.unique(contexts, return_index=True)
+            self.levels[order] = keys[sort], p[sort], contexts, rest[first]
+
+    def costs(self, symbols: np.ndarray, place: np.ndarray, highest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Negative log2 probability of each symbol after those before it, from n-grams up to ``highest``.
+
+        Also each symbol's longest n-gram, and whether the model lacks it.
+        """
+        found = {order: (key, context) for order, key, context, _ in grams(symbols, place, highest)}
+        p, rare = np.ones(len(symbols)), np.zeros(len(symbols), bool)
+        todo = np.arange(len(symbols))
+        for order in sorted(self.levels, reverse=True):
+            keys, shares, contexts, rest = self.levels[order]
+            held, at = places(keys, found[order][0][todo])
+            p[todo[held]] *= shares[at]
+            todo = np.delete(todo, held)
+            if order == highest:
+                rare[todo] = True
+            # What the context leaves goes to the next lower order.
+            of, at = places(contexts, found[order][1][todo])
+            p[todo[of]] *= rest[at]
+        p[todo] *= ANY
+        return -np.log2(p), found[highest][0], rare
 
     def bits(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Negative log2 probability of each word, from the probabilities of its characters."""
         symbols, place, word = letters(data, start, end)
-        return np.bincount(word, self.costs(symbols, place, LETTER_ORDER), len(start))
+        return np.bincount(word, self.costs(symbols, place, LETTER_ORDER)[0], len(start))
 
     def known_bits(self, key: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """As ``bits``, for words with sorted hashes ``key``; up to ``REMEMBERED`` words are computed once."""
+        """As ``bits``, for words with sorted hashes ``key``, but NaN for words with n-grams that the model lacks.
+
+        Up to ``REMEMBERED`` words are computed once.
+        """
         keys, bits = self.known if len(self.known[0]) < REMEMBERED else (key[:0], np.zeros(0))
         at = np.searchsorted(keys, key)
         new = np.flatnonzero(np.r_[keys, np.uint64(0)][at] != key) if len(keys) else np.arange(len(key))
         if len(new):
-            keys, bits = np.insert(keys, at[new], key[new]), np.insert(bits, at[new], self.bits(data, start[new], end[new]))
+            symbols, place, word = letters(data, start[new], end[new])
+            cost, _, rare = self.costs(symbols, place, LETTER_ORDER)
+            keys, bits = np.insert(keys, at[new], key[new]), np.insert(bits, at[new], np.bincount(word, np.where(rare, np.nan, cost), len(new)))
             self.known = keys, bits
         return bits[np.searchsorted(keys, key)]
 
 
-def fitted(texts: DataFrame, symbols_of: Callable = letter_symbols, highest: int = LETTER_ORDER) -> dict[str, Model]:
-    """A model per language. ``LEAST_SHARE`` bounds the size of each order, and one order is gathered at a time."""
-    table = stored(counts(texts, symbols_of, highest))
+def held(levels: dict[int, DataFrame]) -> tuple[dict[str, Model], float]:
+    """A model per language of the n-grams that occur often enough, and how often that is. One order is gathered at a time."""
     found: dict[str, dict] = {}
-    for row in table.select("lang", "order").distinct().collect():
-        own = table.where((F.col("lang") == row.lang) & (F.col("order") == row.order)).select("key", "context", "n").toArrow()
-        found.setdefault(row.lang, {})[row.order] = tuple(own.column(k).to_numpy() for k in range(3))
-    return {lang: Model(dict(sorted(orders.items()))) for lang, orders in found.items()}
+    for order, level in levels.items():
+        # Each symbol ends one n-gram of every order, so this is the same for all orders.
+        least = HELD_SHARE * (level.agg(F.sum("times")).first()[0] or 0)
+        rows = level.where(F.col("times") >= least).select("lang", "key", "context", "p", "rest").toArrow()
+        spoken = rows.column(0).combine_chunks().dictionary_encode()
+        number, columns = spoken.indices.to_numpy(), [rows.column(k).to_numpy() for k in range(1, 5)]
+        for n, language in enumerate(spoken.dictionary.to_pylist()):
+            found.setdefault(language, {})[order] = tuple(c[number == n] for c in columns)
+    return {language: Model(orders) for language, orders in found.items()}, least
+
+
+def fitted(texts: DataFrame) -> dict[str, Model]:
+    """A model of the characters of words per language."""
+    return held(dict(enumerate(probabilities(texts), 1)))[0]
 
 
-def fitted_order(texts: DataFrame, common: dict[str, np.ndarray]) -> dict[str, Model]:
-    """A model of word order per language."""
+def order_probabilities(texts: DataFrame, common: dict[str, np.ndarray]) -> DataFrame:
+    """The longest n-grams of common words, as in ``probabilities``, but ``p`` is relative to the last word's probability in any order."""
 
     def symbols_of(language, data, at):
         start, end, text = words(data, at)
         return *in_order(span_hashes(data, start, end), text, common.get(language, np.zeros(0, np.uint64))), np.ones(len(start))
 
-    return fitted(texts, symbols_of, WORD_ORDER)
+    return probabilities(texts, symbols_of, WORD_ORDER)[-1].withColumn("p", F.col("p") / F.col("alone"))
 
 
 def per_text(values: np.ndarray, text: np.ndarray, rows: int) -> np.ndarray:
@@ -283,34 +326,55 @@ def quality(documents: DataFrame) -> DataFrame:
     bounded_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text", "lang")
     common = common_words(texts)
-    shared = documents.sparkSession.sparkContext.broadcast((fitted(texts), fitted_order(texts, common), common))
-    names = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "bits", "order_bits"]
+    # Every n-gram of the texts is in these tables, so shorter ones are not needed.
+    tables = {LETTER_ORDER: probabilities(texts)[-1], WORD_ORDER: order_probabilities(texts, common)}
+    (spellings, least), (orders, least_order) = (held({order: table}) for order, table in tables.items())
+    shared = documents.sparkSession.sparkContext.broadcast((spellings, orders, common))
+    names = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "bits", "order_bits", "rare"]
 
     def measure(batches):
         for batch in batches:
             spelling, order, often = shared.value
+            none = Model({LETTER_ORDER: NO_GRAMS}), Model({WORD_ORDER: NO_GRAMS})
             languages = batch.column(2).fill_null("").to_numpy(zero_copy_only=False)
             for row, data, at in chunks(batch.column(1), rows=4096):
                 own = batch.slice(row, len(at) - 1)
                 start, end, text = words(data, at)
                 word = span_hashes(data, start, end)
-                bits, order_bits = np.full(len(own), np.nan), np.zeros(len(own))
+                bits, order_bits = np.zeros(len(own)), np.zeros(len(own))
                 spoken = languages[row:row + len(own)]
+                rare_text, rare_key = [text[:0]], [np.zeros(0, np.int64)]
                 for language in set(spoken):
-                    of = (spoken == language)[text]
-                    if of.any():
+                    of = np.flatnonzero((spoken == language)[text])
+                    if len(of):
                         key, first, last, index = distinct(data, start[of], end[of], word[of])
-                        cost = np.bincount(text[of], spelling[language].known_bits(key, data, first, last)[index], len(own))
-                        size = np.bincount(text[of], minlength=len(own))
-                        np.divide(cost, size, out=bits, where=size > 0)
+                        letter_model, order_model = spelling.get(language, none[0]), order.get(language, none[1])
+                        cost = letter_model.known_bits(key, data, first, last)[index]
+                        bits += np.bincount(text[of], np.nan_to_num(cost), len(own))
+                        # Words with rare n-grams are taken apart at each place.
+                        odd = of[np.isnan(cost)]
+                        symbols, place, at_word = letters(data, start[odd], end[odd])
                         line = in_order(word[of], text[of], often.get(language, word[:0]))
-                        order_bits += np.bincount(text[of], order[language].costs(*line, WORD_ORDER) - order[language].costs(*line, 1), len(own))
+                        for total, of_text, (cost, key, rare) in ((bits, text[odd][at_word], letter_model.costs(symbols, place, LETTER_ORDER)),
+                                                                  (order_bits, text[of], order_model.costs(*line, WORD_ORDER))):
+                            total += np.bincount(of_text, np.where(rare, 0, cost), len(own))
+                            rare_text.append(of_text[rare])
+                            rare_key.append(key[rare])
+                rare_text, rare_key = np.concatenate(rare_text), np.concatenate(rare_key)
+                rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.bincount(rare_text, minlength=len(own)))], pa.int32()), pa.array(rare_key[np.argsort(rare_text, kind="stable")]))
                 yield pa.RecordBatch.from_arrays([own.column(0), pa.array(spoken, pa.string()), *(pa.array(m) for m in measures(data, at, start, end, text, word)),
-                                                  pa.array(bits, from_pandas=True), pa.array(order_bits)], names)
+                                                  pa.array(bits), pa.array(order_bits), rare], names)
 
     found = stored(texts.mapInArrow(tidied(measure), "doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-                                             "bits double, order_bits double")
+                                             "bits double, order_bits double, rare array<long>")
+                   .withColumn("row", F.monotonically_increasing_id())
                    .withColumn("base_failed", (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)))
+    # Hashes of both models differ, so one join finds the rare n-grams of both.
+    costs = (tables[LETTER_ORDER].where(F.col("times") < least).select("lang", "key", (-F.log2("p")).alias("b"), F.lit(0.0).alias("o"))
+             .unionByName(tables[WORD_ORDER].where(F.col("times") < least_order).select("lang", "key", F.lit(0.0).alias("b"), (-F.log2("p")).alias("o"))))
+    rest = found.select("row", "lang", F.explode("rare").alias("key")).join(costs, ["lang", "key"]).groupBy("row").agg(F.sum("b").alias("b"), F.sum("o").alias("o"))
+    found = stored(found.drop("rare").join(rest, "row", "left").withColumns({
+        "bits": F.try_divide(F.col("bits") + F.coalesce("b", F.lit(0.0)), "n_words"), "order_bits": F.col("order_bits") + F.coalesce("o", F.lit(0.0))}))
     sound = found.where("not base_failed")
     usual = sound.groupBy("lang").agg(F.percentile_approx(F.col("order_bits") / F.col("n_words"), 0.5, 10_000).alias("usual"))
     order_cost = (F.col("order_bits") - F.col("usual") * F.col("n_words")) / F.sqrt("n_words")

@@ -72,3 +72,14 @@ def test_shuffled_words_are_rejected(spark):
     kept = {r.doc_id: r.kept for r in quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert not any(kept[i] for i in range(400, 410))
     assert sum(kept[i] for i in range(400)) >= 396
+
+
+def test_rare_ngrams_count_as_frequent_ones(spark, data_dir, monkeypatch):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    costs = []
+    for share in (0.0, 1e-3, 1.0):
+        monkeypatch.setattr(perplexity, "HELD_SHARE", share)
+        rows = quality(docs).orderBy("doc_id").collect()
+        costs.append(np.array([(r.kept, np.log(r.perplexity or 1), r.order_cost or 0) for r in rows], float))
+    np.testing.assert_allclose(costs[1], costs[0], atol=1e-6)
+    np.testing.assert_allclose(costs[2], costs[0], atol=1e-6)
