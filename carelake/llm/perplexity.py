@@ -22,8 +22,6 @@ from carelake.llm.common import BATCH_BYTES, bounded_batches, chunks, mixed, num
 LETTER_ORDER, WORD_ORDER = 4, 3
 #: Words that are at least this share of their language's are told apart in the model of word order.
 COMMON_SHARE = 1e-3
-#: Each batch reports words of this share of it, so a word's total is short by at most this share.
-REPORTED_SHARE = COMMON_SHARE / 20
 #: Tasks hold the n-grams that are at least this share of all, so at most 4,194,304 of an order. Others are joined.
 HELD_SHARE = 2.0**-22
 #: Below the unigrams every character, or common word, is as likely.
@@ -102,11 +100,9 @@ def common_words(texts: DataFrame) -> dict[str, np.ndarray]:
                 found = [span_hashes(data, *words(data, at)[:2]) for _, data, at in chunks(own, rows=1 << 16, size=BATCH_BYTES)]
                 word = np.concatenate(found)
                 first, index = numbered(word)
-                n = np.bincount(index, minlength=len(first))
-                often = n >= REPORTED_SHARE * len(word)
-                yield pa.RecordBatch.from_arrays([pa.array([language] * (int(often.sum()) + 1), pa.string()),
-                                                  pa.array([None, *word[first[often]].view(np.int64).tolist()], pa.int64()), pa.array(np.r_[len(word), n[often]])],
-                                                 ["lang", "word", "n"])
+                keys = np.r_[np.int64(0), word[first].view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array([language] * len(keys), pa.string()), pa.array(keys, mask=np.arange(len(keys)) == 0),
+                                                  pa.array(np.r_[len(word), np.bincount(index, minlength=len(first))])], ["lang", "word", "n"])
 
     # The row without a word has the number of all words.
     seen = stored(texts.select("text", "lang").mapInArrow(tidied(count), "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")))

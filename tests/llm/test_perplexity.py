@@ -83,3 +83,10 @@ def test_rare_ngrams_count_as_frequent_ones(spark, data_dir, monkeypatch):
         costs.append(np.array([(r.kept, np.log(r.perplexity or 1), r.order_cost or 0) for r in rows], float))
     np.testing.assert_allclose(costs[1], costs[0], atol=1e-6)
     np.testing.assert_allclose(costs[2], costs[0], atol=1e-6)
+
+
+def test_common_words_are_counted_in_full(spark):
+    """"x" is just common over both texts, but very rare in the first."""
+    texts = [" ".join(["a"] * 99_996 + ["x"] * 4), " ".join(["b"] * 902 + ["x"] * 98)]
+    first, second = (spark.createDataFrame([(t, "en")], "text string, lang string") for t in texts)
+    assert len(perplexity.common_words(first.union(second))["en"]) == 3
