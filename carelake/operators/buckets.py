@@ -42,7 +42,8 @@ def merge_buckets(spark: SparkSession, root: str, updates: DataFrame, keys: list
     touched = [r[0] for r in updates.select(bucket).distinct().collect()]
     if touched or not committed_versions(spark, f"{root}/_places"):
         rows = read_buckets(spark, root, updates.schema, touched).unionByName(updates)
-        merged = pick_one(rows, keys, ranking, prefer).withColumn("_bucket", bucket).repartition("_bucket")
+        # Rows move once: a bucket holds all rows of its keys, so the best ones are found where it is written.
+        merged = pick_one(rows.withColumn("_bucket", bucket).repartition("_bucket"), ["_bucket", *keys], ranking, prefer)
         written = write_version(merged, f"{root}/rows", partition_by=("_bucket",)).removeprefix(f"{root}/")
         places |= {b: f"{written}/_bucket={b}" for b in touched}
         write_version(spark.createDataFrame(sorted(places.items()), PLACES).coalesce(1), f"{root}/_places")

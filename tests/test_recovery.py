@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from carelake.functions import json as J
 from carelake.functions.patterns import ZIP3_SHAPE
+from carelake.operators import buckets
 from carelake.operators.claims import load_claims
 from carelake.plans import claims_jobs, encounter_jobs, fhir_jobs
-from carelake.operators.merge import committed_versions
+from carelake.operators.merge import committed_versions, write_version
 from carelake.session import lake_root
 from carelake.sources.fhir_api import FhirSearchReader, SlicePartition
 from carelake.sources.tables import TOPIC_FILES, read_table
@@ -75,3 +76,18 @@ def test_broken_page_chains_fail(monkeypatch, following):
     monkeypatch.setattr(reader, "_transport", type("Pages", (), pages))
     with pytest.raises(ValueError, match="incomplete"):
         list(reader.read(SlicePartition("Patient", None, None)))
+
+
+def test_merges_shuffle_rows_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def write(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_version(df, *args, **options)
+
+    monkeypatch.setattr(buckets, "write_version", write)
+    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, "new"), (None, 1, "x"), ("b", 1, "y")], "k string, n int, v string")
+    for _ in range(2):
+        merged = buckets.merge_buckets(spark, str(tmp_path / "t"), rows, ["k"], [F.col("n")])
+        assert sorted(r.v for r in merged.collect()) == ["new", "x", "y"]
+    assert [p.count("Exchange hashpartitioning") for p in plans if "_bucket" in p] == [1, 1]
