@@ -373,7 +373,7 @@ def quality(documents: DataFrame) -> DataFrame:
         "bits": F.try_divide(F.col("bits") + F.coalesce("b", F.lit(0.0)), "n_words"), "order_bits": F.col("order_bits") + F.coalesce("o", F.lit(0.0))}))
     sound = found.where("not base_failed")
     usual = sound.groupBy("lang").agg(F.percentile_approx(F.col("order_bits") / F.col("n_words"), 0.5, 10_000).alias("usual"))
-    order_cost = (F.col("order_bits") - F.col("usual") * F.col("n_words")) / F.sqrt("n_words")
+    order_cost = F.try_divide(F.col("order_bits") - F.col("usual") * F.col("n_words"), F.sqrt("n_words"))
     quartile = (sound.join(F.broadcast(usual), "lang").groupBy("lang", "usual")
                 .agg(F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000).alias("q"), F.percentile_approx(order_cost, [0.5, 0.75], 10_000).alias("o")))
     middle, low, high = F.col("q")[1], F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(LEAST_SPREAD)), F.greatest(F.col("q")[2] - F.col("q")[1], F.lit(LEAST_SPREAD))

@@ -90,3 +90,11 @@ def test_common_words_are_counted_in_full(spark):
     texts = [" ".join(["a"] * 99_996 + ["x"] * 4), " ".join(["b"] * 902 + ["x"] * 98)]
     first, second = (spark.createDataFrame([(t, "en")], "text string, lang string") for t in texts)
     assert len(perplexity.common_words(first.union(second))["en"]) == 3
+
+
+def test_texts_without_words_beside_sound_ones(spark):
+    """Made-up texts: the language has bounds, which texts without words are held against."""
+    sound = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, sound, "en"), (2, None, "en"), (3, " \n", "en")], "doc_id long, text string, lang string")
+    rows = {r.doc_id: r for r in check(docs)}
+    assert [(rows[i].kept, rows[i].order_cost) for i in (2, 3)] == [(False, None)] * 2 and rows[1].order_cost is not None
