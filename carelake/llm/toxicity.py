@@ -21,6 +21,8 @@ GRAMS = (3, 4, 5, 6)
 BUCKET_BITS = 18
 SIZE = 4
 PASSAGE = 12
+#: Words whose n-grams are looked up at a time.
+BLOCK_WORDS = 1 << 14
 PRIOR = 10
 ROUNDS, STEPS, RATE, DECAY = 10, 10, 4.0, 1e-4
 THRESHOLD = 0.3
@@ -33,10 +35,10 @@ LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
 def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Different words of a column as n-gram buckets, and the words of each passage.
 
-    Returns the buckets, the word that holds each, the words in order, where each passage begins
-    and the text of each word. Passages overlap by half.
+    Returns the buckets word by word, how many each word has, the words in order, where each
+    passage begins and the text of each word. Passages overlap by half.
     """
-    grams, holders, order, owner, known = [], [], [], [], 0
+    grams, counts, order, owner, known = [], [], [], [], 0
     for row, data, at in chunks(column, rows=4096):
         data = LETTERS[data]
         start, end, text = words(data, at)
@@ -49,13 +51,16 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
         inner = np.arange(n.sum()) + np.repeat(1 + 2 * np.arange(len(n)), n)
         line[inner] = data[np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)]
         word = np.repeat(np.arange(len(n)), n + 2)
-        grams.append((span_hashes(line, edge[:-1], edge[1:], 1) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
-        holders.append((np.arange(len(n)) + known).astype(np.int32))
+        own = [(span_hashes(line, edge[:-1], edge[1:], 1) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)]
+        holders = [np.arange(len(n), dtype=np.int32)]
         for g in GRAMS:
             a = np.flatnonzero(word[:len(line) - g + 1] == word[g - 1:]) if len(line) >= g else np.zeros(0, np.int64)
             a = a[n[word[a]] + 2 > g]
-            grams.append((span_hashes(line, a, a + g, 1) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
-            holders.append((word[a] + known).astype(np.int32))
+            own.append((span_hashes(line, a, a + g, 1) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
+            holders.append(word[a].astype(np.int32))
+        holders = np.concatenate(holders)
+        grams.append(np.concatenate(own)[np.argsort(holders, kind="stable")])
+        counts.append(np.bincount(holders, minlength=len(n)))
         order.append(index + known)
         owner.append(text + row)
         known += len(n)
@@ -64,7 +69,7 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     place = np.arange(len(owner)) - np.searchsorted(owner, owner)
     left = np.searchsorted(owner, owner, "right") - np.arange(len(owner))
     begin = np.flatnonzero((place % (PASSAGE // 2) == 0) & ((place == 0) | (left > PASSAGE // 2)))
-    return np.concatenate([none.astype(np.int32), *grams]), np.concatenate([none.astype(np.int32), *holders]), order, begin, owner
+    return np.concatenate([none.astype(np.int32), *grams]), np.concatenate([none, *counts]), order, begin, owner
 
 
 def passage_means(values: np.ndarray, order: np.ndarray, begin: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -73,8 +78,20 @@ def passage_means(values: np.ndarray, order: np.ndarray, begin: np.ndarray, owne
     return (total[end] - total[begin]) / (end - begin)
 
 
-def word_means(weights: np.ndarray, grams: np.ndarray, holders: np.ndarray) -> np.ndarray:
-    return np.bincount(holders, weights[grams]) / np.maximum(np.bincount(holders), 1)
+def word_blocks(grams: np.ndarray, counts: np.ndarray):
+    """Yield runs of words as a slice, with their n-grams, so that no array over all n-grams is made."""
+    edge = np.r_[0, np.cumsum(counts)]
+    for k in range(0, len(counts), BLOCK_WORDS):
+        block = slice(k, min(k + BLOCK_WORDS, len(counts)))
+        yield block, grams[edge[block.start]:edge[block.stop]]
+
+
+def word_means(weights: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    means = np.zeros(len(counts))
+    for block, own in word_blocks(grams, counts):
+        n = counts[block]
+        means[block] = np.bincount(np.repeat(np.arange(len(n)), n), weights[own], len(n)) / np.maximum(n, 1)
+    return means
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> tuple[np.ndarray, float]:
@@ -84,10 +101,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> tuple[np.ndarray,
     worst passage of every text by the model so far and trains vectors and softmax on them.
     """
     rng = np.random.default_rng(seed)
-    grams, holders, order, begin, owner = passages(texts)
-    by_word = np.argsort(holders, kind="stable")
-    grams, holders = grams[by_word], holders[by_word]
-    counts = np.bincount(holders)
+    grams, counts, order, begin, owner = passages(texts)
     first = np.cumsum(counts) - counts
     # How many texts of each class hold each word, and from that each n-gram.
     held = np.unique(owner * len(counts) + order)
@@ -95,7 +109,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> tuple[np.ndarray,
     seen = []
     for y in (0, 1):
         texts_with = np.bincount(held[toxic[held // len(counts)] == y] % len(counts), minlength=len(counts)) if len(held) else np.zeros(0)
-        seen.append(np.bincount(grams, np.repeat(texts_with, counts), 1 << BUCKET_BITS))
+        seen.append(sum((np.bincount(own, np.repeat(texts_with[block], counts[block]), 1 << BUCKET_BITS) for block, own in word_blocks(grams, counts)),
+                        np.zeros(1 << BUCKET_BITS)))
     odds = np.log((seen[1] + PRIOR * n[1] / sum(n)) / n[1]) - np.log((seen[0] + PRIOR * n[0] / sum(n)) / n[0])
     vectors = rng.normal(0, 0.01, (1 << BUCKET_BITS, SIZE))
     vectors[:, 0] += odds
@@ -106,7 +121,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> tuple[np.ndarray,
     # Both classes weigh the same, however rare toxic texts are.
     weight = np.where(toxic == 1, sum(n) / (2 * n[1]), sum(n) / (2 * n[0]))[:, None]
     for _ in range(ROUNDS):
-        score = passage_means(word_means(vectors @ (softmax[:, 1] - softmax[:, 0]), grams, holders), order, begin, owner)
+        score = passage_means(word_means(vectors @ (softmax[:, 1] - softmax[:, 0]), grams, counts), order, begin, owner)
         if not len(score):
             break
         rank = np.lexsort((-score, owner[begin]))
@@ -156,8 +171,8 @@ def scores(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     """Probability that a text's worst passage is toxic; 0 for a text without words."""
     worst = np.full(len(texts), -np.inf)
     for row in range(0, len(texts), 256):
-        grams, holders, order, begin, owner = passages(texts.slice(row, 256))
-        np.maximum.at(worst, owner[begin] + row, passage_means(word_means(weights, grams, holders), order, begin, owner))
+        grams, counts, order, begin, owner = passages(texts.slice(row, 256))
+        np.maximum.at(worst, owner[begin] + row, passage_means(word_means(weights, grams, counts), order, begin, owner))
     return np.where(np.isfinite(worst), 1 / (1 + np.exp(-np.clip(worst + bias, -50, 50))), 0)
 
 

@@ -1,9 +1,12 @@
 """Toxicity scores on held-out labels, and on made-up misspellings."""
 
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
+from carelake.llm import toxicity as toxicity_module
 from carelake.llm.toxicity import toxicity
 
 
@@ -29,3 +32,14 @@ def test_unseen_misspellings_and_odd_rows(spark):
     score = {r.doc_id: r.score for r in toxicity(docs, labels).collect()}
     assert score[1000] > 0.3 > max(score[1001], score[1002], score[1003], score[1004])
     assert toxicity(docs, labels.limit(0)).where("predicted = 1").count() == 0
+
+
+def test_training_holds_no_array_over_all_ngrams():
+    rng = np.random.default_rng(2)
+    texts = pa.array([" ".join("".join(w) for w in rng.choice(list("abcdefghijklmnop"), (500, 9))) for _ in range(400)])
+    tracemalloc.start()
+    toxicity_module.fit(texts, np.arange(400) % 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # 200,000 different words have about 6 million n-grams of 4 bytes each.
+    assert peak < 160e6
