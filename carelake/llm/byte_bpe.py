@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+import re
 from functools import cache
 from hashlib import sha256
 
@@ -21,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from carelake.llm.common import bounded_batches, text_bytes, tokenizer_file
+from carelake.llm.common import LOWER, bounded_batches, text_bytes, tokenizer_file
 
 #: Splits a text into the pieces that are encoded separately.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,10 +31,17 @@ LAST_LATIN = "\u024f"
 NEVER = np.int32(2**31 - 1)
 LONGEST_ROW = 256
 #: Units and pieces remembered at a time; those used since the last change of generation stay.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 BUCKETS = np.array([*range(2, 17), 20, 24, 32, 48, 64, 128, LONGEST_ROW])
 GOLD = np.uint64(0x9E3779B97F4A7C15)
 
+# What the word pattern takes each ASCII character for, and the endings it leaves with an apostrophe.
+SPACE, DIGIT, LETTER, OTHER = range(4)
+KIND = np.array([SPACE if regex.match(r"\s", chr(b)) else DIGIT if 0x30 <= b <= 0x39 else LETTER if chr(b).isalpha() or b >= 0x80 else OTHER for b in range(256)], np.uint8)
+ENDINGS = [ord(c) for c in "stmd"], [ord(a) << 8 | ord(b) for a, b in ("re", "ve", "ll")]
+#: Matches bytes of ASCII and of the letters from U+00C0 to U+00FF alone.
+WESTERN = re.compile(rb"(?:[\x00-\x7f]|\xc3[^\x97\xb7])*").fullmatch
+
 # Bytes that end or begin a character which is certainly no white space.
 PLAIN = np.zeros(256, bool)
 PLAIN[0x21:0x7F] = True
@@ -220,18 +228,22 @@ class Vocabulary:
             out[i] = found[units[i]]
         return out
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts of a string column one after another, and the offset of each text."""
-        data, at = text_bytes(column)
-        if not len(data):
-            return np.zeros(0, np.int32), np.zeros(len(at), np.int64)
+    def units(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes to encode, the offset of each text in them, and where units begin and the last one ends."""
         gap = (data == 0x20) | (data == 0x0A)
         solid = PLAIN[data]
         solid[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-2] = gap[1:-1] & solid[:-2] & LEAD[data[2:]]
         cut[at] = True
-        edge = np.flatnonzero(cut)
+        return data, at, np.flatnonzero(cut)
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a string column one after another, and the offset of each text."""
+        data, at = text_bytes(column)
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(at), np.int64)
+        data, at, edge = self.units(data, at)
         units = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edge) - 1, [None, pa.py_buffer(edge.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
         own = self.unit_ids(units.dictionary.to_pylist())
         ids, n = np.frombuffer(b"".join(own), np.int32), np.fromiter(map(len, own), np.int64, len(own)) // 4
@@ -242,23 +254,65 @@ class Vocabulary:
 class LowerCaseVocabulary(Vocabulary):
     """A vocabulary whose texts are normalised to lower case first.
 
-    Latin letters are handled here; units with other characters, whose classes depend on
-    the library's Unicode version, are cut by the library's own rules.
+    Units of ASCII and Western European letters are cut into pieces for all texts at once. Other
+    Latin letters are handled one unit at a time; units with other characters, whose classes depend on the library's Unicode
+    version, are cut by the library's own rules.
     """
 
     def __init__(self, path, byte_of, *rest):
         super().__init__(*rest)
         self.library, self.byte_of = Tokenizer.from_file(path), byte_of
 
+    def units(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces in lower case and without white space, and units with rarer characters as they are."""
+        _, _, edge = super().units(data, at)
+        kind, low = KIND[data], LOWER[data]
+        begins = np.ones(len(data), bool)
+        begins[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == DIGIT)
+        begins[edge[:-1]] = True
+        # An apostrophe by itself takes one of a few endings with it.
+        quote = np.flatnonzero((data == 0x27) & begins)
+        ahead = np.r_[low, np.zeros(2, np.uint8)].astype(np.int32) if len(quote) else np.zeros(2, np.int32)
+        size = np.where(np.isin(ahead[quote + 1], ENDINGS[0]), 1, np.where(np.isin(ahead[quote + 1] << 8 | ahead[quote + 2], ENDINGS[1]), 2, 0))
+        whole = (size > 0) & (quote + size < edge[np.searchsorted(edge, quote, "right")])
+        after = (quote + size + 1)[whole]
+        begins[quote[whole] + 1] = False
+        begins[after[after < len(data)]] = True
+        keep = kind != SPACE
+        other = data >= 0x80
+        accent = np.flatnonzero(data[:-1] == 0xC3) + 1
+        accent = accent[(data[accent] != 0x97) & (data[accent] != 0xB7)]
+        other[accent] = other[accent - 1] = False
+        low[accent[data[accent] < 0x9F]] += 32
+        wide = np.flatnonzero(np.logical_or.reduceat(other, edge[:-1]))
+        if len(wide):
+            n = edge[wide + 1] - edge[wide]
+            inside = np.repeat(edge[wide] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            low[inside], begins[inside], keep[inside] = data[inside], False, True
+            begins[edge[wide]] = True
+        at = np.r_[0, np.cumsum(keep, dtype=np.int64)][at]
+        return low[keep], at, np.r_[np.flatnonzero(begins[keep]), at[-1]]
+
     def pieces(self, unit: bytes) -> list[bytes]:
         text = unit.decode("utf-8", "replace")
-        if text.isascii():
-            return [p.encode() for p in self.pattern.findall(text.lower())]
         if max(text) <= LAST_LATIN:
-            return [p.encode() for p in self.pattern.findall("".join(map(str.lower, text)))]
+            return [p.encode() for p in self.pattern.findall(text.lower())]
         found = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
         return [bytes(map(self.byte_of.__getitem__, p)) for p, _ in found]
 
+    def unit_ids(self, units: list[bytes]) -> list[bytes]:
+        out = self.merged.find(units)
+        new = [i for i, ids in enumerate(out) if ids is None]
+        cut = [i for i in new if units[i].isascii() or WESTERN(units[i])]
+        found = [x.tobytes() for x in self.merge([units[i] for i in cut])]
+        self.merged.add({units[i]: ids for i, ids in zip(cut, found)})
+        for i, ids in zip(cut, found):
+            out[i] = ids
+        rest = [i for i in new if out[i] is None]
+        for i, ids in zip(rest, super().unit_ids([units[i] for i in rest])):
+            out[i] = ids
+        return out
+
 
 def spread(values: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> np.ndarray:
     """The runs of ``values`` that ``index`` names, one after another."""
@@ -282,7 +336,7 @@ def ranked_bytes(path: str, pattern: str = BYTE_PATTERN) -> Vocabulary:
 
 
 @cache
-def word_ends(path: str, pattern: str = WORD_PATTERN) -> Vocabulary:
+def word_ends(path: str) -> Vocabulary:
     """Vocabulary of a JSON file whose tokens mark word ends; texts are lower-cased first."""
     with open(path, encoding="utf-8") as f:
         model = json.load(f)["model"]
@@ -294,7 +348,7 @@ def word_ends(path: str, pattern: str = WORD_PATTERN) -> Vocabulary:
     left, right, merged = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges], np.int64).T
     first = np.array([vocabulary[names[b]] for b in range(256)], np.int32)
     last = np.array([vocabulary[names[b] + end] for b in range(256)], np.int32)
-    return LowerCaseVocabulary(path, {c: b for b, c in names.items()}, pattern, first, last, (left, right, np.arange(len(merges)), merged), {}, None)
+    return LowerCaseVocabulary(path, {c: b for b, c in names.items()}, WORD_PATTERN, first, last, (left, right, np.arange(len(merges)), merged), {}, None)
 
 
 def token_digests(documents: DataFrame, vocabulary_file: str | None = None) -> DataFrame:

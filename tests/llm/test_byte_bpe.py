@@ -42,6 +42,17 @@ def test_odd_texts():
     check([])
 
 
+def test_endings_and_accents():
+    check(["It's we'll we'LL they've'd o'clock 'tis ''s 's's'r", "'", "'s", "'l", "l'eau É×é÷ß Þÿ Ÿ Łódź DÉJÀ-vu 'é", "a_b 12'd 3's\x1fx\x0by"])
+
+
+def test_western_texts_are_cut_without_a_call_per_word(monkeypatch):
+    vocabulary = word_ends.__wrapped__(f"{FOLDER}/word_bpe_49k.json")
+    monkeypatch.setattr(vocabulary, "pieces", None)
+    text = "L'été, it's 25 degrees\nin Orléans."
+    assert [x.tolist() for x in split(vocabulary, [text])] == [WORD_LIBRARY.encode(text, add_special_tokens=False).ids]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(max_size=40), max_size=6))
 def test_any_text(texts):
