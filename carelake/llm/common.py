@@ -33,10 +33,14 @@ def bounded_batches(spark: SparkSession) -> None:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back, which cuts the lineage."""
+    """Write ``df`` to the cluster's shared folder and read it back, which cuts the lineage.
+
+    The size of a page is checked from its first row on, not its hundredth. Pages of large binary values
+    else grow to many megabytes, and so do the buffers outside the heap that compress and expand them.
+    """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from carelake.llm import decontamination
+from carelake.llm.common import stored
 from carelake.llm.fm_index import FmIndex, suffix_order
 
 
@@ -70,3 +71,12 @@ def test_index_finds_every_occurrence():
             phrases = np.array([text[i:i + size] for i in rng.integers(0, len(text) - size, 20)])
             for low, high, phrase in zip(*index.search(phrases, np.full(20, size)), phrases):
                 assert sorted(index.locate(np.arange(low, high))) == [i for i in range(len(text) - size) if (text[i:i + size] == phrase).all()]
+
+
+def test_large_values_of_stored_tables_lie_in_small_pages(spark):
+    table = stored(spark.range(0, 40, 1, 1).selectExpr("id", "cast(repeat(uuid(), 10000) as binary) as value"))
+    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(hadoop.fs.Path(table.inputFiles()[0]), hadoop.conf.Configuration()))
+    pages = reader.readOffsetIndex(reader.getFooter().getBlocks()[0].getColumns()[1]).getPageCount()
+    reader.close()
+    assert pages >= 8
