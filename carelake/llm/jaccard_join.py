@@ -1,6 +1,6 @@
 """Link texts whose sets of word shingles have a Jaccard similarity above a threshold.
 
-The join is exact and never pairs all texts. It has three steps:
+The join is exact and never pairs all texts. It has four steps:
 
 1. *Candidates.* Two sets can only reach the threshold when they share one of each set's
    first few shingles in any common order. Shingles are ordered from rare to frequent,
@@ -9,7 +9,11 @@ The join is exact and never pairs all texts. It has three steps:
 2. *First links.* In each group that shares a shingle, every set is compared with the group's
    first set. Linked sets form families, whatever their number, without comparing all pairs.
    Families that still share a shingle are then compared by a few of their sets.
-3. *Signature tree.* Families, their size bands and their sets are the levels of a tree. A
+3. *Crowds.* Where a shingle is still shared by many families, as among edited copies of one
+   text, all sets are compared with the smallest of them. If two linked sets have nothing in
+   common beyond that set, it is linked with both. Other links need a shared shingle that it
+   lacks, so only sets that share such a one stay together.
+4. *Signature tree.* Families, their size bands and their sets are the levels of a tree. A
    node holds the OR of its sets' bitmaps and the range of their sizes, which bound the
    overlap that any two sets below two nodes can have. Pairs of families that still share a
    candidate shingle are opened level by level while the bound allows a link. The pairs of
@@ -24,6 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +39,8 @@ from carelake.operators.identity import connected_components
 COUNTERS, COUNTER_PARTS = 1 << 20, 64
 #: How many different members of a large family another family of the same shingles is compared with.
 TRIES = 8
+#: More families than this that share a shingle are a crowd.
+CROWD = 16
 PART_SHINGLES = 1 << 19
 PROFILE = 2048
 LANES = 32
@@ -103,13 +110,16 @@ def shingle_counts(texts: DataFrame, width: int) -> np.ndarray:
     return found.ravel()
 
 
-def sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def rarest(shingles: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+    """The first ``n`` of a sorted array of shingles in the order from rare to frequent that all sets share."""
+    return shingles[np.argsort(counts[shingles & (COUNTERS - 1)], kind="stable")[:n]]
+
+
+def sketches(texts: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
     """Per text: its id, number of shingles, a key equal for equal sets, candidate shingles and a bitmap.
 
     ``hidden`` is how many shingles share a bit of the bitmap with another.
     """
-    counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts, width))
-
     def sketch(batches):
         for batch in batches:
             size, key, heads, bits = [], [], [], np.zeros((len(batch), LANES * 64), bool)
@@ -119,8 +129,7 @@ def sketches(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 bits[i, s & (LANES * 64 - 1)] = True
                 key.append(key_of(s) if n else None)
                 keep = n - -(-percent * n // 100) + 1
-                rare = np.argsort(counts.value[s & (COUNTERS - 1)], kind="stable")
-                heads.append(s[rare[:keep]] if n else s)
+                heads.append(rarest(s, counts.value, keep) if n else s)
             lengths = np.cumsum([0, *map(len, heads)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate([*heads, np.zeros(0, np.int64)])))
             lanes = np.packbits(bits, axis=1, bitorder="little").view(np.int64)
@@ -192,8 +201,8 @@ def leaves_of(sketched: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(alike.join(groups.select("set_key").distinct(), "set_key"))
 
 
-def compared(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) of sets that reach the threshold, from their texts."""
+def sets_of(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The shingles of all sets in ``pairs`` (a, b), from their texts, and for long sets how many fall into each class."""
     def build(batches):
         for batch in batches:
             sets = [s for _, s in shingle_sets(batch.column(1), width)]
@@ -202,6 +211,21 @@ def compared(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int,
             profile = [np.bincount(s % PROFILE, minlength=PROFILE).clip(max=65535).astype(np.uint16).tobytes() if LANES * 64 < len(s) < 65535 else None for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(profile, pa.binary())], ["set_key", "shingles", "profile"]).filter(own)
 
+    used = pairs.select(F.col("a").alias("set_key")).unionByName(pairs.select(F.col("b").alias("set_key"))).distinct()
+    ids = stored(leaves.select("set_key", "doc_id").join(used, "set_key"))
+    few = ids.count() <= SENT_IDS
+    return stored(texts.join(F.broadcast(ids) if few else ids, "doc_id").select("set_key", "text")
+                  .mapInArrow(tidied(build), "set_key long, shingles binary, profile binary"))
+
+
+def with_both(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
+    """``pairs`` (a, b) of sets with a column of ``sets`` for each side."""
+    side = lambda name: sets.select(F.col("set_key").alias(name), F.col(value).alias(f"{value}_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", f"{value}_a", f"{value}_b")
+
+
+def compared(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) of sets that reach the threshold, from their texts."""
     def possible(batches):
         for batch in batches:
             ok = []
@@ -219,22 +243,13 @@ def compared(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int,
                 ok.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(ok, pa.bool_()))
 
-    used = pairs.select(F.col("a").alias("set_key")).unionByName(pairs.select(F.col("b").alias("set_key"))).distinct()
-    ids = stored(leaves.select("set_key", "doc_id").join(used, "set_key"))
-    few = ids.count() <= SENT_IDS
-    sets = stored(texts.join(F.broadcast(ids) if few else ids, "doc_id").select("set_key", "text")
-                  .mapInArrow(tidied(build), "set_key long, shingles binary, profile binary"))
-
-    def both(pairs: DataFrame, sets: DataFrame, value: str) -> DataFrame:
-        side = lambda name: sets.select(F.col("set_key").alias(name), F.col(value).alias(f"{value}_{name}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", f"{value}_a", f"{value}_b")
-
+    sets = sets_of(pairs, leaves, texts, width)
     # The bitmaps of long sets are full. How many shingles fall into each class bounds their overlap instead.
     long = sets.where("profile is not null").select("set_key", "profile")
-    far = both(pairs, long, "profile")
+    far = with_both(pairs, long, "profile")
     near = far.mapInArrow(tidied(possible), "a long, b long")
     pairs = stored(pairs.join(far.select("a", "b"), ["a", "b"], "left_anti").unionByName(near))
-    return stored(both(pairs, sets, "shingles").mapInArrow(tidied(similar), "a long, b long"))
+    return stored(with_both(pairs, sets, "shingles").mapInArrow(tidied(similar), "a long, b long"))
 
 
 def first_pairs(groups: DataFrame) -> DataFrame:
@@ -280,6 +295,44 @@ def next_pairs(member: DataFrame) -> DataFrame:
     return one.join(largest, "shingle").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def crowds(member: DataFrame) -> tuple[DataFrame, int]:
+    """The shingles that more than ``CROWD`` families share, and how many pairs these families make."""
+    size = member.select("shingle", "family").distinct().groupBy("shingle").agg(F.count("*").alias("n"))
+    large = stored(size.where(F.col("n") > CROWD))
+    return large.select("shingle"), large.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0
+
+
+def parted(crowded: DataFrame, leaves: DataFrame, texts: DataFrame, counts: Broadcast, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Compare the sets of each group with its smallest, and group them anew by what they hold beyond it.
+
+    Returns the links (a, b) found and the new groups (shingle, set_key), whose ``shingle`` is a
+    hash of the smallest set and a shingle that it lacks. Any link between two sets of a group is
+    found, follows from two links found, or is one between sets of a new group.
+    """
+    def part(batches):
+        for batch in batches:
+            linked, beyond = [], []
+            for key, x, y in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
+                x, y = (np.frombuffer(v.as_buffer(), np.int64) for v in (x, y))
+                known = np.isin(x, y, assume_unique=True)
+                both = int(known.sum())
+                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+                # No set of the group is smaller than y, and none below this size can be linked with x.
+                least = max(len(y), -(-percent * len(x) // 100))
+                overlap = -(-percent * (len(x) + least) // (100 + percent))
+                rest = rarest(x[~known], counts.value, max(0, len(x) - max(both + 1, overlap) + 1))
+                beyond.append(mixed(rest.astype(np.uint64) ^ mixed(np.array([key]).astype(np.uint64))).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(beyond, pa.list_(pa.int64()))], ["a", "b", "linked", "beyond"])
+
+    sized = crowded.select("shingle", "set_key").join(leaves.select("set_key", "n"), "set_key")
+    smallest = sized.groupBy("shingle").agg(F.min(F.struct("n", "set_key"))["set_key"].alias("b"))
+    pairs = stored(sized.join(smallest, "shingle").where("set_key <> b").select(F.col("set_key").alias("a"), "b").distinct())
+    sets = sets_of(pairs, leaves, texts, width)
+    found = stored(with_both(pairs, sets, "shingles").mapInArrow(tidied(part), "a long, b long, linked boolean, beyond array<long>"))
+    return found.where("linked").select("a", "b"), found.select(F.explode("beyond").alias("shingle"), F.col("a").alias("set_key"))
+
+
 def tree_pairs(groups: DataFrame, families: DataFrame, leaves: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different families that the signature tree cannot rule out."""
     leaves = (leaves.join(families, "set_key", "left")
@@ -291,9 +344,7 @@ def tree_pairs(groups: DataFrame, families: DataFrame, leaves: DataFrame, percen
                                       *(F.bit_or(f"b{k}").alias(f"b{k}") for k in range(LANES)))
 
     sizes = leaves.groupBy("family").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    member = groups.select("shingle", "set_key").join(leaves.select("set_key", "family"), "set_key").select("shingle", "family").distinct()
-    several = member.groupBy("shingle").agg(F.min("family").alias("p"), F.max("family").alias("q")).where("p < q").select("shingle")
-    member = stored(member.join(several, "shingle").join(sizes, "family"))
+    member = stored(groups.select("shingle", "family").distinct().join(sizes, "family"))
     x, y = member.alias("x"), member.alias("y")
     alike = (F.col("x.most") * 100 >= F.col("y.least") * percent) & (F.col("y.most") * 100 >= F.col("x.least") * percent)
     pairs = (x.join(y, F.col("x.shingle") == F.col("y.shingle")).where((F.col("x.family") < F.col("y.family")) & alike)
@@ -313,6 +364,11 @@ def tree_pairs(groups: DataFrame, families: DataFrame, leaves: DataFrame, percen
     return pairs.select(F.col("x_set_key").alias("a"), F.col("y_set_key").alias("b"))
 
 
+def families_of(links: DataFrame) -> DataFrame:
+    """(set_key, family) of all sets that ``links`` (a, b) join."""
+    return connected_components(links).select(F.col("id").alias("set_key"), F.col("component").alias("family"))
+
+
 def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -325,18 +381,32 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     """
     bounded_batches(documents.sparkSession)
     texts = documents.select("doc_id", "text")
-    sketched = sketches(texts, width, percent)
+    counts = documents.sparkSession.sparkContext.broadcast(shingle_counts(texts, width))
+    sketched = sketches(texts, counts, width, percent)
     groups = candidate_groups(sketched)
     leaves = leaves_of(sketched, groups)
 
-    def families(links: DataFrame) -> DataFrame:
-        return connected_components(links).select(F.col("id").alias("set_key"), F.col("component").alias("family"))
-
     links = compared(possible_pairs(first_pairs(groups), leaves, percent), leaves, texts, width, percent)
-    member = between_families(groups, families(links))
+    member = between_families(groups, families_of(links))
     links = links.unionByName(compared(possible_pairs(next_pairs(member), leaves, percent), leaves, texts, width, percent))
-    more = compared(tree_pairs(member, families(links), leaves, percent), leaves, texts, width, percent)
-    final = families(links.unionByName(more))
+    families = families_of(links)
+    member = between_families(member, families)
+    large, pairs = crowds(member)
+    enough = member.count()
+    while pairs > enough:
+        found, parts = parted(member.join(large, "shingle", "left_semi"), leaves, texts, counts, width, percent)
+        links = links.unionByName(found)
+        families = families_of(links)
+        others = member.join(large, "shingle", "left_anti").select("shingle", "set_key")
+        split = between_families(others.unionByName(parts), families)
+        large, left = crowds(split)
+        if left > max(enough, pairs // 2):
+            # Grouping these sets anew hardly tells them apart; the tree compares them.
+            member = between_families(member, families)
+            break
+        member, pairs = split, left
+    more = compared(tree_pairs(member, families, leaves, percent), leaves, texts, width, percent)
+    final = families_of(links.unionByName(more))
     least = (sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("least"))
              .join(final, "set_key", "left").withColumn("family", F.coalesce("family", "set_key")))
     named = (least.join(least.groupBy("family").agg(F.min("least").alias("component_id")), "family")

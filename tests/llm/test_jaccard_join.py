@@ -1,8 +1,12 @@
 """The similarity join against a comparison of all pairs."""
 
+import random
 import re
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from carelake.llm import jaccard_join
 from carelake.llm.jaccard_join import jaccard_components
 
 
@@ -53,3 +57,54 @@ def test_texts_that_share_an_id(spark):
     a, b = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
     docs = spark.createDataFrame([(1, a), (1, b), (2, b + " end"), (2, b + " end"), (3, a + " end")], "doc_id long, text string")
     assert {r.component_id for r in jaccard_components(docs).collect()} == {1}
+
+
+def edited_copies(n, most):
+    """Made-up texts: copies of one text, each with up to ``most`` words replaced, and every fourth with words left out."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(n):
+        words = [f"w{k}" for k in range(150)]
+        for k in rng.sample(range(150), rng.randint(1, most)):
+            words[k] = f"x{rng.randrange(40)}"
+        rows.append((i, " ".join(words[rng.randrange(12) if i % 4 == 0 else 0:])))
+    return rows
+
+
+def test_edited_copies_are_not_all_paired(spark, monkeypatch):
+    opened = []
+    tree_pairs = jaccard_join.tree_pairs
+
+    def counted(groups, families, *rest):
+        member = groups.select("shingle", "set_key").join(families, "set_key", "left")
+        size = member.groupBy("shingle").agg(F.count_distinct(F.coalesce("family", "set_key")).alias("n"))
+        opened.append((groups.count(), size.agg(F.sum(F.expr("n * (n - 1) div 2"))).first()[0] or 0))
+        return tree_pairs(groups, families, *rest)
+
+    monkeypatch.setattr(jaccard_join, "tree_pairs", counted)
+    rows = edited_copies(600, 12)
+    assert result(jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"))) == all_pairs(rows)
+    (members, pairs), = opened
+    assert pairs <= 2 * members
+
+
+def test_groups_split_by_their_smallest_set_lose_no_link(spark):
+    rows = edited_copies(120, 8)
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = spark.sparkContext.broadcast(jaccard_join.shingle_counts(texts, 5))
+    sketched = jaccard_join.sketches(texts, counts, 5, 80)
+    group = sketched.select(F.lit(0).cast("long").alias("shingle"), "set_key")
+    found, parts = jaccard_join.parted(group, jaccard_join.leaves_of(sketched, group), texts, counts, 5, 80)
+    doc = {r.set_key: r.doc_id for r in sketched.select("set_key", "doc_id").collect()}
+    linked = {frozenset((doc[r.a], doc[r.b])) for r in found.collect()}
+    smallest = min(all_pairs(rows), key=lambda r: (r[1], next(k for k, d in doc.items() if d == r[0])))[0]
+    held = {}
+    for r in parts.collect():
+        held.setdefault(doc[r.set_key], set()).add(r.shingle)
+    for x, y in combinations(rows, 2):
+        pair = frozenset((x[0], y[0]))
+        if len({c for _, _, c in all_pairs([x, y])}) == 1:
+            by_smallest = all(d == smallest or frozenset((d, smallest)) in linked for d in pair)
+            assert by_smallest or held[x[0]] & held[y[0]]
+        else:
+            assert pair not in linked
