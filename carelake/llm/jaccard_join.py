@@ -369,6 +369,19 @@ def families_of(links: DataFrame) -> DataFrame:
     return connected_components(links).select(F.col("id").alias("set_key"), F.col("component").alias("family"))
 
 
+def merged(families: DataFrame, links: DataFrame) -> DataFrame:
+    """``families`` with those joined that new ``links`` (a, b) connect, from links between families only."""
+    side = lambda name: families.select(F.col("set_key").alias(name), F.col("family").alias(f"{name}_family"))
+    between = stored(links.join(side("a"), "a", "left").join(side("b"), "b", "left")
+                     .select(F.coalesce("a_family", "a").alias("a"), F.coalesce("b_family", "b").alias("b")).where("a <> b").distinct())
+    if between.isEmpty():
+        return families
+    # The first set of a family has no row of its own, so no set gets two.
+    moved = families_of(between)
+    kept = families.join(moved.select(F.col("set_key").alias("family"), F.col("family").alias("into")), "family", "left")
+    return stored(kept.select("set_key", F.coalesce("into", "family").alias("family")).unionByName(moved))
+
+
 def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -387,16 +400,15 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     leaves = leaves_of(sketched, groups)
 
     links = compared(possible_pairs(first_pairs(groups), leaves, percent), leaves, texts, width, percent)
-    member = between_families(groups, families_of(links))
-    links = links.unionByName(compared(possible_pairs(next_pairs(member), leaves, percent), leaves, texts, width, percent))
     families = families_of(links)
+    member = between_families(groups, families)
+    families = merged(families, compared(possible_pairs(next_pairs(member), leaves, percent), leaves, texts, width, percent))
     member = between_families(member, families)
     large, pairs = crowds(member)
     enough = member.count()
     while pairs > enough:
         found, parts = parted(member.join(large, "shingle", "left_semi"), leaves, texts, counts, width, percent)
-        links = links.unionByName(found)
-        families = families_of(links)
+        families = merged(families, found)
         others = member.join(large, "shingle", "left_anti").select("shingle", "set_key")
         split = between_families(others.unionByName(parts), families)
         large, left = crowds(split)
@@ -406,7 +418,7 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
             break
         member, pairs = split, left
     more = compared(tree_pairs(member, families, leaves, percent), leaves, texts, width, percent)
-    final = families_of(links.unionByName(more))
+    final = merged(families, more)
     least = (sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("least"))
              .join(final, "set_key", "left").withColumn("family", F.coalesce("family", "set_key")))
     named = (least.join(least.groupBy("family").agg(F.min("least").alias("component_id")), "family")
