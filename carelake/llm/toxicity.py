@@ -21,8 +21,8 @@ GRAMS = (3, 4, 5, 6)
 BUCKET_BITS = 18
 SIZE = 4
 PASSAGE = 12
-#: Words whose n-grams are looked up at a time.
-BLOCK_WORDS = 1 << 14
+#: Words whose n-grams are looked up at a time, words of texts that are summed up at a time, and texts whose words are counted at a time.
+BLOCK_WORDS, BLOCK_SUMS, BLOCK_TEXTS = 1 << 14, 1 << 16, 256
 PRIOR = 10
 ROUNDS, STEPS, RATE, DECAY = 10, 10, 4.0, 1e-4
 THRESHOLD = 0.3
@@ -38,14 +38,23 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     Returns the buckets word by word, how many each word has, the words in order, where each
     passage begins and the text of each word. Passages overlap by half.
     """
-    grams, counts, order, owner, known = [], [], [], [], 0
+    grams, counts, order, owner = ([np.zeros(0, np.int32)] for _ in range(4))
+    # Hashes of the words so far in order, and the number of each.
+    known, number = np.zeros(0, np.uint64), np.zeros(0, np.int32)
     for row, data, at in chunks(column, rows=4096):
         data = LETTERS[data]
         start, end, text = words(data, at)
         key, first, index = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-        start, end = start[first], end[first]
+        place = np.searchsorted(known, key)
+        new = np.searchsorted(known, key, "right") == place
+        own = np.zeros(len(key), np.int32)
+        own[~new], own[new] = number[place[~new]], len(known) + np.arange(new.sum())
+        order.append(own[index])
+        owner.append((text + row).astype(np.int32))
+        known, number = np.insert(known, place[new], key[new]), np.insert(number, place[new], own[new])
+        start, end = start[first[new]], end[first[new]]
         n = end - start
-        # Each different word once, between boundary marks.
+        # Each new word once, between boundary marks.
         edge = np.r_[0, np.cumsum(n + 2)]
         line = np.full(edge[-1], 0x20, np.uint8)
         inner = np.arange(n.sum()) + np.repeat(1 + 2 * np.arange(len(n)), n)
@@ -60,21 +69,19 @@ def passages(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
             holders.append(word[a].astype(np.int32))
         holders = np.concatenate(holders)
         grams.append(np.concatenate(own)[np.argsort(holders, kind="stable")])
-        counts.append(np.bincount(holders, minlength=len(n)))
-        order.append(index + known)
-        owner.append(text + row)
-        known += len(n)
-    none = np.zeros(0, np.int64)
-    order, owner = np.concatenate([none, *order]), np.concatenate([none, *owner])
-    place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    left = np.searchsorted(owner, owner, "right") - np.arange(len(owner))
-    begin = np.flatnonzero((place % (PASSAGE // 2) == 0) & ((place == 0) | (left > PASSAGE // 2)))
-    return np.concatenate([none.astype(np.int32), *grams]), np.concatenate([none, *counts]), order, begin, owner
+        counts.append(np.bincount(holders, minlength=len(n)).astype(np.int32))
+    order, owner = np.concatenate(order), np.concatenate(owner)
+    size = np.bincount(owner, minlength=len(column))
+    n = np.where(size > 0, np.maximum(-(-size // (PASSAGE // 2)) - 1, 1), 0)
+    begin = np.repeat(np.cumsum(size) - size - PASSAGE // 2 * (np.cumsum(n) - n), n) + PASSAGE // 2 * np.arange(n.sum())
+    return np.concatenate(grams), np.concatenate(counts), order, begin, owner
 
 
 def passage_means(values: np.ndarray, order: np.ndarray, begin: np.ndarray, owner: np.ndarray) -> np.ndarray:
     end = np.minimum(begin + PASSAGE, np.searchsorted(owner, owner[begin], "right"))
-    total = np.r_[0.0, np.cumsum(values[order])]
+    total = np.zeros(len(order) + 1)
+    for k in range(0, len(order), BLOCK_SUMS):
+        np.cumsum(np.r_[total[k], values[order[k:k + BLOCK_SUMS]]], out=total[k:k + BLOCK_SUMS + 1])
     return (total[end] - total[begin]) / (end - begin)
 
 
@@ -104,13 +111,17 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 7) -> tuple[np.ndarray,
     grams, counts, order, begin, owner = passages(texts)
     first = np.cumsum(counts) - counts
     # How many texts of each class hold each word, and from that each n-gram.
-    held = np.unique(owner * len(counts) + order)
+    texts_with = np.zeros((2, len(counts)))
+    for k in range(0, len(texts), BLOCK_TEXTS):
+        a, b = np.searchsorted(owner, np.array([k, k + BLOCK_TEXTS], np.int32))
+        text, word = np.divmod(np.unique(owner[a:b].astype(np.int64) * len(counts) + order[a:b]), max(1, len(counts)))
+        for y in (0, 1):
+            texts_with[y] += np.bincount(word[toxic[text] == y], minlength=len(counts))
     n = [max(1, int((toxic == y).sum())) for y in (0, 1)]
-    seen = []
-    for y in (0, 1):
-        texts_with = np.bincount(held[toxic[held // len(counts)] == y] % len(counts), minlength=len(counts)) if len(held) else np.zeros(0)
-        seen.append(sum((np.bincount(own, np.repeat(texts_with[block], counts[block]), 1 << BUCKET_BITS) for block, own in word_blocks(grams, counts)),
-                        np.zeros(1 << BUCKET_BITS)))
+    seen = np.zeros((2, 1 << BUCKET_BITS))
+    for block, own in word_blocks(grams, counts):
+        for y in (0, 1):
+            seen[y] += np.bincount(own, np.repeat(texts_with[y, block], counts[block]), 1 << BUCKET_BITS)
     odds = np.log((seen[1] + PRIOR * n[1] / sum(n)) / n[1]) - np.log((seen[0] + PRIOR * n[0] / sum(n)) / n[0])
     vectors = rng.normal(0, 0.01, (1 << BUCKET_BITS, SIZE))
     vectors[:, 0] += odds

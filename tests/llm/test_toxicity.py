@@ -43,3 +43,15 @@ def test_training_holds_no_array_over_all_ngrams():
     tracemalloc.stop()
     # 200,000 different words have about 6 million n-grams of 4 bytes each.
     assert peak < 160e6
+
+
+def test_each_word_is_kept_once_however_long_the_texts():
+    rng = np.random.default_rng(3)
+    known = ["".join(w) for w in rng.choice(list("abcdefghijklmnop"), (20000, 9))]
+    # 4 MB of text, more than is read at a time; one text is empty and one is null.
+    texts = [" ".join(rng.permutation(known)) for _ in range(20)] + ["", None, "one more"]
+    grams, counts, order, begin, owner = toxicity_module.passages(pa.array(texts))
+    assert len(counts) == len(set(known)) + 2 and counts.sum() == len(grams)
+    assert np.bincount(owner, minlength=23).tolist() == [20000] * 20 + [0, 0, 2]
+    assert (order[:20000][np.argsort(texts[0].split())] == order[20000:40000][np.argsort(texts[1].split())]).all()
+    assert np.bincount(owner[begin], minlength=23).tolist() == [3333] * 20 + [0, 0, 1]
