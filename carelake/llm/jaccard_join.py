@@ -243,12 +243,15 @@ def compared(pairs: DataFrame, leaves: DataFrame, texts: DataFrame, width: int,
                 ok.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(ok, pa.bool_()))
 
+    if pairs.isEmpty():
+        return pairs
     sets = sets_of(pairs, leaves, texts, width)
     # The bitmaps of long sets are full. How many shingles fall into each class bounds their overlap instead.
     long = sets.where("profile is not null").select("set_key", "profile")
-    far = with_both(pairs, long, "profile")
-    near = far.mapInArrow(tidied(possible), "a long, b long")
-    pairs = stored(pairs.join(far.select("a", "b"), ["a", "b"], "left_anti").unionByName(near))
+    if not long.isEmpty():
+        far = with_both(pairs, long, "profile")
+        near = far.mapInArrow(tidied(possible), "a long, b long")
+        pairs = stored(pairs.join(far.select("a", "b"), ["a", "b"], "left_anti").unionByName(near))
     return stored(with_both(pairs, sets, "shingles").mapInArrow(tidied(similar), "a long, b long"))
 
 
@@ -361,7 +364,9 @@ def tree_pairs(groups: DataFrame, families: DataFrame, leaves: DataFrame, percen
     for side, to in (("x", levels[0]), *((side, to) for to in levels[1:] for side in "xy")):
         pairs = stored(opened(pairs, side, by, to))
         by[side] = to
-    return pairs.select(F.col("x_set_key").alias("a"), F.col("y_set_key").alias("b"))
+        if pairs.isEmpty():
+            return pairs.select(F.col("x_family").alias("a"), F.col("y_family").alias("b"))
+    return pairs.select(F.greatest("x_set_key", "y_set_key").alias("a"), F.least("x_set_key", "y_set_key").alias("b"))
 
 
 def families_of(links: DataFrame) -> DataFrame:
@@ -371,6 +376,8 @@ def families_of(links: DataFrame) -> DataFrame:
 
 def merged(families: DataFrame, links: DataFrame) -> DataFrame:
     """``families`` with those joined that new ``links`` (a, b) connect, from links between families only."""
+    if links.isEmpty():
+        return families
     side = lambda name: families.select(F.col("set_key").alias(name), F.col("family").alias(f"{name}_family"))
     between = stored(links.join(side("a"), "a", "left").join(side("b"), "b", "left")
                      .select(F.coalesce("a_family", "a").alias("a"), F.coalesce("b_family", "b").alias("b")).where("a <> b").distinct())
@@ -399,10 +406,13 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     groups = candidate_groups(sketched)
     leaves = leaves_of(sketched, groups)
 
-    links = compared(possible_pairs(first_pairs(groups), leaves, percent), leaves, texts, width, percent)
-    families = families_of(links)
+    done = possible_pairs(first_pairs(groups), leaves, percent)
+    families = families_of(compared(done, leaves, texts, width, percent))
     member = between_families(groups, families)
-    families = merged(families, compared(possible_pairs(next_pairs(member), leaves, percent), leaves, texts, width, percent))
+    # No pair is compared twice.
+    pairs = possible_pairs(next_pairs(member).join(done, ["a", "b"], "left_anti"), leaves, percent)
+    done = done.unionByName(pairs)
+    families = merged(families, compared(pairs, leaves, texts, width, percent))
     member = between_families(member, families)
     large, pairs = crowds(member)
     enough = member.count()
@@ -417,8 +427,8 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
             member = between_families(member, families)
             break
         member, pairs = split, left
-    more = compared(tree_pairs(member, families, leaves, percent), leaves, texts, width, percent)
-    final = merged(families, more)
+    rest = stored(tree_pairs(member, families, leaves, percent).join(done, ["a", "b"], "left_anti"))
+    final = merged(families, compared(rest, leaves, texts, width, percent))
     least = (sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("least"))
              .join(final, "set_key", "left").withColumn("family", F.coalesce("family", "set_key")))
     named = (least.join(least.groupBy("family").agg(F.min("least").alias("component_id")), "family")

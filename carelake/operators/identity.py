@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     edges = checkpoint(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct())
-    before = None
+    state = lambda: edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    before = state()
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (large.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
         edges = checkpoint(small)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        now = state()
         if now == before:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
         before = now

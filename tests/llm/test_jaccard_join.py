@@ -59,6 +59,19 @@ def test_texts_that_share_an_id(spark):
     assert {r.component_id for r in jaccard_components(docs).collect()} == {1}
 
 
+def test_no_pair_is_compared_twice(spark, sf001, monkeypatch):
+    pairs = []
+    compared = jaccard_join.compared
+
+    def listed(found, *rest):
+        pairs.extend(frozenset((r.a, r.b)) for r in found.collect())
+        return compared(found, *rest)
+
+    monkeypatch.setattr(jaccard_join, "compared", listed)
+    jaccard_components(spark.read.parquet(f"{sf001}/documents.parquet")).count()
+    assert pairs and len(pairs) == len(set(pairs))
+
+
 def edited_copies(n, most):
     """Made-up texts: copies of one text, each with up to ``most`` words replaced, and every fourth with words left out."""
     rng = random.Random(7)
