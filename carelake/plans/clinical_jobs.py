clean_zone_rekey: stage and parse shared input once

Symptom: clean_zone_rekey parsed every observation message three times to merge it and once more to map tokens, and staged the same FHIR resources for each publishing step, each leak check and the mapping.
Evidence: On 0.05 GB it read 8,478,691 rows and took 2384 JVM CPU seconds a GB; the three passes over the topic were its largest stages besides the mapping.
Fix: The rows parsed from a micro-batch, and the staged resources, are kept on the executors' disks while the steps that share them run. Masked tables are not kept, as masking them again was cheaper.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2246 -> 1652 s, shuffle 6.54 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 4.70 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9605 -> 7018 s, shuffle 41.24 -> 41.24 GB, spill 0.17 -> 0.17 GB, read 34.84 -> 31.43 GB, longest task 64 -> 59 s, peak JVM execution memory of a task 942 -> 942 MB; with hot keys, at 1 GB of input CPU 2025 -> 1692 s, shuffle 6.54 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 4.68 GB, longest task 38 -> 47 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import ExitStack
 from functools import reduce
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ from carelake.plans import defaults as D
 from carelake.plans.claims_jobs import claims_load
 from carelake.plans.fhir_jobs import dead_letter_split, json_kind, staged
 from carelake.plans.patient_jobs import clean_encounters_publish, clean_zone, clean_zone_publish, publish_checked, strict_check_policy
-from carelake.session import checkpoint, lake_root, resolve_key, resolve_new_key
+from carelake.session import checkpoint, computed_once, lake_root, resolve_key, resolve_new_key
 from carelake.sources.tables import TOPIC_FILES, read_table
 from carelake.streaming.jobs import SHARED_SCHEMA, late_observations, merge_shared, shared_rows, stream_shared_observations
 from carelake.streaming.observations import MMOL_TO_MGDL, parse_observations
@@ -171,11 +172,15 @@ def clean_zone_rekey(spark: SparkSession, source_dir: str, old_key=None, new_key
     names = {"patients": clean_zone_publish, "encounters": clean_encounters_publish, "fhir_patients": fhir_patients_publish, "fhir_clinical": fhir_clinical_publish}
     if not holds_key(spark, place, k2):
         old = zone_folder(spark, place, k1)
-        for name, publish in names.items():
-            if read_current(spark, f"{old}/{name}") is None:
-                publish(spark, source_dir, k1, clean_path=f"{old}/{name}")
-        shared_observations_merge(spark, source_dir, k1, f"{old}/observations")
-        mapping = checkpoint(token_mapping(_raw_identifiers(spark, source_dir), k1, k2))
+        with ExitStack() as block:
+            # The publishing jobs and the mapping stage the same resources.
+            for rtype in FH.STAGERS:
+                block.enter_context(computed_once(staged(spark, source_dir, rtype)))
+            for name, publish in names.items():
+                if read_current(spark, f"{old}/{name}") is None:
+                    publish(spark, source_dir, k1, clean_path=f"{old}/{name}")
+            shared_observations_merge(spark, source_dir, k1, f"{old}/observations")
+            mapping = checkpoint(token_mapping(_raw_identifiers(spark, source_dir), k1, k2))
         folder = uuid.uuid4().hex
         for name in names:
             table = read_current(spark, f"{old}/{name}")

@@ -12,7 +12,10 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 KEY_CONF = "spark.carelake.masking.key"
@@ -105,6 +108,19 @@ def resolve_new_key(spark: SparkSession, key: str | bytes | None = None) -> byte
     return key
 
 
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` for the steps in the block that read it: computed by the first and kept on disk until the block ends.
+
+    Other queries in the block that hold the same plan read the kept rows too.
+    """
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder, cutting the lineage.
 

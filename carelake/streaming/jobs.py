@@ -20,7 +20,7 @@ from carelake.functions.text import is_blank
 from carelake.functions.tokens import token
 from carelake.operators.buckets import merge_buckets, read_buckets
 from carelake.operators.merge import is_committed, merge_into, pick_one, read_current, write_version
-from carelake.session import lake_root, resolve_key
+from carelake.session import computed_once, lake_root, resolve_key
 from carelake.sources.tables import TOPIC_FILES, read_table, stream_table
 from carelake.streaming.observations import (OBS_COLUMNS, alert_level, compared_value,
                                              current_ranking, parse_observations)
@@ -193,10 +193,11 @@ def stream_shared_observations(spark: SparkSession, source_dir: str, root: str,
     """
     def batch(df: DataFrame, batch_id: int) -> None:
         part = F.coalesce(*(F.when(F.col("file").contains(f"/{name}.parquet"), n) for n, name in enumerate(TOPIC_FILES)))
-        parsed = parse_observations(df, "bigint", parse_instant).where("valid").withColumns({"part": part, "place": F.col("event_seq")})
+        parsed = parse_observations(df, "bigint", parse_instant).where("valid").select("arrived_at", *OBS_COLUMNS, part.alias("part"), F.col("event_seq").alias("place"))
         late = F.coalesce(F.unix_micros("arrived_at") - F.unix_micros("effective_at") > lateness_seconds * 1_000_000, F.lit(False))
-        _write_batch(shared_rows(parsed.where(late), key, "stream"), _batch_path(f"{root}_late", batch_id))
-        merge_shared(spark, root, shared_rows(parsed.where(~late), key, "stream"))
+        with computed_once(parsed) as rows:
+            _write_batch(shared_rows(rows.where(late), key, "stream"), _batch_path(f"{root}_late", batch_id))
+            merge_shared(spark, root, shared_rows(rows.where(~late), key, "stream"))
 
     topic = stream_table(spark, source_dir, ",".join(TOPIC_FILES), max_files_per_trigger=FILES_PER_BATCH).select("*", F.col("_metadata.file_path").alias("file"))
     _each_batch(topic, batch, f"{root}_checkpoint")

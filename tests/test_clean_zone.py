@@ -8,11 +8,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.operators.fhir import STAGERS
 from carelake.operators.merge import read_current
 from carelake.operators.zone import WrongKey, rekeyed
 from carelake.plans import clinical_jobs, daily, fhir_jobs, patient_jobs
 from carelake.session import lake_root
 from carelake.sources.tables import read_table
+from carelake.streaming import jobs as stream_jobs
 
 
 def tok(value, key):
@@ -34,6 +36,21 @@ def test_rotation_replaces_every_token(spark, sf001):
         clinical_jobs.clean_zone_rekey(spark, sf001, old, b"third key", zone="trial")
 
 
+def test_rotation_stages_and_parses_once(spark, sf001, monkeypatch):
+    def sources(df):
+        found = df._jdf.queryExecution().withCachedData().collectLeaves()
+        return Counter(found.apply(i).nodeName() for i in range(found.length()))
+
+    merged, mapped = [], []
+    merge, mapping = stream_jobs.merge_shared, clinical_jobs.token_mapping
+    monkeypatch.setattr(stream_jobs, "merge_shared", lambda spark, root, rows: merged.append(sources(rows)) or merge(spark, root, rows))
+    monkeypatch.setattr(clinical_jobs, "token_mapping", lambda values, *keys: mapped.append(sources(values)) or mapping(values, *keys))
+    clinical_jobs.clean_zone_rekey(spark, sf001, b"first key", b"second key", zone="once")
+    assert merged == [{"InMemoryRelation": 1}]
+    assert mapped[0]["InMemoryRelation"] == len(STAGERS)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_publishing_under_another_key_is_refused(spark, sf001):
     before = patient_jobs.patient_master_upsert(spark, sf001).count()
     with pytest.raises(WrongKey):

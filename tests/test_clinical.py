@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.operators.buckets import read_buckets
 from carelake.plans import clinical_jobs, encounter_jobs, fhir_jobs
 from carelake.sources.tables import SCHEMAS, TOPIC_FILES
 from carelake.streaming import jobs as stream_jobs
@@ -82,6 +83,22 @@ def test_one_table_of_observations(spark, small):
         assert {(r.observation_id, r.value, r.version, r.layer) for r in clinical_jobs.shared_observations_merge(spark, small).collect()} == expected
 
 
+def test_odd_messages_of_the_topic(spark, tmp_path):
+    def message(n, id_, effective, **fields):
+        payload = json.dumps({"resourceType": "Observation", "id": id_, "meta": {"versionId": "1"}, "effectiveDateTime": effective} | fields)
+        return {"event_seq": n, "partition_no": 0, "arrived_at": NOW, "msg_key": None, "payload": payload}
+
+    # Made up for the test: readings in time, late, without a time, without a patient, repeated and broken.
+    rows = [message(0, "in time", "2024-01-04T23:30:00Z", subject={"reference": "Patient/p1"}), message(1, "late", "2024-01-04T20:00:00Z"),
+            message(2, "no time", None), message(3, "no time", None), message(4, " ", "2024-01-05T00:00:00Z"), message(5, "x", None) | {"payload": None}, message(6, "x", None) | {"payload": "{"}]
+    save(spark, tmp_path, "obs_stream", rows)
+    root = f"{tmp_path}/shared"
+    stream_jobs.stream_shared_observations(spark, str(tmp_path), root, b"fixture-key")
+    found = read_buckets(spark, root, stream_jobs.SHARED_SCHEMA).collect()
+    assert sorted((r.observation_id, r.patient_token, r.part, r.place) for r in found) == [("in time", tok("p1"), 0, 0), ("no time", "", 0, 3)]
+    assert [r.observation_id for r in stream_jobs.late_observations(spark, root).collect()] == ["late"]
+
+
 def test_restarted_stream(spark, small):
     for _ in range(2):
         rows = stream_jobs.stream_mask_restart(spark, small).collect()
