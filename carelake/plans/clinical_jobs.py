nested_schema_inventory: parse resources once and count equal shapes together

Symptom: nested_schema_inventory parsed every resource twice and updated a counter for each field of each resource.
Evidence: On 0.04 GB it read 1,571,078 rows and took 1858 CPU seconds a GB (JVM 569, Python 1247, GC 40), in two equal stages: one for the counts, one to see which types vary.
Fix: A window over the counted fields tells which types vary, in place of a join that counted them again. Resources with the same fields and types are counted together before their fields are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1118 -> 512 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 5827 -> 2160 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.58 GB, longest task 85 -> 66 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 1176 -> 469 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.26 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -10,10 +10,12 @@ import json
 import uuid
 from contextlib import ExitStack
 from functools import reduce
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from carelake.functions import json as J
 from carelake.functions import masking as M
@@ -198,28 +200,51 @@ def clean_zone_rekey(spark: SparkSession, source_dir: str, old_key=None, new_key
 
 
 INVENTORY = "resource_type string, path string, json_type string, resources long, first long"
+JSON_TYPES = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+#: Most shapes of resources that are held before their fields are counted.
+SHAPES = 1000
+
+
+def shape(resource: dict) -> frozenset:
+    """Path and Python type of every field at any depth."""
+    todo, found = [("", resource)], []
+    for path, value in todo:
+        start, below = (f"{path}." if path else "", value.items()) if isinstance(value, dict) else (path, zip(repeat("[]"), value))
+        for name, v in below:
+            kind = type(v)
+            found.append((start + name, kind))
+            if kind is dict or kind is list:
+                todo.append((start + name, v))
+    return frozenset(found)
+
+
+def tally(counts: dict, key: tuple, resources: int, first: int | None) -> None:
+    own = counts.setdefault(key, [0, None])
+    own[0] += resources
+    if first is not None:
+        own[1] = first if own[1] is None else min(own[1], first)
 
 
 def nested_fields(batches):
-    """Count, per batch, the resources that hold each field at any depth with each JSON type."""
-    kinds = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+    """Count, per batch, the resources that hold each field at any depth with each JSON type.
+
+    Most resources have the same fields as others, so shapes are counted first and then their fields.
+    """
     for batch in batches:
         found: dict[tuple, list] = {}
+        shapes: dict[tuple, list] = {}
+
+        def count_fields():
+            for (kind, fields), own in shapes.items():
+                for field in {(path, JSON_TYPES[type_]) for path, type_ in fields if path}:
+                    tally(found, (kind, *field), *own)
+            shapes.clear()
+
         for kind, text, updated in zip(*(c.to_pylist() for c in batch.columns)):
-            todo, seen = [("", json.loads(text))], set()
-            while todo:
-                path, value = todo.pop()
-                if path:
-                    seen.add((path, kinds[type(value)]))
-                if isinstance(value, dict):
-                    todo.extend((f"{path}.{name}" if path else name, v) for name, v in value.items())
-                elif isinstance(value, list):
-                    todo.extend((f"{path}[]", v) for v in value)
-            for field in seen:
-                own = found.setdefault((kind, *field), [0, None])
-                own[0] += 1
-                if updated is not None:
-                    own[1] = updated if own[1] is None else min(own[1], updated)
+            tally(shapes, (kind, shape(json.loads(text))), 1, updated)
+            if len(shapes) == SHAPES:
+                count_fields()
+        count_fields()
         # A name may hold half of a surrogate pair, which no column can.
         rows = [(kind, path.encode("utf-8", "replace").decode(), type_, *own) for (kind, path, type_), own in found.items()]
         columns = list(zip(*rows)) if rows else [[]] * 5
@@ -239,6 +264,5 @@ def nested_schema_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     typed = parsed.select(J.as_string(F.col("_v"), "$.resourceType").alias("resource_type"), "resource", F.unix_micros(FH.last_updated_of(F.col("_v"))).alias("updated"))
     found = (typed.where("resource_type is not null").mapInArrow(nested_fields, INVENTORY)
              .groupBy("resource_type", "path", "json_type").agg(F.sum("resources").alias("resources"), F.min("first").alias("first")))
-    types = found.where("json_type <> 'null'").groupBy("resource_type", "path").agg((F.count("*") > 1).alias("varies"))
-    return (found.join(types, ["resource_type", "path"], "left")
-            .select("resource_type", "path", "json_type", "resources", F.timestamp_micros("first").alias("first_updated"), F.coalesce("varies", F.lit(False)).alias("type_varies")))
+    types = F.count(F.nullif("json_type", F.lit("null"))).over(Window.partitionBy("resource_type", "path"))
+    return found.select("resource_type", "path", "json_type", "resources", F.timestamp_micros("first").alias("first_updated"), (types > 1).alias("type_varies"))

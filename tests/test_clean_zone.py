@@ -5,6 +5,7 @@ import hmac
 import json
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from carelake.operators.merge import read_current
 from carelake.operators.zone import WrongKey, rekeyed
 from carelake.plans import clinical_jobs, daily, fhir_jobs, patient_jobs
 from carelake.session import lake_root
-from carelake.sources.tables import read_table
+from carelake.sources.tables import SCHEMAS, read_table
 from carelake.streaming import jobs as stream_jobs
 
 
@@ -122,3 +123,35 @@ def test_nested_fields_match_a_plain_walk(spark, sf001):
     found = clinical_jobs.nested_schema_inventory(spark, sf001)
     assert {(r.resource_type, r.path, r.json_type): r.resources for r in found.collect()} == expected
     assert found.where(F.col("type_varies")).groupBy("resource_type", "path").count().where("count < 2").count() == 0
+
+
+def test_inventory_reads_each_resource_once(spark, sf001):
+    plan = clinical_jobs.nested_schema_inventory(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_fields_of_odd_resources(spark, tmp_path):
+    # Made up for the test: types that vary, empty names, empty and mixed arrays, deep nesting and texts that are no resources.
+    deep = '{"x":' * 400 + "1" + "}" * 400
+    texts = ['{"resourceType":"A","v":1,"l":[1,2.5,"x",null],"":{"in":true},"n":null,"meta":{"lastUpdated":"2024-01-02T00:00:00Z"}}',
+             '{"resourceType":"A","v":"1","l":[],"":[0],"n":null,"meta":{"lastUpdated":"2024-01-01T00:00:00Z"}}', '{"resourceType":"A","v":null}', '{"resourceType":"A","v":null}',
+             f'{{"resourceType":"B","deep":{deep}}}', '{"resourceType":5}', "[1]", "{", None]
+    spark.createDataFrame([{"event_seq": n, "payload": t} for n, t in enumerate(texts)], SCHEMAS["obs_stream"]).coalesce(1).write.parquet(f"{tmp_path}/obs_stream.parquet")
+    spark.createDataFrame([], SCHEMAS["fhir_pages"]).write.parquet(f"{tmp_path}/fhir_pages.parquet")
+    rows = clinical_jobs.nested_schema_inventory(spark, str(tmp_path)).collect()
+    found = {(r.path, r.json_type): (r.resources, r.first_updated and r.first_updated.day, r.type_varies) for r in rows if r.resource_type == "A"}
+    assert found == {
+        ("resourceType", "string"): (4, 1, False), ("v", "number"): (1, 2, True), ("v", "string"): (1, 1, True), ("v", "null"): (2, None, True),
+        ("l", "array"): (2, 1, False), ("l[]", "number"): (1, 2, True), ("l[]", "string"): (1, 2, True), ("l[]", "null"): (1, 2, True), ("in", "boolean"): (1, 2, False),
+        ("[]", "number"): (1, 1, False), ("n", "null"): (2, 1, False), ("meta", "object"): (2, 1, False), ("meta.lastUpdated", "string"): (2, 1, False)}
+    assert {r.resource_type for r in rows} == {"A", "B"} and max(r.path.count(".") for r in rows) == 400
+
+
+def test_shapes_are_counted_in_parts(monkeypatch):
+    texts = [json.dumps({"resourceType": "A", f"field {n % 7}": n}) for n in range(50)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["A"] * 50), pa.array(texts), pa.array(range(50))], ["resource_type", "resource", "updated"])
+    whole, = clinical_jobs.nested_fields([batch])
+    monkeypatch.setattr(clinical_jobs, "SHAPES", 3)
+    parts, = clinical_jobs.nested_fields([batch])
+    rows = lambda found: sorted(map(str, found.to_pylist()))
+    assert rows(parts) == rows(whole) and len(whole) == 8
